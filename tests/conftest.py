@@ -20,7 +20,7 @@ def spark():
     b = SparkSession.builder.master("local[*]").appName("mentorloom-tests")
     for k, v in SETTINGS.items():
         b = b.config(k, v)
-    b = b.config("spark.sql.shuffle.partitions", "8")
+    b = b.config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
     s = b.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mentorloom-ckpt-"))
