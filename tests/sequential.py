@@ -41,6 +41,16 @@ class World:
         self.notes = load(base, "notifications")
         self.log = sorted(load(base, "change_requests", "seq").values(), key=lambda r: r["seq"])
 
+        self.base = {"users": _base(self.users), "skills": _base(self.skills),
+                     "ends": _base(self.ends), "courses": _base(self.courses),
+                     "enr": _base(self.enr), "opps": _base(self.opps), "apps": _base(self.apps),
+                     "links": _base(self.links), "msgs": _base(self.msgs)}
+
+    def drop_skill(self, sid):
+        del self.skills[sid]
+        for k in [k for k, e in self.ends.items() if e["skill_id"] == sid]:
+            del self.ends[k]
+
     def role(self, a):
         u = self.users.get(a)
         return u["role"] if u else None
@@ -51,8 +61,30 @@ class World:
 
 def run(world, kind):
     """Apply every request of ``kind``; return ({seq: (outcome, reason)}, notices by seq)."""
-    w = world
     out, notes = {}, {}
+    for r in world.requests(kind):
+        step(world, r, out, notes)
+    return out, notes
+
+
+def run_all(world):
+    """Apply the whole log in seq order; notices also become notifications."""
+    out, notes = {}, {}
+    base_n = max(world.notes) if world.notes else 0
+    for r in world.log:
+        step(world, r, out, notes)
+        if r["seq"] in notes:
+            uid, _ = notes[r["seq"]]
+            world.notes[base_n + r["seq"]] = {"user_id": uid, "is_read": False}
+    return out, notes
+
+
+def _base(table):
+    return max(table) if table else 0
+
+
+def step(w, r, out, notes):
+    kind = r["kind"]
 
     def rej(r, why):
         out[r["seq"]] = ("rejected", why)
@@ -60,7 +92,7 @@ def run(world, kind):
     def ok(r):
         out[r["seq"]] = ("applied", None)
 
-    for r in w.requests(kind):
+    if True:
         a, role = r["actor_id"], w.role(r["actor_id"])
         admin = role == "admin"
         if kind == "register_user":
@@ -73,7 +105,8 @@ def run(world, kind):
                 rej(r, "duplicate")
             else:
                 ok(r)
-                w.users[-r["seq"]] = {"email": r["email"], "role": r["role"] or "student"}
+                w.users[w.base["users"] + r["seq"]] = {"email": r["email"],
+                                                       "role": r["role"] or "student"}
         elif kind == "update_profile":
             if r["user_id"] is None:
                 rej(r, "missing_field")
@@ -110,13 +143,13 @@ def run(world, kind):
             sk = w.skills.get(r["skill_id"])
             if kind == "update_skill" and r["skill_id"] is None:
                 rej(r, "missing_field")
-                continue
+                return
             if kind == "update_skill" and sk is None:
                 rej(r, "not_found")
-                continue
+                return
             if kind == "update_skill" and not (a is not None and sk["user_id"] == a or admin):
                 rej(r, "forbidden")
-                continue
+                return
             if not (filled(r["title"]) and filled(r["category"])):
                 rej(r, "missing_field")
             elif any(longer(r[c], n) for c, n in (("title", 255), ("category", 255),
@@ -127,6 +160,10 @@ def run(world, kind):
                 rej(r, "foreign_key")
             else:
                 ok(r)
+                if kind == "add_skill":
+                    w.skills[w.base["skills"] + r["seq"]] = {"user_id": a, "title": r["title"]}
+                else:
+                    sk["title"] = r["title"]
         elif kind == "delete_skill":
             sk = w.skills.get(r["skill_id"])
             if r["skill_id"] is None:
@@ -135,7 +172,7 @@ def run(world, kind):
                 rej(r, "not_found")
             else:
                 ok(r)
-                del w.skills[r["skill_id"]]
+                w.drop_skill(r["skill_id"])
         elif kind == "moderate_skill":
             if r["skill_id"] is None:
                 rej(r, "missing_field")
@@ -148,7 +185,7 @@ def run(world, kind):
                     notes[r["seq"]] = (sk["user_id"], f'Your skill "{sk["title"]}" has been '
                                                       f'removed. Reason: {r["reason"]}'
                                        .replace('"None"', '"null"').replace(": None", ": null"))
-                    del w.skills[r["skill_id"]]
+                    w.drop_skill(r["skill_id"])
         elif kind == "add_endorsement":
             pair = (r["skill_id"], a)
             if r["skill_id"] is None or not filled(r["rating"]):
@@ -161,7 +198,7 @@ def run(world, kind):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.ends[-r["seq"]] = {"skill_id": r["skill_id"], "endorser_id": a}
+                w.ends[w.base["ends"] + r["seq"]] = {"skill_id": r["skill_id"], "endorser_id": a}
         elif kind == "add_course":
             if role not in ("instructor", "admin"):
                 rej(r, "forbidden")
@@ -172,6 +209,7 @@ def run(world, kind):
                 rej(r, "too_long")
             else:
                 ok(r)
+                w.courses[w.base["courses"] + r["seq"]] = {"title": r["title"]}
         elif kind == "enroll":
             if r["course_id"] is None:
                 rej(r, "missing_field")
@@ -182,7 +220,7 @@ def run(world, kind):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.enr[-r["seq"]] = {"user_id": a, "course_id": r["course_id"]}
+                w.enr[w.base["enr"] + r["seq"]] = {"user_id": a, "course_id": r["course_id"]}
         elif kind == "update_progress":
             p = r["progress_percentage"]
             if r["course_id"] is None:
@@ -203,18 +241,18 @@ def run(world, kind):
             if kind == "update_opportunity":
                 if r["opportunity_id"] is None:
                     rej(r, "missing_field")
-                    continue
+                    return
                 if o is None:
                     rej(r, "not_found")
-                    continue
+                    return
                 if not (a is not None and o["employer_id"] == a or admin):
                     rej(r, "forbidden")
-                    continue
+                    return
                 need = ("title", "description")
             else:
                 if role not in ("employer", "admin"):
                     rej(r, "forbidden")
-                    continue
+                    return
                 need = ("title", "description", "type")
             if not all(filled(r[c]) for c in need):
                 rej(r, "missing_field")
@@ -223,6 +261,10 @@ def run(world, kind):
                 rej(r, "too_long")
             else:
                 ok(r)
+                if kind == "add_opportunity":
+                    w.opps[w.base["opps"] + r["seq"]] = {"employer_id": a, "title": r["title"]}
+                else:
+                    o["title"] = r["title"]
         elif kind == "apply":
             if r["opportunity_id"] is None:
                 rej(r, "missing_field")
@@ -235,7 +277,8 @@ def run(world, kind):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.apps[-r["seq"]] = {"opportunity_id": r["opportunity_id"], "applicant_id": a}
+                w.apps[w.base["apps"] + r["seq"]] = {"opportunity_id": r["opportunity_id"],
+                                                     "applicant_id": a}
         elif kind == "update_application_status":
             ap = w.apps.get(r["application_id"])
             o = w.opps.get(ap["opportunity_id"]) if ap else None
@@ -263,7 +306,7 @@ def run(world, kind):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.links[-r["seq"]] = {"mentor_id": m, "mentee_id": a}
+                w.links[w.base["links"] + r["seq"]] = {"mentor_id": m, "mentee_id": a}
         elif kind == "update_mentorship_status":
             ln = w.links.get(r["mentorship_id"])
             if r["mentorship_id"] is None:
@@ -289,6 +332,9 @@ def run(world, kind):
             else:
                 ok(r)
                 email = w.users[a]["email"]
+                w.msgs[w.base["msgs"] + r["seq"]] = {"sender_id": a,
+                                                     "recipient_id": r["recipient_id"],
+                                                     "is_read": False}
                 notes[r["seq"]] = (r["recipient_id"],
                                    f"You have a new message from {email if email else 'null'}")
         elif kind == "mark_conversation_read":
@@ -300,6 +346,8 @@ def run(world, kind):
                         msg["is_read"] = True
                         n += 1
             out[r["seq"]] = n
+        elif kind in ("login", "view_mentorship"):
+            ok(r)
         elif kind == "mark_notification_read":
             nt = w.notes.get(r["notification_id"])
             if nt is not None and a is not None and nt["user_id"] == a and nt["is_read"] is not True:

@@ -44,3 +44,30 @@ def test_batch_equals_one_at_a_time(world, kind, fn):
     if res.notices is not None:
         notes = {r.seq: (r.user_id, r.message) for r in res.notices.collect()}
         assert notes == want_notes
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_whole_log_equals_one_at_a_time(spark, sf):
+    from mentorloom.operators.request_log import apply_change_requests
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    w = sequential.World(base)
+    want, want_notes = sequential.run_all(w)
+    kinds = {r["seq"]: r["kind"] for r in w.log}
+    want = {s: (("applied", None) if kinds[s].startswith("mark_") else v) for s, v in want.items()}
+    res = apply_change_requests(Tables.load(spark, base))
+    got = {r.seq: (r.outcome, r.reason) for r in res.outcomes.collect()}
+    assert set(got) == set(kinds)
+    diff = {s: (kinds[s], got[s], want[s]) for s in want if got[s] != want[s]}
+    assert diff == {}
+    notes = {r.seq: (r.user_id, r.message) for r in res.notices.collect()}
+    assert notes == want_notes
+    ids = {
+        "users": w.users, "skillshowcase": w.skills, "skill_endorsements": w.ends,
+        "courses": w.courses, "enrollments": w.enr, "opportunities": w.opps,
+        "applications": w.apps, "mentorships": w.links, "messages": w.msgs,
+    }
+    for name, rows in ids.items():
+        assert {r.id for r in res.tables[name].select("id").collect()} == set(rows), name
+    unread = {r.id for r in res.tables["messages"].filter("is_read = true").select("id").collect()}
+    assert unread == {k for k, m in w.msgs.items() if m["is_read"] is True}
