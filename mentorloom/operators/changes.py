@@ -110,8 +110,12 @@ def _admin() -> Column:
 
 
 def _new_ids(table: DataFrame, applied: DataFrame) -> DataFrame:
-    """applied with ``new_id`` = max(id of table) + seq."""
-    base = table.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    """applied with ``new_id`` = max(id of the stored rows) + seq.
+
+    Rows created by earlier requests (``_since`` > 0) do not move the base,
+    so ids are the same however the log is split into batches."""
+    stored = table.filter(F.col("_since") == 0) if "_since" in table.columns else table
+    base = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
     return applied.crossJoin(base).withColumn("new_id", F.col("_base") + F.col("seq")).drop("_base")
 
 
@@ -184,11 +188,13 @@ def register_users(t: Tables, r: DataFrame | None = None) -> ChangeResult:
          | longer_than("last_name", 255) | longer_than("role", 50)),
     ))
     cands = r.filter(F.col("_r0").isNull())
-    taken = _lifetimes(t.users).select("email", "_since")
-    # Stored emails block every request; an account registered at seq s
-    # (whole-log runs) blocks only later ones, which the first-wins rule covers.
-    stored = taken.filter(F.coalesce("_since", F.lit(0)) == 0).select("email").distinct()
-    firsts = _firsts(cands.join(stored, "email", "left_anti"), ["email"])
+    # An email is taken for a request when an account holding it existed
+    # before the request's seq (stored accounts exist from the start).
+    held = _lifetimes(t.users).groupBy("email").agg(
+        F.min(F.coalesce("_since", F.lit(0))).alias("_held_since"))
+    free = cands.join(held, "email", "left").filter(
+        F.col("_held_since").isNull() | (F.col("_held_since") >= F.col("seq")))
+    firsts = _firsts(free, ["email"])
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
     applied = _new_ids(t.users, r.filter(F.col("_why").isNull()))

@@ -98,8 +98,13 @@ def _stage(cur: Tables, updates: dict[str, DataFrame]) -> Tables:
     return out
 
 
-def apply_change_requests(t: Tables, log: DataFrame | None = None) -> LogResult:
-    """Apply the whole log (default: ``t.change_requests``) in seq order."""
+def apply_change_requests(t: Tables, log: DataFrame | None = None,
+                          keep_lifetimes: bool = False) -> LogResult:
+    """Apply the whole log (default: ``t.change_requests``) in seq order.
+
+    With ``keep_lifetimes`` the returned tables keep removed rows and the
+    ``_since``/``_until`` columns, so a later batch of requests can continue
+    from them with the same checks and ids."""
     log = cut_lineage(log if log is not None else t.change_requests)
     cur = Tables.of(t.spark, {n: _with_lifetimes(t[n]) for n in PLATFORM_TABLES})
     cur._frames["change_requests"] = log
@@ -147,6 +152,9 @@ def apply_change_requests(t: Tables, log: DataFrame | None = None) -> LogResult:
     final = {}
     for name in PLATFORM_TABLES:
         df = cur[name]
+        if keep_lifetimes:
+            final[name] = _with_lifetimes(df).select(*COLUMNS[name], "_since", "_until")
+            continue
         if "_until" in df.columns:
             df = df.filter(F.col("_until").isNull())
         final[name] = df.select(*COLUMNS[name])
