@@ -11,9 +11,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mentorloom.operators import catalogs, messaging, recommend, reports, search
+from mentorloom.operators import (
+    catalogs,
+    changes,
+    integrity,
+    messaging,
+    recommend,
+    reports,
+    request_log,
+    search,
+)
+from mentorloom.plans.scratch import job_folder
+from mentorloom.schema import COLUMNS
+from mentorloom.sources import export
 from mentorloom.sources import tables as _tables
 from mentorloom.sources.tables import Tables
+from mentorloom.streaming import conversations, feeds
+from mentorloom.streaming import request_log as log_stream
 
 
 def _t(spark: SparkSession, base: str) -> Tables:
@@ -66,7 +80,10 @@ def user_mentorship_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    return reports.user_dashboard(_t(spark, base))
+    """Writes the dashboards as a table keyed by user and returns it."""
+    out = job_folder(spark, "user_dashboard")
+    reports.write_user_dashboards(_t(spark, base), out)
+    return spark.read.parquet(out)
 
 
 def available_mentors(spark: SparkSession, base: str) -> DataFrame:
@@ -196,4 +213,218 @@ def notification_feed(spark: SparkSession, base: str) -> DataFrame:
 
 # Loading
 def load_tables(spark: SparkSession, base: str) -> DataFrame:
-    return _tables.load_tables(spark, base)
+    """Validates and counts the raw tables and writes the deduplicated ones."""
+    counts = _tables.load_tables(spark, base)
+    _tables.write_tables(Tables.load(spark, base), job_folder(spark, "load_tables"))
+    return counts
+
+
+# Integrity
+def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.constraint_violations(_t(spark, base))
+
+
+def clean_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the clean tables and the quarantine; returns per-table counts."""
+    out = job_folder(spark, "clean_snapshot")
+    return integrity.write_clean_snapshot(_t(spark, base), out)
+
+
+def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
+    """Deletes the 'recruiter' accounts and what cascades from them; writes the
+    remaining tables and returns one row per affected row."""
+    t = _t(spark, base)
+    keys = integrity.recruiter_keys(t)
+    out = job_folder(spark, "cascade_delete")
+    for name, df in integrity.cascade_delete_tables(t, keys).items():
+        df.write.parquet(f"{out}/{name}.parquet")
+    return integrity.cascade_delete(t, keys)
+
+
+def authorize_rows(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.authorize_rows(_t(spark, base))
+
+
+def screen_attachments(spark: SparkSession, base: str) -> DataFrame:
+    return integrity.screen_attachments(_t(spark, base))
+
+
+# Bulk changes: each writes the tables it changes and returns the outcomes.
+def _change(spark: SparkSession, base: str, fn, name: str, notices: bool = False) -> DataFrame:
+    res = fn(_t(spark, base))
+    out = job_folder(spark, name)
+    for tn, df in res.tables.items():
+        df.select(*COLUMNS[tn]).write.parquet(f"{out}/{tn}.parquet")
+    if notices:
+        return res.notices.select(*changes.NOTICE_COLUMNS)
+    return res.outcomes
+
+
+def register_users(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.register_users, "register_users")
+
+
+def update_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_profiles, "update_profiles")
+
+
+def set_profile_images(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.set_profile_images, "set_profile_images")
+
+
+def set_verification(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.set_verification, "set_verification")
+
+
+def add_skills(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_skills, "add_skills")
+
+
+def update_skills(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_skills, "update_skills")
+
+
+def delete_skills(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.delete_skills, "delete_skills")
+
+
+def moderate_skills(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.moderate_skills, "moderate_skills")
+
+
+def add_endorsements(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_endorsements, "add_endorsements")
+
+
+def add_courses(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_courses, "add_courses")
+
+
+def add_enrollments(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_enrollments, "add_enrollments")
+
+
+def update_progress(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_progress, "update_progress")
+
+
+def add_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_opportunities, "add_opportunities")
+
+
+def update_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_opportunities, "update_opportunities")
+
+
+def add_applications(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.add_applications, "add_applications")
+
+
+def update_application_status(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_application_status, "update_application_status")
+
+
+def request_mentorships(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.request_mentorships, "request_mentorships")
+
+
+def update_mentorship_status(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_mentorship_status, "update_mentorship_status")
+
+
+def send_messages(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.send_messages, "send_messages")
+
+
+def mark_conversations_read(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.mark_conversations_read, "mark_conversations_read")
+
+
+def mark_notifications_read(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.mark_notifications_read, "mark_notifications_read")
+
+
+# Notices derived from applied changes
+def notify_message(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.send_messages, "notify_message", notices=True)
+
+
+def notify_completion(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_progress, "notify_completion", notices=True)
+
+
+def notify_application(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_application_status, "notify_application",
+                   notices=True)
+
+
+def notify_mentorship(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.update_mentorship_status, "notify_mentorship",
+                   notices=True)
+
+
+def notify_verification(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.set_verification, "notify_verification", notices=True)
+
+
+def notify_moderation(spark: SparkSession, base: str) -> DataFrame:
+    return _change(spark, base, changes.moderate_skills, "notify_moderation", notices=True)
+
+
+# Whole log, batch and streaming
+def apply_change_requests(spark: SparkSession, base: str) -> DataFrame:
+    """Applies the whole request log; writes the new tables, outcomes and
+    notices; returns (seq, kind, outcome, reason) for every request."""
+    res = request_log.apply_change_requests(_t(spark, base))
+    request_log.write_log_result(res, job_folder(spark, "apply_change_requests"))
+    return res.outcomes
+
+
+def change_requests_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = job_folder(spark, "change_requests_stream")
+    q = log_stream.run_request_log_stream(
+        spark, base, _tables.table_path(base, "change_requests"), f"{out}/result",
+        f"{out}/checkpoint")
+    q.awaitTermination()
+    return log_stream.read_outcomes(spark, f"{out}/result")
+
+
+def notification_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = job_folder(spark, "notification_feed_stream")
+    q = feeds.run_feed_stream(spark, _tables.table_path(base, "notifications"),
+                              f"{out}/feed", f"{out}/checkpoint")
+    q.awaitTermination()
+    return feeds.read_feed(spark, f"{out}/feed")
+
+
+def conversation_list_stream(spark: SparkSession, base: str) -> DataFrame:
+    out = job_folder(spark, "conversation_list_stream")
+    q = conversations.run_conversation_stream(spark, _tables.table_path(base, "messages"),
+                                              f"{out}/list", f"{out}/checkpoint")
+    q.awaitTermination()
+    return conversations.read_conversations(_t(spark, base), f"{out}/list")
+
+
+# Sinks
+def export_results(spark: SparkSession, base: str) -> DataFrame:
+    """Exports every raw table as line-delimited JSON (NULL fields kept), reads
+    each back with its declared schema and reports rows written and read."""
+    from pyspark.sql import functions as F
+
+    from mentorloom.schema import RAW_TABLES, SCHEMAS
+
+    t = _t(spark, base)
+    out = job_folder(spark, "export_results")
+    parts = []
+    for name in RAW_TABLES:
+        path = f"{out}/{name}.json"
+        export.export_results(t[name], path, "json")
+        back = export.read_back(spark, path, "json", SCHEMAS[name])
+        parts.append(t[name].agg(F.count(F.lit(1)).alias("rows_written")).crossJoin(
+            back.agg(F.count(F.lit(1)).alias("rows_read_back"))).select(
+            F.lit(name).alias("table_name"), F.lit("json").alias("format"),
+            "rows_written", "rows_read_back"))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentorloom.operators.messaging import conversation_summary, message_ends, with_partner_profile
-from mentorloom.schema import SCHEMAS
 from mentorloom.sources.tables import Tables
+from mentorloom.streaming.sources import table_stream
 
 
 def conversation_stream(stream: DataFrame) -> DataFrame:
@@ -30,10 +30,7 @@ def conversation_stream(stream: DataFrame) -> DataFrame:
 
 def run_conversation_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                             files_per_batch: int | None = None):
-    reader = spark.readStream.schema(SCHEMAS["messages"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, "messages", source, files_per_batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \

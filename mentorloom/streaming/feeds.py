@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mentorloom.schema import COLUMNS, SCHEMAS
+from mentorloom.streaming.sources import table_stream
 
 FEED_SIZE = 50
 _COLS = COLUMNS["notifications"]
@@ -70,10 +71,7 @@ def _batch_writer(path: str):
 def run_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                     k: int = FEED_SIZE, files_per_batch: int | None = None):
     """Start the feed over the Parquet files under ``source``; returns the query."""
-    reader = spark.readStream.schema(SCHEMAS["notifications"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    stream = table_stream(spark, "notifications", source, files_per_batch)
     return (
         feed_stream(stream, k).writeStream.outputMode("update")
         .foreachBatch(_batch_writer(out))

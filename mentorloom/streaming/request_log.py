@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentorloom.operators.request_log import apply_change_requests
-from mentorloom.schema import COLUMNS, PLATFORM_TABLES, SCHEMAS
+from mentorloom.schema import COLUMNS, PLATFORM_TABLES
 from mentorloom.sources.tables import Tables
+from mentorloom.streaming.sources import table_stream
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,11 +69,9 @@ def _applier(spark: SparkSession, base: str, out: str):
 def run_request_log_stream(spark: SparkSession, base: str, source: str, out: str,
                            checkpoint: str, files_per_batch: int | None = None):
     """Apply the request-log files under ``source`` to the tables in ``base``."""
-    reader = spark.readStream.schema(SCHEMAS["change_requests"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        reader.parquet(source).writeStream.foreachBatch(_applier(spark, base, out))
+        table_stream(spark, "change_requests", source, files_per_batch).writeStream
+        .foreachBatch(_applier(spark, base, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
