@@ -174,6 +174,10 @@ def write_clean_snapshot(t: Tables, out: str, mode: str = "overwrite") -> DataFr
     return counts
 
 
+# Tables a cascading delete of users removes rows from.
+CASCADE_TABLES = ("users", "skillshowcase", "skill_endorsements", "enrollments", "applications",
+                  "notifications")
+
 # Plain (non-cascading) references that make a user undeletable.
 _PLAIN_USER_REFS = [(c, col) for c, col, p, cascade in FOREIGN_KEYS
                     if p == "users" and not cascade]

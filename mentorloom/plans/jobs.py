@@ -236,8 +236,10 @@ def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     t = _t(spark, base)
     keys = integrity.recruiter_keys(t)
     out = job_folder(spark, "cascade_delete")
+    changed = integrity.CASCADE_TABLES
     for name, df in integrity.cascade_delete_tables(t, keys).items():
-        df.write.parquet(f"{out}/{name}.parquet")
+        if name in changed:
+            df.write.parquet(f"{out}/{name}.parquet")
     return integrity.cascade_delete(t, keys)
 
 
