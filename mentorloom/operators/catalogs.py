@@ -545,3 +545,38 @@ WITH r AS (SELECT DISTINCT seq, actor_id, mentorship_id FROM change_requests
 SELECT r.seq, m.* FROM r JOIN m ON m.id = r.mentorship_id
 WHERE r.actor_id = m.mentor_id OR r.actor_id = m.mentee_id
 """
+
+
+def complete_profiles(t: Tables, users: DataFrame | None = None) -> DataFrame:
+    """Each user's complete profile: the public profile, their skills ordered
+    by rating then endorsement count (an empty list when none), enrollment
+    statistics and active-mentorship counts, as nested records.
+
+    The skill list is as long as the user's skills; ``user_skills`` is the
+    flat form for users with very many skills.
+    """
+    from mentorloom.operators.reports import user_enrollment_stats, user_mentorship_stats
+
+    prof = user_profiles(t, users)
+    sk = user_skills(t, users, by="rating")
+    entry = F.struct(
+        (-F.col("avg_rating")).alias("k1"), (-F.col("endorsement_count")).alias("k2"),
+        (-F.col("id")).alias("k3"),
+        F.struct(*sk.columns).alias("v"),
+    )
+    lists = sk.groupBy(F.col("user_id").alias("sid")).agg(
+        F.sort_array(F.collect_list(entry)).alias("items")
+    ).select("sid", F.transform("items", lambda x: x["v"]).alias("skills"))
+    es = user_enrollment_stats(t, users)
+    ms = user_mentorship_stats(t, users)
+    j = (prof.join(lists, prof["id"] == lists["sid"], "left")
+         .join(es, prof["id"] == es["user_id"], "left")
+         .join(ms.withColumnRenamed("user_id", "m_uid"), prof["id"] == F.col("m_uid"), "left"))
+    empty = F.array().cast(lists.schema["skills"].dataType)
+    return j.select(
+        prof["id"].alias("user_id"),
+        F.struct(*[prof[c] for c in PROFILE_COLUMNS]).alias("user"),
+        F.coalesce("skills", empty).alias("skills"),
+        F.struct("total_enrollments", "completed_courses", "avg_progress").alias("courseStats"),
+        F.struct("mentoring_count", "being_mentored_count").alias("mentorshipStats"),
+    )

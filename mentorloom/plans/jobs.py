@@ -95,6 +95,10 @@ def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     return catalogs.user_profiles(_t(spark, base))
 
 
+def complete_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return catalogs.complete_profiles(_t(spark, base))
+
+
 def users_by_email(spark: SparkSession, base: str) -> DataFrame:
     return catalogs.users_by_email(_t(spark, base))
 

@@ -44,3 +44,24 @@ CASES = [
 def test_matches_sql(spark, sf001, name, fn, sql):
     t = Tables.load(spark, sf001)
     assert_same_rows(fn(t), duck(sf001), sql)
+
+
+def test_complete_profiles_nest_the_flat_forms(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from mentorloom.operators import reports as r
+
+    t = Tables.load(spark, sf0001)
+    cp = c.complete_profiles(t)
+    assert cp.count() == t.users.count()
+    flat = cp.select("user_id", F.explode("skills").alias("s")).select("user_id", "s.id",
+                                                                       "s.avg_rating")
+    assert sorted(flat.collect()) == sorted(
+        c.user_skills(t).filter(F.col("user_id").isin([x.id for x in t.users.collect()]))
+        .select("user_id", "id", "avg_rating").collect())
+    # Skills inside a profile are ordered by rating, then endorsement count, both descending.
+    for row in cp.select("skills").collect():
+        keys = [(s.avg_rating, s.endorsement_count) for s in row.skills]
+        assert keys == sorted(keys, reverse=True)
+    stats = cp.select("user_id", "courseStats.*")
+    assert sorted(stats.collect()) == sorted(r.user_enrollment_stats(t).collect())
