@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 
 FORMATS = ("parquet", "json", "jdbc")
 
+# Timestamps keep their microseconds in JSON (the default keeps milliseconds).
+JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def export_results(df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite",
                    jdbc_table: str | None = None, properties: dict | None = None) -> None:
@@ -21,7 +28,7 @@ def export_results(df: DataFrame, path: str, format: str = "parquet", mode: str
     if format == "parquet":
         df.write.mode(mode).parquet(path)
     elif format == "json":
-        df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+        df.write.mode(mode).options(**JSON_OPTIONS).json(path)
     elif format == "jdbc":
         if not jdbc_table:
             raise ValueError("jdbc_table is required for format='jdbc'")
@@ -33,5 +40,5 @@ def export_results(df: DataFrame, path: str, format: str = "parquet", mode: str
 def read_back(spark: SparkSession, path: str, format: str, schema: StructType) -> DataFrame:
     """Read an exported dataset with the schema it was written with."""
     if format == "json":
-        return spark.read.schema(schema).json(path)
+        return spark.read.schema(schema).options(**JSON_OPTIONS).json(path)
     return spark.read.schema(schema).parquet(path)

@@ -63,15 +63,20 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str | None = None, frames: dict | None = None,
-                 validate: bool = True):
+                 validate: bool = True, copies_removed: bool = False):
         self.spark = spark
         self.base = base
         self.validate = validate
+        self.copies_removed = copies_removed
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     @classmethod
-    def load(cls, spark: SparkSession, base: str, validate: bool = True) -> Tables:
-        return cls(spark, base=base, validate=validate)
+    def load(cls, spark: SparkSession, base: str, validate: bool = True,
+             copies_removed: bool = False) -> Tables:
+        """Tables read from ``base``. With ``copies_removed`` (a folder written by
+        ``write_tables``) no deduplication shuffle runs, and filters on any
+        column reach the Parquet scan."""
+        return cls(spark, base=base, validate=validate, copies_removed=copies_removed)
 
     @classmethod
     def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> Tables:
@@ -84,7 +89,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = keep_one_copy(self.raw(name), name)
+            raw = self.raw(name)
+            self._frames[name] = raw if self.copies_removed else keep_one_copy(raw, name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -96,8 +102,8 @@ class Tables:
         """A new bundle with some tables swapped for new frames."""
         merged = {n: self[n] for n in self._loaded_or_known()}
         merged.update(frames)
-        out = Tables(self.spark, base=self.base, frames=merged, validate=self.validate)
-        return out
+        return Tables(self.spark, base=self.base, frames=merged, validate=self.validate,
+                      copies_removed=self.copies_removed)
 
     def _loaded_or_known(self) -> Iterable[str]:
         return list(self._frames)
