@@ -80,10 +80,40 @@ def _lookup(df: DataFrame, prefix: str, key: str, cols: dict[str, str]) -> DataF
     return df.select(*sel)
 
 
-def with_actor(t: Tables, r: DataFrame) -> DataFrame:
+# Requests of one kind up to which an entity table is pruned to the rows they
+# name (a broadcast semi join) before the lookup join, instead of shuffling
+# the whole table; the pruned side then has at most this many rows.
+LOOKUP_BROADCAST_ROWS = 2_000_000
+
+
+def kind_count(t: Tables, kind: str) -> int:
+    """Requests of ``kind`` in the bundle's log (one small aggregate per bundle)."""
+    counts = t.__dict__.get("_kind_counts")
+    if counts is None:
+        rows = t.change_requests.groupBy("kind").count().collect()
+        counts = {r["kind"]: r["count"] for r in rows}
+        t.__dict__["_kind_counts"] = counts
+    return counts.get(kind, 0)
+
+
+def _attach(t: Tables, r: DataFrame, kind: str | None, entity: DataFrame, prefix: str,
+            key: str, cols: dict[str, str]) -> DataFrame:
+    """Left join of requests to the entity rows they name, keyed on ``key``.
+
+    When the kind's request count is within ``LOOKUP_BROADCAST_ROWS``, the
+    entity table is first cut to the named rows by a broadcast semi join, so
+    it is scanned once and never shuffled, and the cut side is broadcast."""
+    lk = _lookup(entity, prefix, key, cols)
+    if kind is not None and kind_count(t, kind) <= LOOKUP_BROADCAST_ROWS:
+        keys = r.select(key).filter(F.col(key).isNotNull()).distinct()
+        lk = F.broadcast(lk.join(F.broadcast(keys), key, "left_semi"))
+    return r.join(lk, key, "left")
+
+
+def with_actor(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
     """Attach the actor's role and email from users (as of the request)."""
-    u = _lookup(t.users, "actor", "actor_id", {"actor_role_raw": "role", "actor_email": "email"})
-    j = r.join(u, "actor_id", "left")
+    j = _attach(t, r, kind, t.users, "actor", "actor_id",
+                {"actor_role_raw": "role", "actor_email": "email"})
     ok = _alive("actor")
     return j.withColumn("actor_exists", ok).withColumn(
         "actor_role", F.when(ok, F.col("actor_role_raw"))
@@ -219,7 +249,7 @@ _PROFILE_FIELDS = ["bio", "education", "experience", "phone", "location"]
 def update_profiles(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Self or admin replaces bio, education, experience, phone and location
     together (NULL erases) and sets updated_at; unknown users are no-ops."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_profile"))
+    r = with_actor(t, r if r is not None else requests_of(t, "update_profile"), "update_profile")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("user_id").isNull()),
         ("forbidden", ~(is_true(F.col("actor_id") == F.col("user_id")) | is_true(_admin()))),
@@ -250,15 +280,15 @@ def set_profile_images(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"users": users})
 
 
-def _user_target(t: Tables, r: DataFrame) -> DataFrame:
-    u = _lookup(t.users, "target", "user_id", {})
-    return r.join(u, "user_id", "left").withColumn("target_exists", _alive("target"))
+def _user_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
+    r = _attach(t, r, kind, t.users, "target", "user_id", {})
+    return r.withColumn("target_exists", _alive("target"))
 
 
 def set_verification(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Admins set is_verified and updated_at; every applied request notifies the user."""
-    r = with_actor(t, r if r is not None else requests_of(t, "set_verification"))
-    r = _user_target(t, r)
+    r = with_actor(t, r if r is not None else requests_of(t, "set_verification"), "set_verification")
+    r = _user_target(t, r, "set_verification")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("user_id").isNull()),
         ("forbidden", ~is_true(_admin())),
@@ -294,7 +324,7 @@ def _too_long(limits) -> Column:
 
 def add_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Skills added to the actor's showcase: title and category required."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_skill"))
+    r = with_actor(t, r if r is not None else requests_of(t, "add_skill"), "add_skill")
     r = r.withColumn("_why", first_failure(
         ("missing_field", ~(is_filled("title") & is_filled("category"))),
         ("too_long", _too_long(_SKILL_LIMITS)),
@@ -310,9 +340,10 @@ def add_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"skillshowcase": _append(t.skillshowcase, rows, "skillshowcase")})
 
 
-def _skill_target(t: Tables, r: DataFrame) -> DataFrame:
-    s = _lookup(t.skillshowcase, "sk", "skill_id", {"sk_owner": "user_id", "sk_title": "title"})
-    return r.join(s, "skill_id", "left").withColumn("skill_present", _alive("sk"))
+def _skill_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
+    r = _attach(t, r, kind, t.skillshowcase, "sk", "skill_id",
+                {"sk_owner": "user_id", "sk_title": "title"})
+    return r.withColumn("skill_present", _alive("sk"))
 
 
 _SKILL_EDIT = ["title", "description", "category", "skill_level", "portfolio_url"]
@@ -321,8 +352,8 @@ _SKILL_EDIT = ["title", "description", "category", "skill_level", "portfolio_url
 def update_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Owners or admins replace title, description, category, level and
     portfolio link of a present skill (NULL erases)."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_skill"))
-    r = _skill_target(t, r)
+    r = with_actor(t, r if r is not None else requests_of(t, "update_skill"), "update_skill")
+    r = _skill_target(t, r, "update_skill")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("not_found", ~F.col("skill_present")),
@@ -359,7 +390,7 @@ def delete_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The owner (no admin override) removes a present skill and its
     endorsements; a second delete of the same skill is not_found."""
     r = r if r is not None else requests_of(t, "delete_skill")
-    r = _skill_target(t, r)
+    r = _skill_target(t, r, "delete_skill")
     ok = F.col("skill_present") & is_true(F.col("actor_id") == F.col("sk_owner"))
     firsts = _firsts(r.filter(ok), ["skill_id"])
     r = r.join(firsts, "seq", "left").withColumn("_why", first_failure(
@@ -374,8 +405,8 @@ def delete_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 def moderate_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Admins moderate skills; 'reject' on a present skill removes it (with its
     endorsements) and notifies its owner. Other actions are no-ops."""
-    r = with_actor(t, r if r is not None else requests_of(t, "moderate_skill"))
-    r = _skill_target(t, r)
+    r = with_actor(t, r if r is not None else requests_of(t, "moderate_skill"), "moderate_skill")
+    r = _skill_target(t, r, "moderate_skill")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("forbidden", ~is_true(_admin())),
@@ -414,8 +445,8 @@ def _stored_pair_alive(r: DataFrame, pairs: DataFrame, a: str, b: str) -> DataFr
 def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """One endorsement per skill and endorser: rating 1–5 required; a pair
     stored or applied earlier is a duplicate; the skill and actor must exist."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_endorsement"))
-    r = _skill_target(t, r).withColumn("endorser", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "add_endorsement"), "add_endorsement")
+    r = _skill_target(t, r, "add_endorsement").withColumn("endorser", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.skill_endorsements, "skill_id", "endorser_id"),
                            "skill_id", "endorser")
     r0 = first_failure(
@@ -442,7 +473,7 @@ def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 
 def add_courses(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Instructors or admins create active courses they teach; NULL price means 0."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_course"))
+    r = with_actor(t, r if r is not None else requests_of(t, "add_course"), "add_course")
     r = r.withColumn("_why", first_failure(
         ("forbidden", ~is_true(F.col("actor_role").isin("instructor", "admin"))),
         ("missing_field", ~(is_filled("title") & is_filled("description")
@@ -461,15 +492,15 @@ def add_courses(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"courses": _append(t.courses, rows, "courses")})
 
 
-def _course_target(t: Tables, r: DataFrame) -> DataFrame:
-    c = _lookup(t.courses, "co", "course_id", {"co_title": "title"})
-    return r.join(c, "course_id", "left").withColumn("course_exists", _alive("co"))
+def _course_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
+    r = _attach(t, r, kind, t.courses, "co", "course_id", {"co_title": "title"})
+    return r.withColumn("course_exists", _alive("co"))
 
 
 def add_enrollments(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """One enrollment per actor and course, starting at 0 progress."""
-    r = with_actor(t, r if r is not None else requests_of(t, "enroll"))
-    r = _course_target(t, r).withColumn("learner", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "enroll"), "enroll")
+    r = _course_target(t, r, "enroll").withColumn("learner", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.enrollments, "user_id", "course_id"),
                            "learner", "course_id")
     r = r.withColumn("_r0", first_failure(
@@ -524,7 +555,7 @@ def update_progress(t: Tables, r: DataFrame | None = None) -> ChangeResult:
             cols.append(e[c])
     enrollments = j.select(*cols)
     completing = _course_target(t, applied.filter(
-        F.col("progress_percentage").eqNullSafe(F.lit(100))))
+        F.col("progress_percentage").eqNullSafe(F.lit(100))), "update_progress")
     n = notify_completion(completing)
     return ChangeResult(outcomes_of(r), applied.select("seq", "learner", "course_id",
                                                        "progress_percentage"),
@@ -546,7 +577,7 @@ _OPP_EDIT = ["title", "description", "location", "salary_min", "salary_max", "re
 
 def add_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Employers or admins post active openings they own."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_opportunity"))
+    r = with_actor(t, r if r is not None else requests_of(t, "add_opportunity"), "add_opportunity")
     r = r.withColumn("_why", first_failure(
         ("forbidden", ~is_true(F.col("actor_role").isin("employer", "admin"))),
         ("missing_field", ~(is_filled("title") & is_filled("description") & is_filled("type"))),
@@ -563,17 +594,17 @@ def add_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"opportunities": _append(t.opportunities, rows, "opportunities")})
 
 
-def _opp_target(t: Tables, r: DataFrame) -> DataFrame:
-    o = _lookup(t.opportunities, "op", "opportunity_id",
+def _opp_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
+    r = _attach(t, r, kind, t.opportunities, "op", "opportunity_id",
                 {"op_employer": "employer_id", "op_title": "title"})
-    return r.join(o, "opportunity_id", "left").withColumn("opp_exists", _alive("op"))
+    return r.withColumn("opp_exists", _alive("op"))
 
 
 def update_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The opening's employer or an admin replaces ten columns (NULL erases);
     type and employer stay."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_opportunity"))
-    r = _opp_target(t, r)
+    r = with_actor(t, r if r is not None else requests_of(t, "update_opportunity"), "update_opportunity")
+    r = _opp_target(t, r, "update_opportunity")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("opportunity_id").isNull()),
         ("not_found", ~F.col("opp_exists")),
@@ -590,8 +621,8 @@ def update_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 
 def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Students apply once per opening; inactive or expired openings accept."""
-    r = with_actor(t, r if r is not None else requests_of(t, "apply"))
-    r = _opp_target(t, r).withColumn("applicant", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "apply"), "apply")
+    r = _opp_target(t, r, "apply").withColumn("applicant", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.applications, "opportunity_id", "applicant_id"),
                            "opportunity_id", "applicant")
     r = r.withColumn("_r0", first_failure(
@@ -616,12 +647,12 @@ def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 def update_application_status(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The opening's employer or an admin sets an application's status (any
     string); every applied request notifies the applicant."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_application_status"))
-    a = _lookup(t.applications, "ap", "application_id",
+    r = with_actor(t, r if r is not None else requests_of(t, "update_application_status"), "update_application_status")
+    kind = "update_application_status"
+    r = _attach(t, r, kind, t.applications, "ap", "application_id",
                 {"ap_opp": "opportunity_id", "ap_applicant": "applicant_id"})
-    o = _lookup(t.opportunities, "apo", "ap_opp", {"apo_employer": "employer_id",
-                                                   "apo_title": "title"})
-    r = r.join(a, "application_id", "left").join(o, "ap_opp", "left")
+    r = _attach(t, r, kind, t.opportunities, "apo", "ap_opp",
+                {"apo_employer": "employer_id", "apo_title": "title"})
     found = _alive("ap") & _alive("apo")
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("application_id").isNull()),
@@ -649,9 +680,9 @@ def notify_application(applied: DataFrame) -> DataFrame:
 def request_mentorships(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Students request a mentor once per pair (any status); a NULL mentor is
     accepted and never collides."""
-    r = with_actor(t, r if r is not None else requests_of(t, "request_mentorship"))
-    m = _lookup(t.users, "mn", "mentor_id", {})
-    r = r.join(m, "mentor_id", "left").withColumn("mentee", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "request_mentorship"), "request_mentorship")
+    r = _attach(t, r, "request_mentorship", t.users, "mn", "mentor_id", {})
+    r = r.withColumn("mentee", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.mentorships, "mentor_id", "mentee_id"),
                            "mentor_id", "mentee")
     r = r.withColumn("_r0", first_failure(
@@ -680,10 +711,9 @@ def update_mentorship_status(t: Tables, r: DataFrame | None = None) -> ChangeRes
     """The link's mentor or an admin sets its status: 'active' sets started_at,
     'completed' or 'cancelled' sets ended_at (anything else clears it); every
     applied request notifies the mentee."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_mentorship_status"))
-    lk = _lookup(t.mentorships, "ln", "mentorship_id",
-                 {"ln_mentor": "mentor_id", "ln_mentee": "mentee_id"})
-    r = r.join(lk, "mentorship_id", "left")
+    r = with_actor(t, r if r is not None else requests_of(t, "update_mentorship_status"), "update_mentorship_status")
+    r = _attach(t, r, "update_mentorship_status", t.mentorships, "ln", "mentorship_id",
+                {"ln_mentor": "mentor_id", "ln_mentee": "mentee_id"})
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("mentorship_id").isNull()),
         ("not_found", ~_alive("ln")),
@@ -728,9 +758,8 @@ def notify_mentorship(applied: DataFrame) -> DataFrame:
 
 def send_messages(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Direct messages, unread, each notifying its recipient."""
-    r = with_actor(t, r if r is not None else requests_of(t, "send_message"))
-    rc = _lookup(t.users, "rc", "recipient_id", {})
-    r = r.join(rc, "recipient_id", "left")
+    r = with_actor(t, r if r is not None else requests_of(t, "send_message"), "send_message")
+    r = _attach(t, r, "send_message", t.users, "rc", "recipient_id", {})
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("recipient_id").isNull()),
         ("missing_field", ~is_filled("message")),

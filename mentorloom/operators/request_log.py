@@ -53,8 +53,9 @@ def _tag(res_outcomes: DataFrame, kind: str) -> DataFrame:
 
 def _remove_skills_together(cur: Tables, log: DataFrame):
     """Deletes and moderation on skills: the first removing request per skill wins."""
-    dels = ch._skill_target(cur, _kind(log, "delete_skill"))
-    mods = ch._skill_target(cur, ch.with_actor(cur, _kind(log, "moderate_skill")))
+    dels = ch._skill_target(cur, _kind(log, "delete_skill"), "delete_skill")
+    mods = ch._skill_target(cur, ch.with_actor(cur, _kind(log, "moderate_skill"),
+                                               "moderate_skill"), "moderate_skill")
     del_ok = F.col("skill_present") & is_true(F.col("actor_id") == F.col("sk_owner"))
     mod_ok = (is_true(F.col("actor_role") == "admin") & (F.col("action") == "reject")
               & F.col("skill_present"))
@@ -95,6 +96,8 @@ def _stage(cur: Tables, updates: dict[str, DataFrame]) -> Tables:
     frames.update({n: cut_lineage(df) for n, df in updates.items()})
     out = Tables.of(cur.spark, frames)
     out._frames["change_requests"] = cur.change_requests
+    if "_kind_counts" in cur.__dict__:
+        out.__dict__["_kind_counts"] = cur.__dict__["_kind_counts"]
     return out
 
 
