@@ -139,7 +139,9 @@ WITH m AS (SELECT DISTINCT * FROM messages), u AS (SELECT DISTINCT * FROM users)
      g AS (SELECT user_id, other AS other_user_id, max(created_at) AS last_message_time,
                   CAST(count(*) FILTER (WHERE sender_id = other AND recipient_id = user_id
                                         AND is_read = false) AS BIGINT) AS unread_count,
-                  arg_max({'m': message, 's': subject}, (created_at, id)) AS last
+                  arg_max({'m': message, 's': subject},
+                          (created_at IS NOT NULL, coalesce(created_at, TIMESTAMP '0001-01-01'),
+                           id)) AS last
            FROM ends WHERE user_id IS NOT NULL AND other IS NOT NULL GROUP BY 1, 2)
 SELECT g.user_id, g.other_user_id, g.last_message_time, g.unread_count,
        u.first_name || ' ' || u.last_name AS other_user_name, u.profile_image AS other_user_image,

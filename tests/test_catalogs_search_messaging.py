@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from mentorloom.operators import catalogs as c
@@ -41,9 +43,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[x[0] for x in CASES])
-def test_matches_sql(spark, sf001, name, fn, sql):
-    t = Tables.load(spark, sf001)
-    assert_same_rows(fn(t), duck(sf001), sql)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_matches_sql(spark, name, fn, sql, sf):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    t = Tables.load(spark, base)
+    assert_same_rows(fn(t), duck(base), sql)
 
 
 def test_complete_profiles_nest_the_flat_forms(spark, sf0001):

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from mentorloom.operators import reports as r
@@ -22,9 +24,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_sql(spark, sf001, fn, sql):
-    t = Tables.load(spark, sf001)
-    assert_same_rows(fn(t), duck(sf001), sql)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_report_matches_sql(spark, fn, sql, sf):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], sf)
+    t = Tables.load(spark, base)
+    assert_same_rows(fn(t), duck(base), sql)
 
 
 def test_dashboard_parts_agree(spark, sf001):
