@@ -52,6 +52,7 @@ def rows_of_duck(con, sql):
 
 
 def _key(r):
+    """A sort key that orders rows holding NULLs."""
     return tuple((x is None, str(type(x)), str(x)) for x in r)
 
 
