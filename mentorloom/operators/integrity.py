@@ -90,16 +90,31 @@ def constraint_violations(t: Tables) -> DataFrame:
         for p in (_row_rules(name, df), _unique_rule(name, df)):
             if p is not None:
                 parts.append(p)
-    for child, column, parent, _ in FOREIGN_KEYS:
-        parts.append(
-            dangling(t, child, column, parent).select(
-                F.lit(child).alias("table_name"), "id", F.lit("foreign_key").alias("rule"),
-                F.lit(column).alias("column_name"),
-            )
-        )
+    parts.extend(_foreign_key_rule(t))
     return _union_all(parts).select(*VIOLATION_COLUMNS)
 
 
+def _foreign_key_rule(t: Tables) -> list[DataFrame]:
+    """Dangling references, one anti join per parent table: the references of
+    every child column naming that parent are unioned first, so the parent's
+    ids are shuffled once however many columns point at it."""
+    by_parent: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        by_parent.setdefault(parent, []).append((child, column))
+    parts = []
+    for parent, refs in by_parent.items():
+        named = _union_all([
+            t[child].select(F.lit(child).alias("table_name"), "id",
+                            F.lit(column).alias("column_name"), F.col(column).alias("ref"))
+            .filter(F.col("ref").isNotNull())
+            for child, column in refs
+        ])
+        ids = t[parent].select(F.col("id").alias("ref"))
+        parts.append(named.join(ids, "ref", "left_anti").select(
+            "table_name", "id", F.lit("foreign_key").alias("rule"), "column_name"))
+    return parts
+
+
 def _quarantine_reasons(t: Tables) -> DataFrame:
     """(table_name, id, rule, column_name) of every reason a row is quarantined,
     including rows whose parent is quarantined, two levels down from users."""
