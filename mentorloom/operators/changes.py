@@ -104,7 +104,8 @@ def _attach(t: Tables, r: DataFrame, kind: str | None, entity: DataFrame, prefix
     entity table is first cut to the named rows by a broadcast semi join, so
     it is scanned once and never shuffled, and the cut side is broadcast."""
     lk = _lookup(entity, prefix, key, cols)
-    if kind is not None and kind_count(t, kind) <= LOOKUP_BROADCAST_ROWS:
+    prune = t.__dict__.get("_prune_lookups", True)
+    if prune and kind is not None and kind_count(t, kind) <= LOOKUP_BROADCAST_ROWS:
         keys = r.select(key).filter(F.col(key).isNotNull()).distinct()
         lk = F.broadcast(lk.join(F.broadcast(keys), key, "left_semi"))
     return r.join(lk, key, "left")

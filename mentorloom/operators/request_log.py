@@ -96,8 +96,9 @@ def _stage(cur: Tables, updates: dict[str, DataFrame]) -> Tables:
     frames.update({n: cut_lineage(df) for n, df in updates.items()})
     out = Tables.of(cur.spark, frames)
     out._frames["change_requests"] = cur.change_requests
-    if "_kind_counts" in cur.__dict__:
-        out.__dict__["_kind_counts"] = cur.__dict__["_kind_counts"]
+    for memo in ("_kind_counts", "_prune_lookups"):
+        if memo in cur.__dict__:
+            out.__dict__[memo] = cur.__dict__[memo]
     return out
 
 
@@ -111,6 +112,10 @@ def apply_change_requests(t: Tables, log: DataFrame | None = None,
     log = cut_lineage(log if log is not None else t.change_requests)
     cur = Tables.of(t.spark, {n: _with_lifetimes(t[n]) for n in PLATFORM_TABLES})
     cur._frames["change_requests"] = log
+    # Every stage reads checkpointed tables; lookups are left to the planner
+    # (AQE broadcasts sides it measured small), since the whole log is too
+    # large for the per-kind pruning to pay off.
+    cur.__dict__["_prune_lookups"] = False
     outs, notes = [], []
 
     def run(kind, fn):
