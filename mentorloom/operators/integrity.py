@@ -437,6 +437,6 @@ def _violations_sql() -> str:
             f" FROM ({body}) v(col0, col1, col2, col3)")
 
 
-# Reference SQL for the audit, written per rule as plain filters and
+# Plain SQL stating the audit, written per rule as simple filters and
 # correlated subqueries over the raw tables.
 CONSTRAINT_VIOLATIONS_SQL = _violations_sql()

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet files."""
+"""Compare a Spark result with DuckDB running the plain SQL kept beside each query."""
 
 import math
 import os

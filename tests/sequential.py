@@ -1,4 +1,4 @@
-"""A one-request-at-a-time reference for the bulk change operators.
+"""A one-request-at-a-time replay of the request log, for checking the bulk change operators.
 
 It keeps the tables as Python dicts and applies the requests of one kind in
 seq order, exactly as the platform would serve them one by one. The Spark

@@ -1,3 +1,4 @@
+import os
 import datetime as dt
 
 import pytest
@@ -104,7 +105,7 @@ def test_message_to_oneself_counts_once(spark):
 @settings(max_examples=5, deadline=None)
 @given(limit=st.integers(min_value=1, max_value=40))
 def test_pages_add_up_to_the_total(spark, limit):
-    base = __import__("os").environ["TEST_DATA_DIR"] + "/sf0.001"
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     t = Tables.load(spark, base)
     args = dict(search="a", sort_by="title", order="asc")
     tot = catalogs.browse_skills_totals(t, search="a", limit=limit).collect()[0]
