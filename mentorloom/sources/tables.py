@@ -137,3 +137,11 @@ def write_tables(tables: Tables, out: str, names: Iterable[str] = RAW_TABLES,
     """Write the deduplicated tables, one Parquet dataset each, for later jobs."""
     for name in names:
         tables[name].write.mode(mode).parquet(table_path(out, name))
+
+
+# Plain SQL for the load counts: rows as delivered and distinct delivery keys.
+LOAD_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+    f"CAST(count(DISTINCT {ROW_KEY[name]}) AS BIGINT) AS rows_kept FROM {name}"
+    for name in RAW_TABLES
+)

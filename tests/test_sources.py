@@ -21,6 +21,14 @@ def test_load_tables_counts(spark, sf001):
         assert got[name] == (t.num_rows, len(set(t.column(key).to_pylist()))), name
 
 
+def test_load_counts_match_sql(spark, sf001):
+    from mentorloom.sources.tables import LOAD_TABLES_SQL
+
+    from oracle import assert_same_rows, duck
+
+    assert_same_rows(load_tables(spark, sf001), duck(sf001), LOAD_TABLES_SQL)
+
+
 def test_schema_mismatch_fails(spark, scratch):
     # A users table whose id is stored as text, and one lacking a column.
     bad = os.path.join(scratch, "bad")
