@@ -122,3 +122,54 @@ def test_repartitioning_changes_no_result(spark, sf0001, fn):
     t = Tables.load(spark, sf0001)
     shuffled = Tables.of(spark, {n: t[n].repartition(7, F.rand(seed=3)) for n in SCHEMAS})
     assert sorted(rows_of_spark(fn(shuffled)), key=_key) == sorted(rows_of_spark(fn(t)), key=_key)
+
+
+def test_trend_cutoff_is_inclusive_and_month_windows(spark):
+    at_cut = dt.datetime(2023, 2, 1, 0, 0, 0)
+    just_before = dt.datetime(2023, 1, 31, 23, 59, 59, 999999)
+    late = dt.datetime(2023, 12, 15, 8, 30)
+    t = tables(
+        spark,
+        users=[dict(user(1), created_at=at_cut), dict(user(2), created_at=just_before),
+               dict(user(3, "mentor"), created_at=late)],
+        skillshowcase=[dict(id=1, user_id=1, title="a", category="C", created_at=at_cut),
+                       dict(id=2, user_id=1, title="b", category="C", created_at=late),
+                       dict(id=3, user_id=1, title="c", category="C", created_at=just_before)],
+    )
+    growth = {(r.month, r.role): r.new_users for r in reports.user_growth(t).collect()}
+    assert growth == {(dt.datetime(2023, 2, 1), "student"): 1,
+                      (dt.datetime(2023, 12, 1), "mentor"): 1}
+    year = {(r.category, r.month): r.skill_count for r in reports.skill_trend(t).collect()}
+    assert year == {("C", dt.datetime(2023, 2, 1)): 1, ("C", dt.datetime(2023, 12, 1)): 1}
+    quarter = reports.skill_trend(t, timeframe="3 months").collect()
+    assert [(r.month, r.skill_count) for r in quarter] == [(dt.datetime(2023, 12, 1), 1)]
+
+
+def test_search_terms_keep_like_wildcards(spark):
+    t = tables(spark, users=[dict(user(1), first_name="Abc"), dict(user(2), first_name="axc"),
+                             dict(user(3), first_name="a%c"), dict(user(4), first_name="zz")])
+    from mentorloom.operators import search
+
+    assert [r.id for r in search.search_users(t, "a_c").collect()] == [1, 2, 3]
+    assert [r.id for r in search.search_users(t, "a%c").collect()] == [1, 2, 3]
+    assert [r.id for r in search.search_users(t, "").collect()] == []
+    assert search.search_suggestions(t, "a").count() == 0
+
+
+def test_browse_puts_null_sort_keys_first_when_descending(spark):
+    t = tables(
+        spark,
+        users=[user(1)],
+        skillshowcase=[dict(id=i, user_id=1, title=f"t{i}", category="C", skill_level=lvl,
+                            created_at=T0) for i, lvl in ((1, "beginner"), (2, None),
+                                                          (3, "advanced"))],
+    )
+    desc = [r.id for r in catalogs.browse_skills(t, sort_by="skill_level", order="desc")
+            .collect()]
+    asc = [r.id for r in catalogs.browse_skills(t, sort_by="skill_level", order="ASC")
+           .collect()]
+    assert desc == [2, 1, 3]
+    assert asc == [3, 1, 2]
+    junk = [r.id for r in catalogs.browse_skills(t, sort_by="nonsense", order="sideways")
+            .collect()]
+    assert junk == [3, 2, 1]
