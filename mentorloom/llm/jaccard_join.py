@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from mentorloom.llm.components import components
 from mentorloom.llm.texts import mix, shingles, text_slices
 from mentorloom.plans.lineage import cut_lineage
-from mentorloom.plans.scratch import job_folder
 
 #: Slots that n-grams are counted in to tell rare from frequent ones.
 SLOTS = 1 << 18
 #: Bits of a set's parity sketch: each tells whether an odd number of n-grams fall on it.
 PARITY_BITS = 1024
 
+#: Bits of the filter for documents whose whole sets are compared.
+FILTER_BITS = 1 << 23
+
 _SKETCH = "doc_id long, n long, one long, two long, prefix array<long>, parity array<long>"
 
 
@@ -113,15 +115,30 @@ def _named(df: DataFrame, prefix: str, *names: str) -> list[Column]:
     return [df[n].alias(f"{prefix}_{n}") for n in names]
 
 
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for every hash that some id has: of fixed size, whatever the number of ids."""
+    slot = F.xxhash64("id").bitwiseAND(FILTER_BITS - 1)
+    words = ids.select((slot / 64).cast("int").alias("word"), F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))").alias("bit"))
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[rows["word"]] = rows["bits"]
+    return np.unpackbits(table.view(np.uint8), bitorder="little").astype(bool)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The (a, b) pairs whose whole sets are alike enough. Only the texts of
-    documents in ``pairs`` are read again; their ids are stored first, so that
-    Spark knows how few they are."""
-    spark = pairs.sparkSession
-    path = job_folder(spark, "similar_components")
-    pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(path)
-    sets = cut_lineage(texts.join(spark.read.parquet(path), "doc_id", "left_semi").mapInArrow(
-        lambda b: _full_sets(b, width), "node long, grams array<long>").dropDuplicates(["node"]))
+    """The (a, b) pairs whose whole sets are alike enough. Texts are read again where
+    they lie; only the sets of documents in ``pairs`` are moved, and those of a few
+    others that the filter lets through."""
+    wanted = texts.sparkSession.sparkContext.broadcast(
+        _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+
+    def sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = (b.filter(pa.array(wanted.value[b.column(2).to_numpy()])) for b in batches)
+        yield from _full_sets((b for b in chosen if b.num_rows), width)
+
+    slot = F.xxhash64("doc_id").bitwiseAND(FILTER_BITS - 1).alias("slot")
+    sets = cut_lineage(texts.select("doc_id", "text", slot).mapInArrow(
+        sets_of, "node long, grams array<long>").dropDuplicates(["node"]))
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")), side)
     a, b = F.size("a_grams"), F.size("b_grams")
