@@ -152,7 +152,8 @@ def decode_ids(data: bytes) -> np.ndarray:
         return np.zeros(0, np.uint32)
     zero = _Frequencies.read(data[20:20 + head])
     sizes, checks = np.frombuffer(data, "<u4", 2 * blocks, 20 + head).reshape(2, -1)
-    words = np.concatenate([np.frombuffer(data, "<u4", offset=20 + head + 8 * blocks), np.zeros(2, "<u4")]).astype(_U)
+    # A damaged block may ask for more words than there are; its checksum tells.
+    words = np.concatenate([np.frombuffer(data, "<u4", offset=20 + head + 8 * blocks), np.zeros(steps + 2, "<u4")]).astype(_U)
     at = np.concatenate([[0], sizes[:-1].astype(np.int64).cumsum()])
     code = (words[at] << _U(32)) | words[at + 1]
     at += 2

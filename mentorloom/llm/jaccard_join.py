@@ -175,9 +175,9 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     # The hub of an n-gram is the node that shares its n-grams with the most others.
     central = shared.groupBy("node").agg(F.sum("m").alias("weight"))
     hubs = shared.join(central, "node").groupBy("gram").agg(F.max(F.struct("weight", "n", "node", "at")).alias("hub"))
-    to_hub = shared.join(hubs.select("gram", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("n", "node", "at")]), "gram")
-    to_hub = to_hub.where((F.col("node") != F.col("hub_node")) & _may_be_alike(
-        {"n": F.col("n"), "at": F.col("at")}, _side("hub", "n", "at"), percent)).select(
+    shared = cut_lineage(shared.join(
+        hubs.select("gram", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("n", "node", "at")]), "gram").where("node != hub_node"))
+    to_hub = shared.where(_may_be_alike({"n": F.col("n"), "at": F.col("at")}, _side("hub", "n", "at"), percent)).select(
         F.col("node").alias("a_node"), F.col("n").alias("a_n"), F.col("hub_node").alias("b_node"),
         F.col("hub_n").alias("b_n")).distinct()
     for side in ("a", "b"):
@@ -186,8 +186,9 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     links = _verified(cut_lineage(near.select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))),
                       texts, width, percent)
 
-    # What is left: nodes that share an n-gram but are in different components.
-    placed = shared.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # What is left: nodes other than the hub that share an n-gram but are in different
+    # components. An n-gram of two nodes leaves none.
+    placed = shared.where("m > 2").select("gram", "node", "n", "at").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = cut_lineage(placed.join(mixed.select("gram"), "gram", "left_semi").join(parity, "node").select(
         "gram", "node", "n", "at", "component", "parity"))

@@ -124,8 +124,17 @@ def train_bytes(texts: DataFrame, most: int = MOST_ENTRIES) -> ByteModel:
         if kept + times > most:
             break
         kept, least = kept + times, n
-    table = entries.where(F.col("n") >= least).select("e.order", "e.gram", "n").toPandas()
-    return ByteModel(*(table[c].to_numpy() for c in ("order", "gram", "n")))
+    packed = entries.where(F.col("n") >= least).select("e.order", "e.gram", "n").mapInArrow(_packed, "data binary")
+    table = np.concatenate([np.frombuffer(r[0], np.int64).reshape(3, -1) for r in packed.toLocalIterator()]
+                           or [np.zeros((3, 0), np.int64)], axis=1)
+    return ByteModel(*table)
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as the bytes of its columns: far smaller for the driver than rows."""
+    for batch in batches:
+        data = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns]).tobytes()
+        yield pa.record_batch([pa.array([data], pa.binary())], ["data"])
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
