@@ -19,7 +19,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 #: Text is handled in slices of about this many bytes, which bounds memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -125,7 +125,7 @@ class TokenIds:
     so each distinct run of other characters is encoded once and its ids are
     kept, as little-endian 32-bit integers, for the texts that follow."""
 
-    KEEP = 400_000
+    KEEP = 200_000
     _shared: dict[int, TokenIds] = {}
 
     def __init__(self, spec: str):
