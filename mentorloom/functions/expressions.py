@@ -87,7 +87,7 @@ def months_before(as_of: _dt.datetime, months: int) -> _dt.datetime:
     return as_of.replace(year=year, month=month, day=min(as_of.day, last_day))
 
 
-_BAD_ESCAPE = re.compile(r"\\(?![\\%_])")
+_ESCAPED = re.compile(r"\\(.?)", re.DOTALL)
 
 
 def like_term(term: str) -> str:
@@ -97,10 +97,8 @@ def like_term(term: str) -> str:
     the next character; one before an ordinary character is dropped, since
     it would escape nothing, and a trailing one is dropped too.
     """
-    cleaned = _BAD_ESCAPE.sub("", term)
-    if cleaned.endswith("\\") and not cleaned.endswith("\\\\"):
-        cleaned = cleaned[:-1]
-    return f"%{cleaned}%"
+    kept = _ESCAPED.sub(lambda m: m[0] if m[1] in ("\\", "%", "_") else m[1], term)
+    return f"%{kept}%"
 
 
 def contains_ci(c: Column | str, term: str) -> Column:

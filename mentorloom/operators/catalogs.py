@@ -48,7 +48,7 @@ SELECT DISTINCT id, email, first_name, last_name, role, bio, education, experien
 
 
 def login_requests(t: Tables) -> DataFrame:
-    return t.change_requests.filter(F.col("kind") == "login").select("seq", "email")
+    return t.where("change_requests", F.col("kind") == "login").select("seq", "email")
 
 
 def users_by_email(t: Tables, requests: DataFrame | None = None) -> DataFrame:
@@ -90,13 +90,14 @@ def _rated_skills(t: Tables, skills: DataFrame | None = None) -> DataFrame:
     return s.join(r, s["id"] == r["skill_id"], "left").drop("skill_id")
 
 
-def user_skills(t: Tables, users: DataFrame | None = None, by: str = "newest") -> DataFrame:
+def user_skills(t: Tables, users: DataFrame | None = None, by: str | None = "newest") -> DataFrame:
     """Every owned skill with its mean rating (0 if none) and endorsement count.
 
     ``by='newest'`` orders each user's skills newest first; ``by='rating'``
-    orders them by rating, then endorsement count, both descending.
+    orders them by rating, then endorsement count, both descending; ``None``
+    leaves them unordered.
     """
-    s = t.skillshowcase.filter(F.col("user_id").isNotNull())
+    s = t.where("skillshowcase", F.col("user_id").isNotNull())
     s = _select_keys(s, users, "user_id")
     j = _rated_skills(t, s)
     out = j.select(
@@ -104,6 +105,8 @@ def user_skills(t: Tables, users: DataFrame | None = None, by: str = "newest") -
         F.coalesce(mean("rating_sum", "rated"), F.lit(0.0)).alias("avg_rating"),
         F.coalesce("endorsements", F.lit(0)).cast("long").alias("endorsement_count"),
     )
+    if by is None:
+        return out
     if by == "rating":
         return out.orderBy("user_id", F.desc("avg_rating"), F.desc("endorsement_count"),
                            F.desc("id"))
@@ -323,7 +326,7 @@ def _instructors(t: Tables, extra: bool = False) -> DataFrame:
 
 def course_catalog(t: Tables, category=None, difficulty=None, search=None) -> DataFrame:
     """The active course catalog with instructor names and enrollment counts, newest first."""
-    c = t.courses.filter(F.col("is_active"))
+    c = t.where("courses", F.col("is_active"))
     if category not in (None, ""):
         c = c.filter(F.col("category") == category)
     if difficulty not in (None, ""):
@@ -409,7 +412,7 @@ def _employers(t: Tables) -> DataFrame:
 
 def opportunity_board(t: Tables, type=None, location=None, remote=None, search=None) -> DataFrame:
     """Active openings with employer names and application counts, newest first."""
-    o = t.opportunities.filter(F.col("is_active"))
+    o = t.where("opportunities", F.col("is_active"))
     if type not in (None, ""):
         o = o.filter(F.col("type") == type)
     if location not in (None, ""):
@@ -518,7 +521,7 @@ SELECT user_id, id, mentor_id, mentee_id, status, focus_area, started_at, ended_
 
 
 def view_requests(t: Tables) -> DataFrame:
-    return t.change_requests.filter(F.col("kind") == "view_mentorship").select(
+    return t.where("change_requests", F.col("kind") == "view_mentorship").select(
         "seq", "actor_id", "mentorship_id"
     )
 
@@ -558,7 +561,7 @@ def complete_profiles(t: Tables, users: DataFrame | None = None) -> DataFrame:
     from mentorloom.operators.reports import user_enrollment_stats, user_mentorship_stats
 
     prof = user_profiles(t, users)
-    sk = user_skills(t, users, by="rating")
+    sk = user_skills(t, users, by=None)
     entry = F.struct(
         (-F.col("avg_rating")).alias("k1"), (-F.col("endorsement_count")).alias("k2"),
         (-F.col("id")).alias("k3"),

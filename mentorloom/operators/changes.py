@@ -50,7 +50,7 @@ class ChangeResult:
 
 def requests_of(t: Tables, kind: str) -> DataFrame:
     """Requests of one kind, one row per seq."""
-    return t.change_requests.filter(F.col("kind") == kind)
+    return t.where("change_requests", F.col("kind") == kind)
 
 
 def _lifetimes(df: DataFrame) -> DataFrame:
@@ -762,7 +762,7 @@ def send_messages(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = with_actor(t, r if r is not None else requests_of(t, "send_message"), "send_message")
     r = _attach(t, r, "send_message", t.users, "rc", "recipient_id", {})
     r = r.withColumn("_why", first_failure(
-        ("missing_field", F.col("recipient_id").isNull()),
+        ("missing_field", ~is_filled("recipient_id", numeric=True)),
         ("missing_field", ~is_filled("message")),
         ("too_long", longer_than("subject", 255)),
         ("foreign_key", ~(_alive("rc") & F.col("actor_exists"))),

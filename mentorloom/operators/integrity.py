@@ -201,7 +201,7 @@ _PLAIN_USER_REFS = [(c, col) for c, col, p, cascade in FOREIGN_KEYS
 def _cascade_plan(t: Tables, keys: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, DataFrame]]:
     keys = t.users.select("id").join(keys.select("id"), "id", "left_semi")
     refs = _union_all([t[c].select(F.col(col).alias("id")) for c, col in _PLAIN_USER_REFS])
-    refused = keys.join(refs.filter(F.col("id").isNotNull()), "id", "left_semi")
+    refused = keys.join(refs.filter(F.col("id").isNotNull()).distinct(), "id", "left_semi")
     gone_users = keys.join(refused, "id", "left_anti")
     uid = gone_users.select(F.col("id").alias("ref"))
     gone_skills = t.skillshowcase.join(uid, F.col("user_id") == F.col("ref"), "left_semi")
@@ -249,7 +249,7 @@ def cascade_delete_tables(t: Tables, keys: DataFrame) -> dict[str, DataFrame]:
 
 def recruiter_keys(t: Tables) -> DataFrame:
     """Accounts whose role is exactly 'recruiter' (not a platform role)."""
-    return t.users.filter(F.col("role") == "recruiter").select("id")
+    return t.where("users", F.col("role") == "recruiter").select("id")
 
 
 # Target id column of each request kind and the table it names.

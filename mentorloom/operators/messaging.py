@@ -47,7 +47,7 @@ def conversation_threads(t: Tables, pairs: DataFrame | None = None) -> DataFrame
     """Every two-person thread, both directions, oldest first, keyed by
     (user_a, user_b) = (smaller id, larger id). ``pairs`` may restrict it to
     some (user_a, user_b) keys."""
-    m = t.messages.filter(F.col("sender_id").isNotNull() & F.col("recipient_id").isNotNull())
+    m = t.where("messages", F.col("sender_id").isNotNull() & F.col("recipient_id").isNotNull())
     m = m.withColumn("user_a", F.least("sender_id", "recipient_id")).withColumn(
         "user_b", F.greatest("sender_id", "recipient_id")
     )
@@ -158,7 +158,7 @@ def latest_per_user(df: DataFrame, k: int) -> DataFrame:
 
 def notification_feed(t: Tables, users: DataFrame | None = None, k: int = 50) -> DataFrame:
     """Each user's k newest notifications, read or not."""
-    n = t.notifications.filter(F.col("user_id").isNotNull())
+    n = t.where("notifications", F.col("user_id").isNotNull())
     if users is not None:
         n = n.join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
     return latest_per_user(n, k).select(*COLUMNS["notifications"]).orderBy(

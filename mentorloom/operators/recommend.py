@@ -88,7 +88,7 @@ def recommend_courses(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     enrolled in. A user with an enrollment lacking a course gets none."""
     ids = _user_ids(t, users)
     uc = _user_categories(t, ids)
-    items = t.courses.filter(F.col("is_active")).join(
+    items = t.where("courses", F.col("is_active")).join(
         t.users.select(F.col("id").alias("instructor_id")), "instructor_id", "left_semi"
     ).select("id", "category", "created_at")
     enr = t.enrollments.select("user_id", "course_id")
@@ -146,10 +146,10 @@ def recommend_mentors(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     mentee. A user with such a link lacking a mentor gets none."""
     ids = _user_ids(t, users)
     owners = t.skillshowcase.select(F.col("user_id").alias("id")).filter(F.col("id").isNotNull())
-    cands = t.users.filter(F.col("role").isin(*MENTOR_ROLES)).select("id").join(
+    cands = t.where("users", F.col("role").isin(*MENTOR_ROLES)).select("id").join(
         owners, "id", "left_semi"
     )
-    links = t.mentorships.filter(
+    links = t.where("mentorships", 
         F.col("status").isin(*OPEN_LINK_STATES) & F.col("mentee_id").isNotNull()
     ).select(F.col("mentee_id").alias("user_id"), F.col("mentor_id").alias("id"))
     blocked = links.filter(F.col("id").isNull()).select("user_id").distinct()
@@ -164,7 +164,7 @@ def recommend_mentors(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     cand = cand.join(excl, ["user_id", "id"], "left_anti")
     top = _top_k(cand, k, [F.asc("id")]).join(blocked, "user_id", "left_anti")
     areas = (
-        t.skillshowcase.filter(F.col("user_id").isNotNull())
+        t.where("skillshowcase", F.col("user_id").isNotNull())
         .join(top.select(F.col("id").alias("user_id")).distinct(), "user_id", "left_semi")
         .groupBy(F.col("user_id").alias("aid"))
         .agg(F.array_join(F.array_sort(F.collect_set("category")), ", ").alias("expertise_areas"))
@@ -204,7 +204,7 @@ def recommend_opportunities(t: Tables, users: DataFrame | None = None, k: int =
     uc = _user_categories(t, ids).withColumnRenamed("category", "skill")
     skilled = uc.select("user_id").distinct()
     unskilled = ids.join(skilled, "user_id", "left_anti")
-    items = t.opportunities.filter(F.col("is_active")).join(
+    items = t.where("opportunities", F.col("is_active")).join(
         t.users.select(F.col("id").alias("employer_id")), "employer_id", "left_semi"
     ).select("id", "created_at", "required_skills")
     entries = items.select(

@@ -90,7 +90,7 @@ def opportunity_stats(t: Tables) -> DataFrame:
     mean_applications are the plain figures.
     """
     stats = application_stats(t.applications)
-    o = t.opportunities.filter(F.col("is_active")).select("id", "type")
+    o = t.where("opportunities", F.col("is_active")).select("id", "type")
     j = o.join(stats, o["id"] == stats["opportunity_id"], "left").select(
         "type",
         F.coalesce("applied", F.lit(0)).alias("a"),
@@ -194,7 +194,7 @@ def _window_months(timeframe: str) -> int:
 def skill_trend(t: Tables, as_of: _dt.datetime = AS_OF, timeframe: str = "1year") -> DataFrame:
     """New skills per category and calendar month since the cutoff (3 or 12 months)."""
     cutoff = months_before(as_of, _window_months(timeframe))
-    s = t.skillshowcase.filter(F.col("created_at") >= ts_ntz(cutoff))
+    s = t.where("skillshowcase", F.col("created_at") >= ts_ntz(cutoff))
     return (
         s.groupBy("category", month_start("created_at").alias("month"))
         .agg(F.count(F.lit(1)).alias("skill_count"))
@@ -213,7 +213,7 @@ GROUP BY 1, 2
 def user_growth(t: Tables, as_of: _dt.datetime = AS_OF) -> DataFrame:
     """New accounts per calendar month and role over the last twelve months."""
     cutoff = months_before(as_of, 12)
-    u = t.users.filter(F.col("created_at") >= ts_ntz(cutoff))
+    u = t.where("users", F.col("created_at") >= ts_ntz(cutoff))
     return (
         u.groupBy(month_start("created_at").alias("month"), "role")
         .agg(F.count(F.lit(1)).alias("new_users"))
@@ -363,7 +363,7 @@ FROM u LEFT JOIN a ON a.applicant_id = u.id GROUP BY u.id
 
 def user_mentorship_stats(t: Tables, users: DataFrame | None = None) -> DataFrame:
     """Per user: active links as mentor and as mentee (a self-link counts in both)."""
-    active = t.mentorships.filter(F.col("status") == "active")
+    active = t.where("mentorships", F.col("status") == "active")
     ends = active.select(
         F.explode(
             F.array(
@@ -445,7 +445,7 @@ def available_mentors(t: Tables, skill_category: str | None = None,
     instead. A category filter keeps only users with a skill in it and
     narrows every aggregate to those skills.
     """
-    people = t.users.filter(F.col("role").isin(*MENTOR_ROLES))
+    people = t.where("users", F.col("role").isin(*MENTOR_ROLES))
     skills = t.skillshowcase.select("id", "user_id", "category")
     if skill_category:
         skills = skills.filter(F.col("category") == skill_category)
@@ -457,7 +457,7 @@ def available_mentors(t: Tables, skill_category: str | None = None,
         F.sum("rated").alias("rn"),
     )
     links = (
-        t.mentorships.filter(F.col("status") == "active")
+        t.where("mentorships", F.col("status") == "active")
         .groupBy("mentor_id")
         .agg(F.count(F.lit(1)).alias("a"))
     )

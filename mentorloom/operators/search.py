@@ -30,12 +30,12 @@ def search_users(t: Tables, term: str, limit: int = 20) -> DataFrame:
     cols = ["id", "first_name", "last_name", "role", "bio", "location", "is_verified"]
     if not term:
         return t.users.select(*cols).limit(0)
-    u = t.users.filter(any_contains_ci(["first_name", "last_name", "bio"], term))
+    u = t.where("users", any_contains_ci(["first_name", "last_name", "bio"], term))
     return u.select(*cols).orderBy("id").limit(limit)
 
 
 def _skill_matches(t: Tables, term: str) -> DataFrame:
-    s = t.skillshowcase.filter(any_contains_ci(["title", "description", "category"], term))
+    s = t.where("skillshowcase", any_contains_ci(["title", "description", "category"], term))
     owners = _names(t, "owner_id", "user_name")
     return s.join(owners, s["user_id"] == owners["owner_id"], "inner").drop("owner_id")
 
@@ -60,7 +60,7 @@ def search_skills(t: Tables, term: str, limit: int = 20) -> DataFrame:
 
 def search_courses(t: Tables, term: str, limit: int = 20) -> DataFrame:
     """Active courses whose title, description or category contains the term."""
-    c = t.courses.filter(F.col("is_active"))
+    c = t.where("courses", F.col("is_active"))
     if term:
         c = c.filter(any_contains_ci(["title", "description", "category"], term))
     else:
@@ -75,7 +75,7 @@ def search_courses(t: Tables, term: str, limit: int = 20) -> DataFrame:
 def search_opportunities(t: Tables, term: str, limit: int = 20) -> DataFrame:
     """Active openings whose title or description contains the term, or whose
     required skills hold an element equal to it exactly."""
-    o = t.opportunities.filter(F.col("is_active"))
+    o = t.where("opportunities", F.col("is_active"))
     if term:
         o = o.filter(
             contains_ci("title", term)

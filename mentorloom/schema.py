@@ -138,7 +138,6 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 MAX_LENGTH: dict[str, dict[str, int]] = {
     "users": {
         "email": 255,
-        "password_hash": 255,
         "first_name": 255,
         "last_name": 255,
         "role": 50,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mentorloom.schema import RAW_TABLES, ROW_KEY, SCHEMAS
@@ -69,6 +69,7 @@ class Tables:
         self.validate = validate
         self.copies_removed = copies_removed
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._given = set(self._frames)
 
     @classmethod
     def load(cls, spark: SparkSession, base: str, validate: bool = True,
@@ -93,6 +94,15 @@ class Tables:
             self._frames[name] = raw if self.copies_removed else keep_one_copy(raw, name)
         return self._frames[name]
 
+    def where(self, name: str, condition: Column) -> DataFrame:
+        """The rows of one table that meet ``condition``, one copy of each.
+
+        Copies are identical, so the condition may come first: it then reaches
+        the Parquet scan, and only the rows it keeps are shuffled to drop copies."""
+        if name in self._given or self.copies_removed:
+            return self[name].filter(condition)
+        return keep_one_copy(self.raw(name).filter(condition), name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)

@@ -323,7 +323,7 @@ def step(w, r, out, notes):
                 notes[r["seq"]] = (ln["mentee_id"],
                                    f"Your mentorship status has been updated to: {s}")
         elif kind == "send_message":
-            if r["recipient_id"] is None or not filled(r["message"]):
+            if not r["recipient_id"] or not filled(r["message"]):
                 rej(r, "missing_field")
             elif longer(r["subject"], 255):
                 rej(r, "too_long")
