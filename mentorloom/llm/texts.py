@@ -3,8 +3,11 @@ and token ids, computed a whole Arrow batch at a time inside Spark tasks."""
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -118,14 +121,18 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate(out)), np.concatenate(rows)
 
 
-class TokenIds:
+class TokenIds(dict):
     """Token ids of whole texts by a ``tokenizers`` vocabulary.
 
-    White space always separates tokens and is dropped by these vocabularies,
-    so each distinct run of other characters is encoded once and its ids are
-    kept, as little-endian 32-bit integers, for the texts that follow."""
+    Where the vocabulary lower-cases text, drops white space and encodes each match
+    of a split pattern on its own, ids of matches are kept here, as little-endian
+    32-bit integers, for the texts that follow. Texts of other vocabularies are
+    encoded whole."""
 
-    KEEP = 200_000
+    #: Matches that are kept, and the longest of them in bytes.
+    KEEP, LONGEST = 400_000, 64
+    #: What a vocabulary must do to a text before it is split.
+    NORMAL = ["NFC", "Replace", "Lowercase"]
     _shared: dict[int, TokenIds] = {}
 
     def __init__(self, spec: str):
@@ -133,7 +140,18 @@ class TokenIds:
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(spec)
-        self.known: dict[bytes, bytes] = {}
+        self.merges = self.model.model
+        rules = json.loads(spec)
+        normal = [n["type"] for n in (rules["normalizer"] or {}).get("normalizers", [])]
+        split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
+        self.parts = None
+        if normal == self.NORMAL and split.get("behavior") == "Removed" and split["invert"]:
+            # In ASCII text the classes of letters and digits are these. Other text is
+            # cut at spaces only, and the tokenizer does the rest.
+            pattern = split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode()
+            self.parts = re.compile(pattern).findall
+            self.mixed_parts = re.compile(rb"(?<!\S)[^\s\x80-\xff]*+[\x80-\xff]\S*|" + pattern).findall
+        self.marks = [t["content"].lower().encode() for t in rules["added_tokens"]]
 
     @classmethod
     def of(cls, spec: str) -> TokenIds:
@@ -143,16 +161,31 @@ class TokenIds:
             cls._shared[key] = cls(spec)
         return cls._shared[key]
 
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.model.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, part: bytes) -> bytes:
+        if part.isalpha():  # lower-case ASCII letters: nothing to normalise or split
+            ids = array("I", [t.id for t in self.merges.tokenize(part.decode())]).tobytes()
+        else:
+            ids = self._whole(part.decode())
+        if len(part) <= self.LONGEST:
+            self[part] = ids
+        return ids
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null text."""
-        runs = [b"" if t is None else t.encode().split() for t in texts]
-        if len(self.known) > self.KEEP:
-            self.known.clear()
-        fresh = list(set().union(*runs) - self.known.keys())
-        for run, got in zip(fresh, self.model.encode_batch_fast(
-                [r.decode() for r in fresh], add_special_tokens=False), strict=True):
-            self.known[run] = np.array(got.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, r)) for r in runs]
+        if len(self) > self.KEEP:
+            self.clear()
+        out = []
+        for text in texts:
+            data = (text or "").encode().lower()
+            if self.parts is None or any(m in data for m in self.marks):
+                out.append(self._whole(text or ""))
+            else:
+                parts = self.parts if data.isascii() else self.mixed_parts
+                out.append(b"".join(map(self.__getitem__, parts(data))))
+        return out
 
 
 def read_vocabulary(path: str) -> str:
