@@ -20,7 +20,8 @@ row; absent or 0 for stored rows) and ``_until`` (the seq that removed it);
 lookups then see a row only between the two, which lets the whole-log job
 reuse these operators stage by stage.
 
-Every operator returns a ``ChangeResult``: per-request outcomes
+Judged requests are stored once (a checkpoint); outcomes, tables and notices
+derive from them. Every operator returns a ``ChangeResult``: per-request outcomes
 (seq, outcome, reason), the applied rows, the updated tables and any notices.
 """
 
@@ -28,10 +29,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentorloom.functions.expressions import is_filled, is_true, longer_than, text_or_null
+from mentorloom.plans.lineage import cut_lineage
 from mentorloom.schema import COLUMNS
 from mentorloom.sources.tables import Tables
 
@@ -80,40 +82,14 @@ def _lookup(df: DataFrame, prefix: str, key: str, cols: dict[str, str]) -> DataF
     return df.select(*sel)
 
 
-# Requests of one kind up to which an entity table is pruned to the rows they
-# name (a broadcast semi join) before the lookup join, instead of shuffling
-# the whole table; the pruned side then has at most this many rows.
-LOOKUP_BROADCAST_ROWS = 2_000_000
+def _attach(r: DataFrame, entity: DataFrame, prefix: str, key: str, cols: dict[str, str]) -> DataFrame:
+    """Left join of requests to the entity rows they name, keyed on ``key``."""
+    return r.join(_lookup(entity, prefix, key, cols), key, "left")
 
 
-def kind_count(t: Tables, kind: str) -> int:
-    """Requests of ``kind`` in the bundle's log (one small aggregate per bundle)."""
-    counts = t.__dict__.get("_kind_counts")
-    if counts is None:
-        rows = t.change_requests.groupBy("kind").count().collect()
-        counts = {r["kind"]: r["count"] for r in rows}
-        t.__dict__["_kind_counts"] = counts
-    return counts.get(kind, 0)
-
-
-def _attach(t: Tables, r: DataFrame, kind: str | None, entity: DataFrame, prefix: str,
-            key: str, cols: dict[str, str]) -> DataFrame:
-    """Left join of requests to the entity rows they name, keyed on ``key``.
-
-    When the kind's request count is within ``LOOKUP_BROADCAST_ROWS``, the
-    entity table is first cut to the named rows by a broadcast semi join, so
-    it is scanned once and never shuffled, and the cut side is broadcast."""
-    lk = _lookup(entity, prefix, key, cols)
-    prune = t.__dict__.get("_prune_lookups", True)
-    if prune and kind is not None and kind_count(t, kind) <= LOOKUP_BROADCAST_ROWS:
-        keys = r.select(key).filter(F.col(key).isNotNull()).distinct()
-        lk = F.broadcast(lk.join(F.broadcast(keys), key, "left_semi"))
-    return r.join(lk, key, "left")
-
-
-def with_actor(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
+def with_actor(t: Tables, r: DataFrame) -> DataFrame:
     """Attach the actor's role and email from users (as of the request)."""
-    j = _attach(t, r, kind, t.users, "actor", "actor_id",
+    j = _attach(r, t.users, "actor", "actor_id",
                 {"actor_role_raw": "role", "actor_email": "email"})
     ok = _alive("actor")
     return j.withColumn("actor_exists", ok).withColumn(
@@ -228,6 +204,7 @@ def register_users(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     firsts = _firsts(free, ["email"])
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
+    r = cut_lineage(r)
     applied = _new_ids(t.users, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "email", "password_hash", "first_name", "last_name",
@@ -250,12 +227,13 @@ _PROFILE_FIELDS = ["bio", "education", "experience", "phone", "location"]
 def update_profiles(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Self or admin replaces bio, education, experience, phone and location
     together (NULL erases) and sets updated_at; unknown users are no-ops."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_profile"), "update_profile")
+    r = with_actor(t, r if r is not None else requests_of(t, "update_profile"))
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("user_id").isNull()),
         ("forbidden", ~(is_true(F.col("actor_id") == F.col("user_id")) | is_true(_admin()))),
         ("too_long", longer_than("phone", 20) | longer_than("location", 255)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "user_id", _PROFILE_FIELDS + ["ts"])
     users = _overwrite(t.users, latest, "user_id", _PROFILE_FIELDS + ["ts"],
@@ -274,6 +252,7 @@ def set_profile_images(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("missing_field", ~is_filled("path")),
         ("too_long", longer_than("path", 255)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "user_id", ["path"])
     users = _overwrite(t.users, latest, "user_id", ["path"], ["profile_image"])
@@ -281,20 +260,21 @@ def set_profile_images(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"users": users})
 
 
-def _user_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
-    r = _attach(t, r, kind, t.users, "target", "user_id", {})
+def _user_target(t: Tables, r: DataFrame) -> DataFrame:
+    r = _attach(r, t.users, "target", "user_id", {})
     return r.withColumn("target_exists", _alive("target"))
 
 
 def set_verification(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Admins set is_verified and updated_at; every applied request notifies the user."""
-    r = with_actor(t, r if r is not None else requests_of(t, "set_verification"), "set_verification")
-    r = _user_target(t, r, "set_verification")
+    r = with_actor(t, r if r is not None else requests_of(t, "set_verification"))
+    r = _user_target(t, r)
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("user_id").isNull()),
         ("forbidden", ~is_true(_admin())),
         ("foreign_key", ~F.col("target_exists")),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "user_id", ["is_verified", "ts"])
     users = _overwrite(t.users, latest, "user_id", ["is_verified", "ts"],
@@ -325,12 +305,13 @@ def _too_long(limits) -> Column:
 
 def add_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Skills added to the actor's showcase: title and category required."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_skill"), "add_skill")
+    r = with_actor(t, r if r is not None else requests_of(t, "add_skill"))
     r = r.withColumn("_why", first_failure(
         ("missing_field", ~(is_filled("title") & is_filled("category"))),
         ("too_long", _too_long(_SKILL_LIMITS)),
         ("foreign_key", ~F.col("actor_exists")),
     ))
+    r = cut_lineage(r)
     applied = _new_ids(t.skillshowcase, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("user_id"), "title", "description",
@@ -341,8 +322,8 @@ def add_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"skillshowcase": _append(t.skillshowcase, rows, "skillshowcase")})
 
 
-def _skill_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
-    r = _attach(t, r, kind, t.skillshowcase, "sk", "skill_id",
+def _skill_target(t: Tables, r: DataFrame) -> DataFrame:
+    r = _attach(r, t.skillshowcase, "sk", "skill_id",
                 {"sk_owner": "user_id", "sk_title": "title"})
     return r.withColumn("skill_present", _alive("sk"))
 
@@ -353,8 +334,8 @@ _SKILL_EDIT = ["title", "description", "category", "skill_level", "portfolio_url
 def update_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Owners or admins replace title, description, category, level and
     portfolio link of a present skill (NULL erases)."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_skill"), "update_skill")
-    r = _skill_target(t, r, "update_skill")
+    r = with_actor(t, r if r is not None else requests_of(t, "update_skill"))
+    r = _skill_target(t, r)
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("not_found", ~F.col("skill_present")),
@@ -362,6 +343,7 @@ def update_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("missing_field", ~(is_filled("title") & is_filled("category"))),
         ("too_long", _too_long(_SKILL_LIMITS)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "skill_id", _SKILL_EDIT)
     skills = _overwrite(t.skillshowcase, latest, "skill_id", _SKILL_EDIT, _SKILL_EDIT)
@@ -391,13 +373,14 @@ def delete_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The owner (no admin override) removes a present skill and its
     endorsements; a second delete of the same skill is not_found."""
     r = r if r is not None else requests_of(t, "delete_skill")
-    r = _skill_target(t, r, "delete_skill")
+    r = _skill_target(t, r)
     ok = F.col("skill_present") & is_true(F.col("actor_id") == F.col("sk_owner"))
     firsts = _firsts(r.filter(ok), ["skill_id"])
     r = r.join(firsts, "seq", "left").withColumn("_why", first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("not_found", F.col("_first").isNull()),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     tables = _remove_skills(t, applied.select("skill_id", "seq"))
     return ChangeResult(outcomes_of(r), applied.select("seq", "skill_id"), tables)
@@ -406,12 +389,13 @@ def delete_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 def moderate_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Admins moderate skills; 'reject' on a present skill removes it (with its
     endorsements) and notifies its owner. Other actions are no-ops."""
-    r = with_actor(t, r if r is not None else requests_of(t, "moderate_skill"), "moderate_skill")
-    r = _skill_target(t, r, "moderate_skill")
+    r = with_actor(t, r if r is not None else requests_of(t, "moderate_skill"))
+    r = _skill_target(t, r)
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("forbidden", ~is_true(_admin())),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     removing = applied.filter((F.col("action") == "reject") & F.col("skill_present"))
     firsts = _firsts(removing, ["skill_id"])
@@ -446,8 +430,8 @@ def _stored_pair_alive(r: DataFrame, pairs: DataFrame, a: str, b: str) -> DataFr
 def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """One endorsement per skill and endorser: rating 1–5 required; a pair
     stored or applied earlier is a duplicate; the skill and actor must exist."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_endorsement"), "add_endorsement")
-    r = _skill_target(t, r, "add_endorsement").withColumn("endorser", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "add_endorsement"))
+    r = _skill_target(t, r).withColumn("endorser", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.skill_endorsements, "skill_id", "endorser_id"),
                            "skill_id", "endorser")
     r0 = first_failure(
@@ -461,6 +445,7 @@ def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     firsts = _firsts(r.filter(F.col("_r0").isNull()), ["skill_id", "endorser"])
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
+    r = cut_lineage(r)
     applied = _new_ids(t.skill_endorsements, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "skill_id", F.col("actor_id").alias("endorser_id"), "rating",
@@ -474,13 +459,14 @@ def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 
 def add_courses(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Instructors or admins create active courses they teach; NULL price means 0."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_course"), "add_course")
+    r = with_actor(t, r if r is not None else requests_of(t, "add_course"))
     r = r.withColumn("_why", first_failure(
         ("forbidden", ~is_true(F.col("actor_role").isin("instructor", "admin"))),
         ("missing_field", ~(is_filled("title") & is_filled("description")
                             & is_filled("category"))),
         ("too_long", _too_long((("title", 255), ("category", 255), ("difficulty_level", 50)))),
     ))
+    r = cut_lineage(r)
     applied = _new_ids(t.courses, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "title", "description", F.col("actor_id").alias("instructor_id"),
@@ -493,15 +479,15 @@ def add_courses(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"courses": _append(t.courses, rows, "courses")})
 
 
-def _course_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
-    r = _attach(t, r, kind, t.courses, "co", "course_id", {"co_title": "title"})
+def _course_target(t: Tables, r: DataFrame) -> DataFrame:
+    r = _attach(r, t.courses, "co", "course_id", {"co_title": "title"})
     return r.withColumn("course_exists", _alive("co"))
 
 
 def add_enrollments(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """One enrollment per actor and course, starting at 0 progress."""
-    r = with_actor(t, r if r is not None else requests_of(t, "enroll"), "enroll")
-    r = _course_target(t, r, "enroll").withColumn("learner", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "enroll"))
+    r = _course_target(t, r).withColumn("learner", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.enrollments, "user_id", "course_id"),
                            "learner", "course_id")
     r = r.withColumn("_r0", first_failure(
@@ -512,6 +498,7 @@ def add_enrollments(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     firsts = _firsts(r.filter(F.col("_r0").isNull()), ["learner", "course_id"])
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
+    r = cut_lineage(r)
     applied = _new_ids(t.enrollments, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("user_id"), "course_id",
@@ -536,6 +523,7 @@ def update_progress(t: Tables, r: DataFrame | None = None) -> ChangeResult:
          & ~F.col("progress_percentage").between(0, 100)),
         ("not_found", ~F.col("pair_alive")),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = applied.groupBy("learner", "course_id").agg(
         F.max_by(F.struct("progress_percentage", "ts"), F.col("seq")).alias("v"))
@@ -556,7 +544,7 @@ def update_progress(t: Tables, r: DataFrame | None = None) -> ChangeResult:
             cols.append(e[c])
     enrollments = j.select(*cols)
     completing = _course_target(t, applied.filter(
-        F.col("progress_percentage").eqNullSafe(F.lit(100))), "update_progress")
+        F.col("progress_percentage").eqNullSafe(F.lit(100))))
     n = notify_completion(completing)
     return ChangeResult(outcomes_of(r), applied.select("seq", "learner", "course_id",
                                                        "progress_percentage"),
@@ -578,12 +566,13 @@ _OPP_EDIT = ["title", "description", "location", "salary_min", "salary_max", "re
 
 def add_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Employers or admins post active openings they own."""
-    r = with_actor(t, r if r is not None else requests_of(t, "add_opportunity"), "add_opportunity")
+    r = with_actor(t, r if r is not None else requests_of(t, "add_opportunity"))
     r = r.withColumn("_why", first_failure(
         ("forbidden", ~is_true(F.col("actor_role").isin("employer", "admin"))),
         ("missing_field", ~(is_filled("title") & is_filled("description") & is_filled("type"))),
         ("too_long", _too_long(_OPP_LIMITS)),
     ))
+    r = cut_lineage(r)
     applied = _new_ids(t.opportunities, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("employer_id"), "title",
@@ -595,8 +584,8 @@ def add_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"opportunities": _append(t.opportunities, rows, "opportunities")})
 
 
-def _opp_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
-    r = _attach(t, r, kind, t.opportunities, "op", "opportunity_id",
+def _opp_target(t: Tables, r: DataFrame) -> DataFrame:
+    r = _attach(r, t.opportunities, "op", "opportunity_id",
                 {"op_employer": "employer_id", "op_title": "title"})
     return r.withColumn("opp_exists", _alive("op"))
 
@@ -604,8 +593,8 @@ def _opp_target(t: Tables, r: DataFrame, kind: str | None = None) -> DataFrame:
 def update_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The opening's employer or an admin replaces ten columns (NULL erases);
     type and employer stay."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_opportunity"), "update_opportunity")
-    r = _opp_target(t, r, "update_opportunity")
+    r = with_actor(t, r if r is not None else requests_of(t, "update_opportunity"))
+    r = _opp_target(t, r)
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("opportunity_id").isNull()),
         ("not_found", ~F.col("opp_exists")),
@@ -613,6 +602,7 @@ def update_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("missing_field", ~(is_filled("title") & is_filled("description"))),
         ("too_long", _too_long(_OPP_LIMITS)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "opportunity_id", _OPP_EDIT)
     opps = _overwrite(t.opportunities, latest, "opportunity_id", _OPP_EDIT, _OPP_EDIT)
@@ -622,8 +612,8 @@ def update_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 
 def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Students apply once per opening; inactive or expired openings accept."""
-    r = with_actor(t, r if r is not None else requests_of(t, "apply"), "apply")
-    r = _opp_target(t, r, "apply").withColumn("applicant", F.col("actor_id"))
+    r = with_actor(t, r if r is not None else requests_of(t, "apply"))
+    r = _opp_target(t, r).withColumn("applicant", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.applications, "opportunity_id", "applicant_id"),
                            "opportunity_id", "applicant")
     r = r.withColumn("_r0", first_failure(
@@ -635,6 +625,7 @@ def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     firsts = _firsts(r.filter(F.col("_r0").isNull()), ["opportunity_id", "applicant"])
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
+    r = cut_lineage(r)
     applied = _new_ids(t.applications, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "opportunity_id", F.col("actor_id").alias("applicant_id"),
@@ -648,11 +639,10 @@ def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
 def update_application_status(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """The opening's employer or an admin sets an application's status (any
     string); every applied request notifies the applicant."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_application_status"), "update_application_status")
-    kind = "update_application_status"
-    r = _attach(t, r, kind, t.applications, "ap", "application_id",
+    r = with_actor(t, r if r is not None else requests_of(t, "update_application_status"))
+    r = _attach(r, t.applications, "ap", "application_id",
                 {"ap_opp": "opportunity_id", "ap_applicant": "applicant_id"})
-    r = _attach(t, r, kind, t.opportunities, "apo", "ap_opp",
+    r = _attach(r, t.opportunities, "apo", "ap_opp",
                 {"apo_employer": "employer_id", "apo_title": "title"})
     found = _alive("ap") & _alive("apo")
     r = r.withColumn("_why", first_failure(
@@ -661,6 +651,7 @@ def update_application_status(t: Tables, r: DataFrame | None = None) -> ChangeRe
         ("forbidden", ~(is_true(F.col("actor_id") == F.col("apo_employer")) | is_true(_admin()))),
         ("too_long", longer_than("status", 50)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "application_id", ["status"])
     apps = _overwrite(t.applications, latest, "application_id", ["status"], ["status"])
@@ -681,8 +672,8 @@ def notify_application(applied: DataFrame) -> DataFrame:
 def request_mentorships(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Students request a mentor once per pair (any status); a NULL mentor is
     accepted and never collides."""
-    r = with_actor(t, r if r is not None else requests_of(t, "request_mentorship"), "request_mentorship")
-    r = _attach(t, r, "request_mentorship", t.users, "mn", "mentor_id", {})
+    r = with_actor(t, r if r is not None else requests_of(t, "request_mentorship"))
+    r = _attach(r, t.users, "mn", "mentor_id", {})
     r = r.withColumn("mentee", F.col("actor_id"))
     r = _stored_pair_alive(r, _pair_rows(t.mentorships, "mentor_id", "mentee_id"),
                            "mentor_id", "mentee")
@@ -696,6 +687,7 @@ def request_mentorships(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = r.join(firsts, "seq", "left").withColumn("_why", F.coalesce(
         "_r0",
         F.when(F.col("mentor_id").isNotNull() & F.col("_first").isNull(), F.lit("duplicate"))))
+    r = cut_lineage(r)
     applied = _new_ids(t.mentorships, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "mentor_id", F.col("actor_id").alias("mentee_id"),
@@ -712,8 +704,8 @@ def update_mentorship_status(t: Tables, r: DataFrame | None = None) -> ChangeRes
     """The link's mentor or an admin sets its status: 'active' sets started_at,
     'completed' or 'cancelled' sets ended_at (anything else clears it); every
     applied request notifies the mentee."""
-    r = with_actor(t, r if r is not None else requests_of(t, "update_mentorship_status"), "update_mentorship_status")
-    r = _attach(t, r, "update_mentorship_status", t.mentorships, "ln", "mentorship_id",
+    r = with_actor(t, r if r is not None else requests_of(t, "update_mentorship_status"))
+    r = _attach(r, t.mentorships, "ln", "mentorship_id",
                 {"ln_mentor": "mentor_id", "ln_mentee": "mentee_id"})
     r = r.withColumn("_why", first_failure(
         ("missing_field", F.col("mentorship_id").isNull()),
@@ -721,6 +713,7 @@ def update_mentorship_status(t: Tables, r: DataFrame | None = None) -> ChangeRes
         ("forbidden", ~(is_true(F.col("actor_id") == F.col("ln_mentor")) | is_true(_admin()))),
         ("too_long", longer_than("status", 50)),
     ))
+    r = cut_lineage(r)
     applied = r.filter(F.col("_why").isNull())
     latest = applied.groupBy("mentorship_id").agg(
         F.max_by(F.struct("status", "ts"), F.col("seq")).alias("v"),
@@ -759,14 +752,15 @@ def notify_mentorship(applied: DataFrame) -> DataFrame:
 
 def send_messages(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     """Direct messages, unread, each notifying its recipient."""
-    r = with_actor(t, r if r is not None else requests_of(t, "send_message"), "send_message")
-    r = _attach(t, r, "send_message", t.users, "rc", "recipient_id", {})
+    r = with_actor(t, r if r is not None else requests_of(t, "send_message"))
+    r = _attach(r, t.users, "rc", "recipient_id", {})
     r = r.withColumn("_why", first_failure(
         ("missing_field", ~is_filled("recipient_id", numeric=True)),
         ("missing_field", ~is_filled("message")),
         ("too_long", longer_than("subject", 255)),
         ("foreign_key", ~(_alive("rc") & F.col("actor_exists"))),
     ))
+    r = cut_lineage(r)
     applied = _new_ids(t.messages, r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("sender_id"), "recipient_id",
@@ -788,21 +782,26 @@ def mark_conversations_read(t: Tables, r: DataFrame | None = None) -> ChangeResu
     """Every message from other_user_id to the actor becomes read.
 
     ``marked`` counts the messages each request turned from not-read (false
-    or NULL) to read. A message is turned by the first request for its
-    (sender, recipient) pair that comes after the message was created, so
-    the count is a join of messages to the pair's requests and a min over
-    the later ones, never a loop.
+    or NULL) to read: those of its (sender, recipient) pair that no earlier
+    request after the message's creation had turned. Stored messages meet only
+    the first request of their pair; messages sent within the log find the next
+    one in a single ordered pass over the pair's messages and requests.
     """
     r = r if r is not None else requests_of(t, "mark_conversation_read")
-    req = r.select("seq", F.col("other_user_id").alias("_s"), F.col("actor_id").alias("_r"))
-    valid = req.filter(F.col("_s").isNotNull() & F.col("_r").isNotNull())
-    msgs = _lifetimes(t.messages)
-    pair_msgs = msgs.select("id", F.col("sender_id").alias("_s"), F.col("recipient_id").alias("_r"),
-                            "is_read", "_since")
-    j = pair_msgs.join(valid.withColumnRenamed("seq", "_mseq"), ["_s", "_r"], "inner").filter(
-        F.col("_mseq") > F.coalesce("_since", F.lit(0)))
-    first_mark = j.groupBy("id").agg(F.min("_mseq").alias("_mark"),
-                                     F.first("is_read").alias("_was"))
+    valid = r.select(F.col("other_user_id").alias("_s"), F.col("actor_id").alias("_r"), F.col("seq").alias("_mark")).where(
+        "_s is not null and _r is not null")
+    msgs = t.messages.select("id", F.col("sender_id").alias("_s"), F.col("recipient_id").alias("_r"),
+                             F.col("is_read").alias("_was"),
+                             *([F.coalesce("_since", F.lit(0)).alias("_sent")] if "_since" in t.messages.columns else []))
+    stored = msgs.where("_sent = 0").drop("_sent") if "_sent" in msgs.columns else msgs
+    first_mark = stored.join(valid.groupBy("_s", "_r").agg(F.min("_mark").alias("_mark")), ["_s", "_r"])
+    if "_sent" in msgs.columns:
+        back = Window.partitionBy("_s", "_r").orderBy(F.desc("_at")).rowsBetween(Window.unboundedPreceding, 0)
+        sent = msgs.where("_sent > 0").withColumnRenamed("_sent", "_at").unionByName(
+            valid.withColumn("_at", F.col("_mark")), allowMissingColumns=True)
+        first_mark = first_mark.unionByName(sent.withColumn("_mark", F.min("_mark").over(back)).where(
+            "id is not null and _mark is not null").drop("_at"))
+    first_mark = cut_lineage(first_mark.select("id", "_mark", "_was"))
     counted = first_mark.filter(~is_true("_was")).groupBy("_mark").agg(
         F.count(F.lit(1)).alias("marked"))
     out = r.select("seq").join(counted.withColumnRenamed("_mark", "seq"), "seq", "left").select(
@@ -824,7 +823,7 @@ def mark_notifications_read(t: Tables, r: DataFrame | None = None) -> ChangeResu
     j = r.select("seq", "actor_id", "notification_id").join(n, "notification_id", "left")
     ok = _alive("nt") & is_true(F.col("actor_id") == F.col("nt_user")) & ~is_true("nt_read")
     firsts = _firsts(j.filter(ok), ["notification_id"])
-    j = j.join(firsts, "seq", "left")
+    j = cut_lineage(j.join(firsts, "seq", "left"))
     out = j.select("seq", is_true("_first").alias("changed"))
     ids = j.filter(F.col("_first")).select(F.col("notification_id").alias("_nid"))
     nt = t.notifications

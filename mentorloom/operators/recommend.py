@@ -14,12 +14,12 @@ depend on the user, which allows an exact plan that never forms those pairs:
    (bucket, rank); drop exclusions, keep the top k per user.
 
 Work is Σ (k + x) over (user, bucket) pairs, linear in users and in their
-exclusions. Each bucket is first trimmed to its top M = k + max x ranks (one
-scalar aggregate, the only eager step); ``row_number() <= M`` is planned as a
-partial group limit before the shuffle, so even a bucket holding a third of
-all items ships at most M rows per map task. The ranked side is broadcast
-only when M × buckets is within ``BROADCAST_ROWS``; beyond that the join
-shuffles and AQE splits the hot (bucket, rank) keys.
+exclusions. Each bucket is first trimmed to the ranks that the user with the
+most exclusions could need (one small aggregate, the only eager step);
+``row_number() <= M`` is planned as a partial group limit before the shuffle,
+so even a bucket holding a third of all items ships at most M rows per map
+task. Adaptive execution broadcasts the ranked side if it measures it to be
+small and splits hot (bucket, rank) keys otherwise.
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ from mentorloom.functions.expressions import full_name
 from mentorloom.schema import COLUMNS
 from mentorloom.sources.tables import Tables
 
-# Largest ranked-bucket table (rows) that is broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
-
 # Roles that can be recommended as mentors.
 MENTOR_ROLES = ("mentor", "instructor")
 # Link states that already tie a mentee to a mentor.
@@ -65,8 +62,9 @@ def _rank_global(items: DataFrame, m: int, order) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def _maybe_broadcast(df: DataFrame, bound_rows: int) -> DataFrame:
-    return F.broadcast(df) if bound_rows <= BROADCAST_ROWS else df
+def _most_ranks(excluded: DataFrame, k: int) -> int:
+    """No user needs more ranks of a bucket than k and all of their exclusions."""
+    return k + (excluded.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0)
 
 
 def _expand(need: DataFrame, keys: list[str]) -> DataFrame:
@@ -103,12 +101,7 @@ def recommend_courses(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     need = uc.join(x, ["user_id", "category"], "left").select(
         "user_id", "category", (F.lit(k) + F.coalesce("x", F.lit(0))).alias("n")
     )
-    stats = need.agg(F.max("n").alias("m")).crossJoin(
-        items.agg(F.count_distinct("category").alias("b"))
-    ).first()
-    m, buckets = int(stats["m"] or k), int(stats["b"] or 0)
-    ranked = _rank_in_bucket(items, "category", m, _newest())
-    ranked = _maybe_broadcast(ranked, m * max(buckets, 1))
+    ranked = _rank_in_bucket(items, "category", _most_ranks(taken, k), _newest())
 
     cand = _expand(need, ["user_id", "category"]).join(ranked, ["category", "rank"], "inner")
     cand = cand.select("user_id", "id", "created_at").join(
@@ -122,7 +115,7 @@ def recommend_courses(t: Tables, users: DataFrame | None = None, k: int = 5) ->
         courses, F.col("cid") == F.col("c.id"), "inner"
     ).join(instr, F.col("c.instructor_id") == F.col("iid"), "inner")
     return out.select("user_id", *[F.col(f"c.{c}") for c in COLUMNS["courses"]],
-                      "instructor_name").orderBy("user_id", F.desc("created_at"), F.desc("id"))
+                      "instructor_name")
 
 
 RECOMMEND_COURSES_SQL = """
@@ -149,7 +142,7 @@ def recommend_mentors(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     cands = t.where("users", F.col("role").isin(*MENTOR_ROLES)).select("id").join(
         owners, "id", "left_semi"
     )
-    links = t.where("mentorships", 
+    links = t.where("mentorships",
         F.col("status").isin(*OPEN_LINK_STATES) & F.col("mentee_id").isNotNull()
     ).select(F.col("mentee_id").alias("user_id"), F.col("mentor_id").alias("id"))
     blocked = links.filter(F.col("id").isNull()).select("user_id").distinct()
@@ -158,8 +151,7 @@ def recommend_mentors(t: Tables, users: DataFrame | None = None, k: int = 5) ->
     need = ids.join(x, "user_id", "left").select(
         "user_id", (F.lit(k) + F.coalesce("x", F.lit(0))).alias("n")
     )
-    m = int(need.agg(F.max("n")).first()[0] or k)
-    ranked = _maybe_broadcast(_rank_global(cands, m, [F.asc("id")]), m)
+    ranked = _rank_global(cands, _most_ranks(excl, k), [F.asc("id")])
     cand = _expand(need, ["user_id"]).join(ranked, "rank", "inner").select("user_id", "id")
     cand = cand.join(excl, ["user_id", "id"], "left_anti")
     top = _top_k(cand, k, [F.asc("id")]).join(blocked, "user_id", "left_anti")
@@ -175,7 +167,7 @@ def recommend_mentors(t: Tables, users: DataFrame | None = None, k: int = 5) ->
         areas, top["id"] == areas["aid"], "left"
     )
     return out.select("user_id", "id", "first_name", "last_name", "bio", "profile_image",
-                      "expertise_areas").orderBy("user_id", "id")
+                      "expertise_areas")
 
 
 RECOMMEND_MENTORS_SQL = """
@@ -228,18 +220,9 @@ def recommend_opportunities(t: Tables, users: DataFrame | None = None, k: int =
     need_0 = unskilled.join(x0, "user_id", "left").select(
         "user_id", (F.lit(k) + F.coalesce("x", F.lit(0))).alias("n")
     )
-    st = (
-        need_s.agg(F.max("n").alias("m1"))
-        .crossJoin(need_0.agg(F.max("n").alias("m0")))
-        .crossJoin(entries.agg(F.count_distinct("skill").alias("b")))
-        .first()
-    )
-    m1, m0, buckets = int(st["m1"] or k), int(st["m0"] or k), int(st["b"] or 0)
-
-    ranked_s = _maybe_broadcast(
-        _rank_in_bucket(entries, "skill", m1, _newest()), m1 * max(buckets, 1)
-    )
-    ranked_0 = _maybe_broadcast(_rank_global(items.select("id", "created_at"), m0, _newest()), m0)
+    m = _most_ranks(applied, k)
+    ranked_s = _rank_in_bucket(entries, "skill", m, _newest())
+    ranked_0 = _rank_global(items.select("id", "created_at"), m, _newest())
     c1 = (
         _expand(need_s, ["user_id", "skill"])
         .join(ranked_s, ["skill", "rank"], "inner")
@@ -258,7 +241,7 @@ def recommend_opportunities(t: Tables, users: DataFrame | None = None, k: int =
         opps, F.col("oid") == F.col("o.id"), "inner"
     ).join(emp, F.col("o.employer_id") == F.col("eid"), "inner")
     return out.select("user_id", *[F.col(f"o.{c}") for c in COLUMNS["opportunities"]],
-                      "employer_name").orderBy("user_id", F.desc("created_at"), F.desc("id"))
+                      "employer_name")
 
 
 RECOMMEND_OPPORTUNITIES_SQL = """

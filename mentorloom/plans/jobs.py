@@ -256,16 +256,19 @@ def screen_attachments(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Bulk changes: each writes the tables it changes and returns the outcomes.
-def _change(spark: SparkSession, base: str, fn, name: str, notices: bool = False) -> DataFrame:
+def _change(spark: SparkSession, base: str, fn, name: str) -> DataFrame:
     res = fn(_t(spark, base))
     out = job_folder(spark, name)
     for tn, df in res.tables.items():
         df.select(*COLUMNS[tn]).write.parquet(f"{out}/{tn}.parquet")
-    if notices:
-        return res.notices.select(*changes.NOTICE_COLUMNS)
     return res.outcomes
 
 
+def _notices(spark: SparkSession, base: str, fn) -> DataFrame:
+    """The notices that applied changes emit; writes no tables."""
+    return fn(_t(spark, base)).notices.select(*changes.NOTICE_COLUMNS)
+
+
 def register_users(spark: SparkSession, base: str) -> DataFrame:
     return _change(spark, base, changes.register_users, "register_users")
 
@@ -352,29 +355,27 @@ def mark_notifications_read(spark: SparkSession, base: str) -> DataFrame:
 
 # Notices derived from applied changes
 def notify_message(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.send_messages, "notify_message", notices=True)
+    return _notices(spark, base, changes.send_messages)
 
 
 def notify_completion(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.update_progress, "notify_completion", notices=True)
+    return _notices(spark, base, changes.update_progress)
 
 
 def notify_application(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.update_application_status, "notify_application",
-                   notices=True)
+    return _notices(spark, base, changes.update_application_status)
 
 
 def notify_mentorship(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.update_mentorship_status, "notify_mentorship",
-                   notices=True)
+    return _notices(spark, base, changes.update_mentorship_status)
 
 
 def notify_verification(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.set_verification, "notify_verification", notices=True)
+    return _notices(spark, base, changes.set_verification)
 
 
 def notify_moderation(spark: SparkSession, base: str) -> DataFrame:
-    return _change(spark, base, changes.moderate_skills, "notify_moderation", notices=True)
+    return _notices(spark, base, changes.moderate_skills)
 
 
 # Whole log, batch and streaming
