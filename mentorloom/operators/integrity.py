@@ -252,7 +252,8 @@ def recruiter_keys(t: Tables) -> DataFrame:
     return t.where("users", F.col("role") == "recruiter").select("id")
 
 
-# Target id column of each request kind and the table it names.
+# Target id column of each request kind whose access rule looks at a target, and
+# the table it names.
 TARGETS = {
     "update_profile": ("user_id", "users"),
     "set_profile_image": ("user_id", "users"),
@@ -260,104 +261,67 @@ TARGETS = {
     "update_skill": ("skill_id", "skillshowcase"),
     "delete_skill": ("skill_id", "skillshowcase"),
     "moderate_skill": ("skill_id", "skillshowcase"),
-    "add_endorsement": ("skill_id", "skillshowcase"),
-    "enroll": ("course_id", "courses"),
-    "update_progress": ("course_id", "courses"),
     "update_opportunity": ("opportunity_id", "opportunities"),
     "apply": ("opportunity_id", "opportunities"),
     "update_application_status": ("application_id", "applications"),
     "update_mentorship_status": ("mentorship_id", "mentorships"),
     "view_mentorship": ("mentorship_id", "mentorships"),
     "request_mentorship": ("mentor_id", "users"),
-    "send_message": ("recipient_id", "users"),
-    "mark_conversation_read": ("other_user_id", "users"),
     "mark_notification_read": ("notification_id", "notifications"),
 }
 
 
+def _owners(t: Tables) -> DataFrame:
+    """Every row a request can name: (target_table, target_id), its owner and, for
+    a mentorship, the mentee as its second owner."""
+    posted = t.applications.select("id", "opportunity_id").join(
+        t.opportunities.select(F.col("id").alias("opportunity_id"), "employer_id"), "opportunity_id", "left")
+    none = F.lit(None).cast("long")
+    return _union_all([
+        df.select(F.lit(name).alias("target_table"), F.col("id").alias("target_id"),
+                  F.col(owner).alias("owner"), second.alias("second_owner"))
+        for name, df, owner, second in (
+            ("users", t.users, "id", none), ("skillshowcase", t.skillshowcase, "user_id", none),
+            ("opportunities", t.opportunities, "employer_id", none),
+            ("applications", posted, "employer_id", none),
+            ("mentorships", t.mentorships, "mentor_id", F.col("mentee_id")),
+            ("notifications", t.notifications, "user_id", none))
+    ]).withColumn("target_found", F.lit(True))
+
+
 def authorize_rows(t: Tables, requests: DataFrame | None = None) -> DataFrame:
     """Label each request (seq, kind, allowed) by the platform's access rule for its kind.
 
-    Every lookup is a left join on a key unique in its table (actor role,
-    skill owner, opening employer, application's opening, link ends,
-    notification owner), so each request keeps exactly one row.
+    A request names at most one target, so one join with the rows of all target
+    tables finds its owner. Requests without a target take their seq as join key
+    under a table name that does not exist, which spreads them evenly. Kinds
+    without a rule are open to every existing account, whatever their target.
     """
     r = requests if requests is not None else t.change_requests
-    role = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"))
-    skill = t.skillshowcase.select(F.col("id").alias("skill_id"), F.col("user_id").alias("owner"),
-                                   F.lit(True).alias("skill_found"))
-    opp = t.opportunities.select(F.col("id").alias("opportunity_id"),
-                                 F.col("employer_id").alias("opp_employer"),
-                                 F.lit(True).alias("opp_found"))
-    app = t.applications.select(F.col("id").alias("application_id"),
-                                F.col("opportunity_id").alias("app_opp"),
-                                F.lit(True).alias("app_found"))
-    app_emp = t.opportunities.select(F.col("id").alias("app_opp"),
-                                     F.col("employer_id").alias("app_employer"))
-    link = t.mentorships.select(F.col("id").alias("mentorship_id"), F.col("mentor_id").alias("l_mentor"),
-                                F.col("mentee_id").alias("l_mentee"), F.lit(True).alias("link_found"))
-    note = t.notifications.select(F.col("id").alias("notification_id"),
-                                  F.col("user_id").alias("note_user"),
-                                  F.lit(True).alias("note_found"))
-    course = t.courses.select(F.col("id").alias("course_id"), F.lit(True).alias("course_found"))
-    uid = t.users.select(F.col("id").alias("user_id"), F.lit(True).alias("user_found"))
-    mentor = t.users.select(F.col("id").alias("mentor_id"), F.lit(True).alias("mentor_found"))
-    recip = t.users.select(F.col("id").alias("recipient_id"), F.lit(True).alias("recip_found"))
-    other = t.users.select(F.col("id").alias("other_user_id"), F.lit(True).alias("other_found"))
-
-    j = (
-        r.join(role, "actor_id", "left")
-        .join(skill, "skill_id", "left").join(opp, "opportunity_id", "left")
-        .join(app, "application_id", "left").join(app_emp, "app_opp", "left")
-        .join(link, "mentorship_id", "left").join(note, "notification_id", "left")
-        .join(course, "course_id", "left").join(uid, "user_id", "left")
-        .join(mentor, "mentor_id", "left").join(recip, "recipient_id", "left")
-        .join(other, "other_user_id", "left")
-    )
-    actor = F.col("actor_id")
-    admin = F.col("actor_role") == "admin"
-    found = {
-        "users": {"user_id": "user_found", "mentor_id": "mentor_found",
-                  "recipient_id": "recip_found", "other_user_id": "other_found"},
-        "skillshowcase": {"skill_id": "skill_found"},
-        "courses": {"course_id": "course_found"},
-        "opportunities": {"opportunity_id": "opp_found"},
-        "applications": {"application_id": "app_found"},
-        "mentorships": {"mentorship_id": "link_found"},
-        "notifications": {"notification_id": "note_found"},
-    }
-    target_ok = F.lit(True)
-    for kind, (col, table) in TARGETS.items():
-        flag = found[table][col]
-        target_ok = F.when(
-            (F.col("kind") == kind) & F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(False)
-        ).otherwise(target_ok)
-    k = F.col("kind")
+    k, actor = F.col("kind"), F.col("actor_id")
+    named = F.coalesce(*[F.when(k == kind, F.col(column)) for kind, (column, _) in TARGETS.items()])
+    table = F.coalesce(*[F.when((k == kind) & F.col(column).isNotNull(), F.lit(name))
+                         for kind, (column, name) in TARGETS.items()])
+    r = r.select("seq", "kind", "actor_id", named.isNotNull().alias("has_target"),
+                 F.coalesce(table, F.lit("")).alias("target_table"), F.coalesce(named, F.col("seq")).alias("target_id"))
+    role = t.users.select(F.col("id").alias("actor_id"), F.col("role").alias("actor_role"),
+                          F.lit(True).alias("actor_found"))
+    j = r.join(role, "actor_id", "left").join(_owners(t), ["target_table", "target_id"], "left")
+    admin, own = F.col("actor_role") == "admin", actor == F.col("owner")
     rule = (
-        F.when(k.isin("register_user", "login"), F.lit(True))
-        .when(F.col("actor_role").isNull(), F.lit(False))
-        .when(k == "update_profile", (actor == F.col("user_id")) | admin)
-        .when(k == "set_profile_image", actor == F.col("user_id"))
+        F.when(k.isin("update_profile", "update_skill", "update_opportunity", "update_application_status",
+                      "update_mentorship_status"), own | admin)
+        .when(k.isin("set_profile_image", "delete_skill", "mark_notification_read"), own)
         .when(k.isin("set_verification", "moderate_skill"), admin)
-        .when(k == "update_skill", (actor == F.col("owner")) | admin)
-        .when(k == "delete_skill", actor == F.col("owner"))
         .when(k == "add_course", F.col("actor_role").isin("instructor", "admin"))
         .when(k == "add_opportunity", F.col("actor_role").isin("employer", "admin"))
-        .when(k == "update_opportunity", (actor == F.col("opp_employer")) | admin)
-        .when(k == "update_application_status",
-              F.col("app_found").isNotNull() & ((actor == F.col("app_employer")) | admin))
-        .when(k == "update_mentorship_status",
-              F.col("link_found").isNotNull() & ((actor == F.col("l_mentor")) | admin))
-        .when(k == "view_mentorship",
-              (actor == F.col("l_mentor")) | (actor == F.col("l_mentee")))
+        .when(k == "view_mentorship", own | (actor == F.col("second_owner")))
         .when(k.isin("apply", "request_mentorship"), F.col("actor_role") == "student")
-        .when(k == "mark_notification_read", actor == F.col("note_user"))
         .otherwise(F.lit(True))
     )
-    allowed = F.when(k.isin("register_user", "login"), F.lit(True)).otherwise(
-        is_true(rule) & target_ok
-    )
-    return j.select("seq", "kind", allowed.alias("allowed"))
+    target_ok = ~F.col("has_target") | F.col("target_found").isNotNull()
+    allowed = k.isin("register_user", "login") | (F.col("actor_found").isNotNull() & target_ok & is_true(rule))
+    return j.select("seq", "kind", is_true(allowed).alias("allowed"))
 
 
 # File types the platform accepts: the name and the declared media type must

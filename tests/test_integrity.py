@@ -82,10 +82,8 @@ def test_authorize_rows_brute_force(spark, sf0001):
     apps = {r.id: r.opportunity_id for r in t.applications.collect()}
     links = {r.id: (r.mentor_id, r.mentee_id) for r in t.mentorships.collect()}
     notes = {r.id: r.user_id for r in t.notifications.collect()}
-    courses = {r.id for r in t.courses.collect()}
     tables = {"users": users, "skillshowcase": skills, "opportunities": opps,
-              "applications": apps, "mentorships": links, "notifications": notes,
-              "courses": courses}
+              "applications": apps, "mentorships": links, "notifications": notes}
     for r in t.change_requests.collect():
         k, a = r.kind, r.actor_id
         if k in ("register_user", "login"):
@@ -93,7 +91,7 @@ def test_authorize_rows_brute_force(spark, sf0001):
         else:
             role = users.get(a)
             target = ig.TARGETS.get(k)
-            if role is None:
+            if a not in users:
                 want = False
             elif target and getattr(r, target[0]) is not None and \
                     getattr(r, target[0]) not in tables[target[1]]:
@@ -117,11 +115,9 @@ def test_authorize_rows_brute_force(spark, sf0001):
                 elif k == "update_opportunity":
                     want = opps.get(r.opportunity_id) == a or adm
                 elif k == "update_application_status":
-                    found = r.application_id in apps
-                    emp = opps.get(apps.get(r.application_id))
-                    want = found and (emp == a or adm)
+                    want = opps.get(apps.get(r.application_id)) == a or adm
                 elif k == "update_mentorship_status":
-                    want = r.mentorship_id in links and (links[r.mentorship_id][0] == a or adm)
+                    want = links.get(r.mentorship_id, (None, None))[0] == a or adm
                 elif k == "view_mentorship":
                     want = a in links.get(r.mentorship_id, (None, None))
                 elif k in ("apply", "request_mentorship"):
@@ -132,3 +128,19 @@ def test_authorize_rows_brute_force(spark, sf0001):
                     want = True
             want = bool(want) and (a is not None)
         assert got[r.seq] == want, (r.seq, k)
+
+
+def test_authorize_rows_targets(spark, sf0001):
+    """Hand-written requests: kinds without a rule ignore their target; an admin's
+    request may lack one, but may not name one that does not exist."""
+    t = Tables.load(spark, sf0001)
+    admin = t.users.where("role = 'admin'").first().id
+    rows = [(1, "enroll", {"course_id": -5}), (2, "send_message", {"recipient_id": -5}),
+            (3, "update_skill", {}), (4, "update_application_status", {}), (5, "update_mentorship_status", {}),
+            (6, "update_application_status", {"application_id": -5}), (7, "delete_skill", {})]
+    schema = t.change_requests.schema
+    log = spark.createDataFrame(
+        [tuple({"seq": seq, "kind": kind, "actor_id": admin, **more}.get(c) for c in schema.names)
+         for seq, kind, more in rows], schema)
+    got = {r.seq: r.allowed for r in ig.authorize_rows(t, log).collect()}
+    assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False}
