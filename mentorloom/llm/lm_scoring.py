@@ -3,7 +3,9 @@
 The byte model is a trie of contexts of up to ``ORDER`` bytes with the bytes
 that followed them. A byte is predicted from the longest known context; where
 it is new there, the model escapes to the next shorter one, leaving out the
-bytes it has just ruled out. The trie is counted over all training texts.
+bytes it has just ruled out. The trie is counted over all training texts and
+kept whole in a table. Tasks hold its frequent contexts, which settle most bytes;
+the others are looked up in the table, once for each distinct run of bytes.
 
 Texts are read as lower-cased words, one space apart, and an end mark.
 """
@@ -16,7 +18,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentorloom.llm.texts import text_slices, words_of
@@ -25,8 +28,10 @@ from mentorloom.plans.lineage import cut_lineage
 ORDER = 5
 #: What each byte seen after a context gives up of its count for bytes not yet seen there.
 NEW = 0.35
-#: Entries that the trie keeps: the most frequent ones of the whole corpus.
-MOST_ENTRIES = 1_000_000
+#: Contexts of up to this many bytes are in every task: text has few of them.
+SHORT = 2
+#: Entries of longer contexts that every task holds, those of the most frequent ones.
+HELD_ENTRIES = 1_000_000
 #: Words with at least this share of all tokens are scored without a join; there
 #: can be no more than 50,000 of them.
 FREQUENT = 1 / 50_000
@@ -48,10 +53,13 @@ def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteModel:
-    """Log10 probabilities of bytes after up to ``ORDER`` others."""
+    """Log10 probabilities of bytes after up to ``ORDER`` others.
 
-    def __init__(self, order: np.ndarray, gram: np.ndarray, count: np.ndarray):
-        self.grams, self.known, self.contexts = [], [], []
+    A context comes with all its entries and all its shorter contexts, or not at
+    all; ``whole`` says that none is left out."""
+
+    def __init__(self, order: np.ndarray, gram: np.ndarray, count: np.ndarray, whole: bool = True):
+        self.grams, self.known, self.contexts, self.whole = [], [], [], whole
         for k in range(ORDER + 1):
             here = order == k
             rank = np.argsort(gram[here])
@@ -76,11 +84,25 @@ class ByteModel:
         at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
         return at, table[at] == keys
 
+    def settles(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the model holds all that bears on each number's last byte."""
+        return self._find(self.contexts[ORDER][0], grams >> _8)[1] | self.whole
+
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """Log10 probability of each text."""
+        """Log10 probability of each text, without the bytes that are not settled."""
+        return self.score_settled(texts)[0]
+
+    def score_settled(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The score of each text; and text, number and times of what is not settled."""
         grams, row = _grams(texts)
         grams, place = np.unique(grams, return_inverse=True)
-        return np.bincount(row, self.score_grams(grams)[place], minlength=len(texts))
+        settled = self.settles(grams)
+        logs = np.zeros(len(grams))
+        logs[settled] = self.score_grams(grams[settled])
+        rest = ~settled[place]
+        pairs, times = np.unique(row[rest] * len(grams) + place[rest], return_counts=True)
+        return (np.bincount(row, logs[place], minlength=len(texts)), pairs // max(len(grams), 1),
+                grams[pairs % max(len(grams), 1)], times)
 
     def score_grams(self, grams: np.ndarray) -> np.ndarray:
         """Log10 probability of each number's last byte after the ones before it."""
@@ -110,24 +132,73 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(gram.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
 
-def train_bytes(texts: DataFrame, most: int = MOST_ENTRIES) -> ByteModel:
-    """The byte model of a one-column frame of texts, null ones counting as empty.
-
-    All texts are counted; of the trie's entries the ``most`` frequent are kept."""
+def count_bytes(texts: DataFrame) -> DataFrame:
+    """Every entry of the trie of a one-column frame of texts, null ones counting as
+    empty: ``order``, ``gram``, its count ``n`` and the ``total`` of its context."""
     longest = texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     cuts = F.array(*[F.struct(F.lit(k).alias("order"), F.col("gram").bitwiseAND(2**(8 * k + 8) - 1).alias("gram"))
                      for k in range(ORDER + 1)])
-    entries = cut_lineage(longest.select("n", F.explode(cuts).alias("e")).groupBy("e").agg(F.sum("n").alias("n")))
-    size = F.least(F.col("n"), F.lit(10_000)).alias("size")
-    kept, least = 0, 10_001
-    for n, times in sorted(entries.groupBy(size).count().collect(), reverse=True):
-        if kept + times > most:
+    entries = longest.select("n", F.explode(cuts).alias("e")).groupBy("e").agg(F.sum("n").alias("n"))
+    context = Window.partitionBy("order", F.shiftright("gram", 8))  # at most 256 entries
+    return cut_lineage(entries.select("e.order", "e.gram", "n").withColumn("total", F.sum("n").over(context)))
+
+
+def frequent_contexts(entries: DataFrame, most: int = HELD_ENTRIES) -> ByteModel:
+    """The model of all short contexts and of the most frequent longer ones, which
+    have up to ``most`` entries. A context is at least as frequent as any longer one
+    that ends in it, so none is taken without its shorter ones."""
+    level = F.floor(8 * F.log2("total"))
+    held, least, whole = 0, 2**31, True
+    for at, times in sorted(entries.where(F.col("order") > SHORT).groupBy(level).count().collect(), reverse=True):
+        held += times
+        if held > most:
+            whole = False
             break
-        kept, least = kept + times, n
-    packed = entries.where(F.col("n") >= least).select("e.order", "e.gram", "n").mapInArrow(_packed, "data binary")
+        least = at
+    taken = entries.where((F.col("order") <= SHORT) | (level >= least))
+    packed = taken.select("order", "gram", "n").mapInArrow(_packed, "data binary")
     table = np.concatenate([np.frombuffer(r[0], np.int64).reshape(3, -1) for r in packed.toLocalIterator()]
                            or [np.zeros((3, 0), np.int64)], axis=1)
-    return ByteModel(*table)
+    return ByteModel(*table, whole)
+
+
+def train_bytes(texts: DataFrame) -> ByteModel:
+    """The whole byte model of a one-column frame of texts, for as many as fit in memory."""
+    return frequent_contexts(count_bytes(texts), 2**62)
+
+
+def _unsettled(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in text_slices(batch.column(0)):
+            grams = np.unique(_grams([words_of(t) for t in texts.to_pylist()])[0])
+            yield pa.record_batch([pa.array(grams[~model.settles(grams)].astype(np.int64))], ["gram"])
+
+
+def _look_up(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa.RecordBatch]:
+    """Scores of the rows without an order, by the other rows and the short contexts."""
+    short = [np.stack([np.full(len(g), k), g.astype(np.int64), n.astype(np.int64)])
+             for k, (g, n) in enumerate(zip(model.grams[:SHORT + 1], model.known, strict=False))]
+    rows = [np.stack([c.to_numpy().astype(np.int64) for c in b.columns]) for b in batches]
+    table = np.concatenate(short + rows, axis=1)
+    asked = table[1, table[0] < 0]
+    if len(asked):
+        logs = ByteModel(*table[:, table[0] >= 0]).score_grams(asked.astype(np.uint64))
+        yield pa.record_batch([pa.array([_key(g) for g in asked.tolist()], pa.binary()), pa.array(logs)], ["word", "log"])
+
+
+def _key(gram: int) -> bytes:
+    """Stands for a number among words, none of which has a line end."""
+    return b"\n%d" % gram
+
+
+def unsettled_scores(texts: DataFrame, entries: DataFrame, model: Broadcast[ByteModel]) -> DataFrame:
+    """``log``, the score of each run of bytes in ``texts`` that ``model`` does not settle."""
+    asked = texts.mapInArrow(lambda b: _unsettled(b, model.value), "gram long").distinct()
+    rows = entries.where(F.col("order") > SHORT).select("order", "gram", "n").union(
+        asked.select(F.lit(-1), "gram", F.lit(0).cast("long")))
+    # All longer contexts of a byte end in the same SHORT + 1 bytes.
+    ending = F.col("gram").bitwiseAND(2**(8 * SHORT + 16) - 256)
+    return rows.repartition(ending).mapInArrow(lambda b: _look_up(b, model.value), "word binary, log double")
 
 
 def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +220,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(batches: Iterable[pa.RecordBatch], model: ByteModel, frequent: dict[bytes, int],
            share: float) -> Iterator[pa.RecordBatch]:
     """A row for each text with its score and what frequent words add to its base,
-    and one for each other word of it. Text rows carry a word that no text has."""
+    and one for each other word and each run of bytes that is not settled. Text rows
+    carry a word that no text has."""
     for batch in batches:
         for first, texts in text_slices(batch.column(1)):
             split = [words_of(t) for t in texts.to_pylist()]
@@ -168,7 +240,12 @@ def _score(batches: Iterable[pa.RecordBatch], model: ByteModel, frequent: dict[b
                 tokens.append(len(words))
                 known.append(found)
                 base.append(total)
-            rest, texts_row = len(row), batch.column(0).slice(first, len(texts)).to_pylist()
+            texts_row = batch.column(0).slice(first, len(texts)).to_pylist()
+            scores, text, gram, n = model.score_settled(split)
+            row += [texts_row[i] for i in text.tolist()]
+            word += [_key(g) for g in gram.tolist()]
+            times += n.tolist()
+            rest = len(row)
             word += [b" %d" % i for i in texts_row]
             pad = np.zeros(rest)
             yield pa.record_batch([
@@ -176,18 +253,20 @@ def _score(batches: Iterable[pa.RecordBatch], model: ByteModel, frequent: dict[b
                 pa.array(times + [0] * len(split), pa.int64()),
                 pa.array(np.concatenate([pad, tokens]).astype(np.int64)),
                 pa.array(np.concatenate([pad, known]).astype(np.int64)),
-                pa.array(np.concatenate([pad, base])), pa.array(np.concatenate([pad, model.score(split)])),
+                pa.array(np.concatenate([pad, base])), pa.array(np.concatenate([pad, scores])),
             ], ["row", "word", "times", "tokens", "known", "base", "score"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                held: int = HELD_ENTRIES) -> DataFrame:
     """Every document's log10 probability under models of the ``training`` texts.
 
     Returns ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those that
     training texts have; ``train_tokens``, all of those texts; ``base_score`` under
     word counts with half a count added to each; ``score`` under the byte model. A
     null text is empty: an end alone. Rows with equal ids are scored each on their
-    own; without training texts every byte is equally likely.
+    own; without training texts every byte is equally likely. ``held``, the entries of
+    the byte model in each task's memory, changes the speed and no score.
     """
     sc = docs.sparkSession.sparkContext
     training = training.select(F.col(text_col).cast("string").alias("text"))
@@ -198,17 +277,21 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     share = total + 0.5 * (kinds + 1)
     end = math.log10((ends + 0.5) / share)
     often = {bytes(w): n for w, n in counts.where(F.col("n") >= max(2.0, total * FREQUENT)).collect()}
-    frequent, model = sc.broadcast(often), sc.broadcast(train_bytes(training))
+    entries = count_bytes(training)
+    frequent, model = sc.broadcast(often), sc.broadcast(frequent_contexts(entries, held))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        F.col(text_col).cast("string").alias("text"))
     scored = rows.select("row", "text").mapInArrow(
         lambda b: _score(b, model.value, frequent.value, share),
         "row long, word binary, times long, tokens long, known long, base double, score double")
-    more = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / share)
-    sums = scored.join(counts, "word", "left").groupBy("row").agg(
+    known = counts.withColumn("log", F.lit(None).cast("double"))
+    if not model.value.whole:
+        known = known.unionByName(unsettled_scores(rows.select("text"), entries, model), allowMissingColumns=True)
+    more = F.when(F.col("log").isNull(), F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / share))
+    sums = scored.join(known, "word", "left").groupBy("row").agg(
         (F.sum("tokens") + 1).alias("n_tokens"),
         (F.sum("known") + F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.sum("base") + F.sum(more) + end).alias("base_score"),
-        F.sum("score").alias("score"))
+        (F.sum("score") + F.sum(F.coalesce(F.col("times") * F.col("log"), F.lit(0.0)))).alias("score"))
     return rows.select("row", "doc_id").join(sums, "row").drop("row")
