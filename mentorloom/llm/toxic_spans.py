@@ -192,7 +192,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicField:
     shared = sample.sparkSession.sparkContext.broadcast(signs)
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words around signs and around words that look like them."""
+        """Words around all signs and around all words that look like them."""
         near = {s[:4] for s in shared.value}
         for batch in batches:
             out = []
@@ -203,8 +203,6 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicField:
                         out.append([f"{int(bool(toxic and shared.value.intersection(features(w))))}{w}"
                                     for w in words[max(0, i - REACH):i + REACH + 1]])
                         last = i
-                        if len(out) % 8 == 0:
-                            break
             yield pa.record_batch([pa.array(out, pa.list_(pa.string()))], ["words"])
 
     rows_ = [r[0] for r in sample.mapInArrow(windows, "words array<string>").collect()]
