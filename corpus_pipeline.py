@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mentorloom.llm import contamination, jaccard_join, packing, resampling, secrets
 from mentorloom.llm.queries import read_table, vocabulary
+from mentorloom.plans.lineage import cut_lineage
 from mentorloom.plans.scratch import job_folder
 
 
@@ -23,10 +24,18 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group that shares at least 80
-    percent of its five-word shingles. Rows without an id or text are kept."""
+    percent of its five-word shingles. Of rows that share both id and text, as when
+    one was delivered twice, one is kept. Rows without an id or text are all kept."""
     groups = jaccard_join.similar_components(docs.select("doc_id", "text"))
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only ids of copies and repeated ids, so that other documents are not compared again.
+    marked = cut_lineage(groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("times"),
+    ).where("copy or times > 1"))
+    again = docs.where("text is not null").join(marked.where("not copy"), "doc_id", "left_semi")
+    once = docs.join(marked.where("copy"), "doc_id", "left_anti").join(
+        marked.where("not copy").select("doc_id", F.lit(True).alias("again")), "doc_id", "left").where(
+        "again is null or text is null")
+    return once.select(docs.columns).union(again.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
