@@ -12,14 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mentorloom.operators import (
+    accounts,
     catalogs,
     changes,
+    insights,
     integrity,
     messaging,
     recommend,
+    related,
     reports,
+    reputation,
     request_log,
     search,
+    word_index,
 )
 from mentorloom.plans.scratch import job_folder
 from mentorloom.schema import COLUMNS
@@ -198,6 +203,35 @@ def recommend_opportunities(spark: SparkSession, base: str) -> DataFrame:
     return recommend.recommend_opportunities(_t(spark, base))
 
 
+# Standing, likeness, retention and supply
+def user_reputation(spark: SparkSession, base: str) -> DataFrame:
+    return reputation.user_reputation(_t(spark, base))
+
+
+def related_courses(spark: SparkSession, base: str) -> DataFrame:
+    return related.related_courses(_t(spark, base))
+
+
+def user_retention(spark: SparkSession, base: str) -> DataFrame:
+    return insights.user_retention(_t(spark, base))
+
+
+def skill_gap(spark: SparkSession, base: str) -> DataFrame:
+    return insights.skill_gap(_t(spark, base))
+
+
+def search_index(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the word index under ``out`` and returns it."""
+    return word_index.write_index(word_index.search_index(_t(spark, base)), out or job_folder(spark, "search_index"))
+
+
+def merge_accounts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Writes the tables after the merge under ``out``; returns one row per affected row."""
+    merge = accounts.merge_accounts(_t(spark, base))
+    accounts.write_merge(merge, out or job_folder(spark, "merge_accounts"))
+    return merge.affected
+
+
 # Messages and feeds
 def inbox(spark: SparkSession, base: str) -> DataFrame:
     return messaging.inbox(_t(spark, base))

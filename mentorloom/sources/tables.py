@@ -103,6 +103,11 @@ class Tables:
             return self[name].filter(condition)
         return keep_one_copy(self.raw(name).filter(condition), name)
 
+    def delivered(self, name: str) -> DataFrame:
+        """The rows of one table as they came, re-delivered copies included: for work
+        that copies cannot change, such as taking distinct values."""
+        return self[name] if name in self._given or self.copies_removed else self.raw(name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)
