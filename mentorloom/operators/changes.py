@@ -14,8 +14,8 @@ order dependency has a set-based form.
 * **remove**: validate, first valid per key, then anti joins for the rows
   that cascade.
 
-New ids are ``max(id) + seq`` (seq is positive and unique): repeatable with
-no global sort. Entity frames may carry ``_since`` (the seq that created a
+New ids are the highest id used plus ``seq`` (positive and unique): repeatable
+with no global sort. Entity frames may carry ``_since`` (the seq that created a
 row; absent or 0 for stored rows) and ``_until`` (the seq that removed it);
 lookups then see a row only between the two, which lets the whole-log job
 reuse these operators stage by stage.
@@ -74,8 +74,9 @@ def _alive(prefix: str) -> Column:
 
 
 def _lookup(df: DataFrame, prefix: str, key: str, cols: dict[str, str]) -> DataFrame:
-    """Entity columns renamed with a prefix, keyed for a left join on ``key``."""
-    df = _lifetimes(df)
+    """Entity columns renamed with a prefix, keyed for a left join on ``key``. Ids in
+    requests mean stored rows, never rows that earlier requests inserted."""
+    df = _lifetimes(df).where("_since = 0")
     sel = [F.col("id").alias(key), F.col("id").alias(f"{prefix}_rowid"),
            F.col("_since").alias(f"{prefix}_since"), F.col("_until").alias(f"{prefix}_until")]
     sel += [F.col(src).alias(dst) for dst, src in cols.items()]
@@ -116,13 +117,14 @@ def _admin() -> Column:
     return F.col("actor_role") == F.lit("admin")
 
 
-def _new_ids(table: DataFrame, applied: DataFrame) -> DataFrame:
-    """applied with ``new_id`` = max(id of the stored rows) + seq.
+def _new_ids(t: Tables, name: str, applied: DataFrame) -> DataFrame:
+    """applied with ``new_id``: the highest id that table ``name`` has used, plus seq.
 
-    Rows created by earlier requests (``_since`` > 0) do not move the base,
-    so ids are the same however the log is split into batches."""
-    stored = table.filter(F.col("_since") == 0) if "_since" in table.columns else table
-    base = stored.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
+    A bundle that holds only part of a table, or whose deleted rows had higher ids,
+    states that id in ``highest_ids``; otherwise the stored rows tell it."""
+    if name in t.highest_ids:
+        return applied.withColumn("new_id", F.lit(t.highest_ids[name]).cast("long") + F.col("seq"))
+    base = t[name].agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
     return applied.crossJoin(base).withColumn("new_id", F.col("_base") + F.col("seq")).drop("_base")
 
 
@@ -175,11 +177,11 @@ def notices(df: DataFrame, user: Column, type_: str, title: str, message: Column
     )
 
 
-def append_notices(notifications: DataFrame, new: DataFrame) -> DataFrame:
-    """The notifications table with notice rows appended (id = max(id) + seq)."""
-    rows = _new_ids(notifications, new).withColumn("id", F.col("new_id")).withColumn(
+def append_notices(t: Tables, new: DataFrame) -> DataFrame:
+    """The notifications table with notice rows appended (id = highest id + seq)."""
+    rows = _new_ids(t, "notifications", new).withColumn("id", F.col("new_id")).withColumn(
         "_since", F.col("seq"))
-    return _append(notifications, rows, "notifications")
+    return _append(t.notifications, rows, "notifications")
 
 
 # ----------------------------------------------------------------- users
@@ -205,7 +207,7 @@ def register_users(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
     r = cut_lineage(r)
-    applied = _new_ids(t.users, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "users", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "email", "password_hash", "first_name", "last_name",
         F.coalesce("role", F.lit("student")).alias("role"),
@@ -238,7 +240,7 @@ def update_profiles(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     latest = _latest(applied, "user_id", _PROFILE_FIELDS + ["ts"])
     users = _overwrite(t.users, latest, "user_id", _PROFILE_FIELDS + ["ts"],
                        _PROFILE_FIELDS + ["updated_at"])
-    return ChangeResult(outcomes_of(r), applied.select("seq", "user_id", *_PROFILE_FIELDS),
+    return ChangeResult(outcomes_of(r), applied.select("seq", "ts", "user_id", *_PROFILE_FIELDS),
                         {"users": users})
 
 
@@ -280,8 +282,8 @@ def set_verification(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     users = _overwrite(t.users, latest, "user_id", ["is_verified", "ts"],
                        ["is_verified", "updated_at"])
     n = notify_verification(applied)
-    return ChangeResult(outcomes_of(r), applied.select("seq", "user_id", "is_verified"),
-                        {"users": users, "notifications": append_notices(t.notifications, n)}, n)
+    return ChangeResult(outcomes_of(r), applied.select("seq", "ts", "user_id", "is_verified"),
+                        {"users": users, "notifications": append_notices(t, n)}, n)
 
 
 def notify_verification(applied: DataFrame) -> DataFrame:
@@ -312,7 +314,7 @@ def add_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("foreign_key", ~F.col("actor_exists")),
     ))
     r = cut_lineage(r)
-    applied = _new_ids(t.skillshowcase, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "skillshowcase", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("user_id"), "title", "description",
         "category", "skill_level", "portfolio_url", "file_path", F.col("ts").alias("created_at"),
@@ -402,7 +404,7 @@ def moderate_skills(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     removed = removing.join(firsts, "seq", "left_semi")
     tables = _remove_skills(t, removed.select("skill_id", "seq"))
     n = notify_moderation(removed)
-    tables["notifications"] = append_notices(t.notifications, n)
+    tables["notifications"] = append_notices(t, n)
     return ChangeResult(outcomes_of(r), removed.select("seq", "skill_id"), tables, n)
 
 
@@ -446,7 +448,7 @@ def add_endorsements(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
     r = cut_lineage(r)
-    applied = _new_ids(t.skill_endorsements, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "skill_endorsements", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "skill_id", F.col("actor_id").alias("endorser_id"), "rating",
         "comment", F.col("ts").alias("created_at"), F.col("seq").alias("_since"),
@@ -467,7 +469,7 @@ def add_courses(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("too_long", _too_long((("title", 255), ("category", 255), ("difficulty_level", 50)))),
     ))
     r = cut_lineage(r)
-    applied = _new_ids(t.courses, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "courses", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "title", "description", F.col("actor_id").alias("instructor_id"),
         "category", "difficulty_level", "duration_hours",
@@ -499,7 +501,7 @@ def add_enrollments(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
     r = cut_lineage(r)
-    applied = _new_ids(t.enrollments, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "enrollments", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("user_id"), "course_id",
         F.lit(0).alias("progress_percentage"), F.lit(False).alias("completed"),
@@ -549,7 +551,7 @@ def update_progress(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     return ChangeResult(outcomes_of(r), applied.select("seq", "learner", "course_id",
                                                        "progress_percentage"),
                         {"enrollments": enrollments,
-                         "notifications": append_notices(t.notifications, n)}, n)
+                         "notifications": append_notices(t, n)}, n)
 
 
 def notify_completion(completing: DataFrame) -> DataFrame:
@@ -573,7 +575,7 @@ def add_opportunities(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("too_long", _too_long(_OPP_LIMITS)),
     ))
     r = cut_lineage(r)
-    applied = _new_ids(t.opportunities, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "opportunities", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("employer_id"), "title",
         "description", "type", "location", "salary_min", "salary_max", "required_skills",
@@ -626,7 +628,7 @@ def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     r = r.join(firsts, "seq", "left").withColumn(
         "_why", F.coalesce("_r0", F.when(F.col("_first").isNull(), F.lit("duplicate"))))
     r = cut_lineage(r)
-    applied = _new_ids(t.applications, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "applications", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "opportunity_id", F.col("actor_id").alias("applicant_id"),
         "cover_letter", "resume_path", F.lit("pending").alias("status"),
@@ -636,9 +638,22 @@ def add_applications(t: Tables, r: DataFrame | None = None) -> ChangeResult:
                         {"applications": _append(t.applications, rows, "applications")})
 
 
-def update_application_status(t: Tables, r: DataFrame | None = None) -> ChangeResult:
+def _titles_then(r: DataFrame, key: str, title: str, edits: DataFrame) -> DataFrame:
+    """``r`` with ``title`` as it was at each request's seq: that of the last edit
+    (seq, opportunity_id, title) before it, if any. Only requests on edited rows are
+    put in order, in one pass over each row's edits and requests."""
+    edits = edits.select(F.col("opportunity_id").alias(key), "seq", F.col("title").alias("_edit"))
+    asked = r.select(key, "seq").join(edits.select(key).distinct(), key, "left_semi")
+    past = Window.partitionBy(key).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    then = asked.withColumn("_asked", F.lit(True)).unionByName(edits, allowMissingColumns=True).withColumn(
+        "_then", F.last("_edit", ignorenulls=True).over(past)).where("_asked").select("seq", "_then")
+    return r.join(then, "seq", "left").withColumn(title, F.coalesce("_then", title)).drop("_then")
+
+
+def update_application_status(t: Tables, r: DataFrame | None = None, edits: DataFrame | None = None) -> ChangeResult:
     """The opening's employer or an admin sets an application's status (any
-    string); every applied request notifies the applicant."""
+    string); every applied request notifies the applicant. ``edits`` of openings
+    that ``t`` does not show yet give each notice the title of its time."""
     r = with_actor(t, r if r is not None else requests_of(t, "update_application_status"))
     r = _attach(r, t.applications, "ap", "application_id",
                 {"ap_opp": "opportunity_id", "ap_applicant": "applicant_id"})
@@ -655,10 +670,10 @@ def update_application_status(t: Tables, r: DataFrame | None = None) -> ChangeRe
     applied = r.filter(F.col("_why").isNull())
     latest = _latest(applied, "application_id", ["status"])
     apps = _overwrite(t.applications, latest, "application_id", ["status"], ["status"])
-    n = notify_application(applied)
+    n = notify_application(applied if edits is None else _titles_then(applied, "ap_opp", "apo_title", edits))
     return ChangeResult(outcomes_of(r), applied.select("seq", "application_id", "status"),
                         {"applications": apps,
-                         "notifications": append_notices(t.notifications, n)}, n)
+                         "notifications": append_notices(t, n)}, n)
 
 
 def notify_application(applied: DataFrame) -> DataFrame:
@@ -688,7 +703,7 @@ def request_mentorships(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         "_r0",
         F.when(F.col("mentor_id").isNotNull() & F.col("_first").isNull(), F.lit("duplicate"))))
     r = cut_lineage(r)
-    applied = _new_ids(t.mentorships, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "mentorships", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), "mentor_id", F.col("actor_id").alias("mentee_id"),
         F.lit("pending").alias("status"), "focus_area",
@@ -740,7 +755,7 @@ def update_mentorship_status(t: Tables, r: DataFrame | None = None) -> ChangeRes
     n = notify_mentorship(applied)
     return ChangeResult(outcomes_of(r), applied.select("seq", "mentorship_id", "status"),
                         {"mentorships": j.select(*cols),
-                         "notifications": append_notices(t.notifications, n)}, n)
+                         "notifications": append_notices(t, n)}, n)
 
 
 def notify_mentorship(applied: DataFrame) -> DataFrame:
@@ -761,7 +776,7 @@ def send_messages(t: Tables, r: DataFrame | None = None) -> ChangeResult:
         ("foreign_key", ~(_alive("rc") & F.col("actor_exists"))),
     ))
     r = cut_lineage(r)
-    applied = _new_ids(t.messages, r.filter(F.col("_why").isNull()))
+    applied = _new_ids(t, "messages", r.filter(F.col("_why").isNull()))
     rows = applied.select(
         F.col("new_id").alias("id"), F.col("actor_id").alias("sender_id"), "recipient_id",
         "subject", "message", F.lit(False).alias("is_read"), F.col("ts").alias("created_at"),
@@ -770,7 +785,7 @@ def send_messages(t: Tables, r: DataFrame | None = None) -> ChangeResult:
     n = notify_message(applied)
     return ChangeResult(outcomes_of(r), rows.drop("_since"),
                         {"messages": _append(t.messages, rows, "messages"),
-                         "notifications": append_notices(t.notifications, n)}, n)
+                         "notifications": append_notices(t, n)}, n)
 
 
 def notify_message(applied: DataFrame) -> DataFrame:

@@ -116,15 +116,15 @@ def _foreign_key_rule(t: Tables) -> list[DataFrame]:
 
 
 def _quarantine_reasons(t: Tables) -> DataFrame:
-    """(table_name, id, rule, column_name) of every reason a row is quarantined,
-    including rows whose parent is quarantined, two levels down from users."""
-    v = constraint_violations(t)
+    """(table_name, id, rule, column_name) of every rule that quarantined rows break,
+    those included that would not quarantine a row alone. Rows whose parent is
+    quarantined are too, two levels down from users."""
+    v = cut_lineage(constraint_violations(t))
     cascading = {(c, col) for c, col, _, cascade in FOREIGN_KEYS if cascade}
     cascading_cols = reduce(lambda a, b: a | b, [
         (F.col("table_name") == x) & (F.col("column_name") == y) for x, y in sorted(cascading)
     ])
-    direct = cut_lineage(v.filter(F.col("rule").isin(*QUARANTINE_RULES)
-                                  | ((F.col("rule") == "foreign_key") & cascading_cols)))
+    direct = v.filter(F.col("rule").isin(*QUARANTINE_RULES) | ((F.col("rule") == "foreign_key") & cascading_cols))
     reasons = {name: direct.filter(F.col("table_name") == name) for name in PLATFORM_TABLES}
 
     def propagate(child: str) -> None:
@@ -145,7 +145,8 @@ def _quarantine_reasons(t: Tables) -> DataFrame:
     for child in ("skillshowcase", "skill_endorsements", "enrollments", "applications",
                   "notifications"):
         propagate(child)
-    return _union_all([reasons[n] for n in PLATFORM_TABLES]).distinct()
+    found = cut_lineage(_union_all([reasons[n] for n in PLATFORM_TABLES]).distinct())
+    return v.join(found.select("table_name", "id"), ["table_name", "id"], "left_semi").union(found).distinct()
 
 
 def clean_snapshot(t: Tables) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:

@@ -1,14 +1,16 @@
 """Apply the whole request log to the platform tables.
 
-Kinds are applied in dependency stages (accounts, skills, endorsements,
-courses, openings, mentorships, messages, notifications). Every row a stage
-creates carries ``_since`` (the creating request's seq) and every removed row
-``_until`` (the removing request's seq); the operators in
-``mentorloom.operators.changes`` only see a row between the two, so a
-request that names an account, skill, course, opening, application, link,
-message or notice created or removed by another kind is judged as of its own
-seq. Deletes and moderation decide together which request removed a skill
-first. Notices from all kinds are appended once, with ids max(id) + seq.
+Only rows that some request can read or change are taken out of the tables (by
+the ids, pairs and emails that requests name). The log is applied to those, one
+dependency stage after another, and each table is merged with its changed rows
+once, at the end; the work between grows with the log, not with the tables.
+
+The result is that of applying requests one by one in ``seq`` order. Every row a
+stage creates carries ``_since`` (the creating request's seq) and every removed
+row ``_until`` (the removing request's seq); the operators in
+``mentorloom.operators.changes`` see a row only between the two. Where requests
+of several kinds set the same value, or a notice quotes one, the seq decides.
+Ids in requests mean stored rows, never rows that the log inserts.
 
 Stages are cut with a reliable checkpoint so the plan stays small and a lost
 executor recomputes one stage, not the whole log.
@@ -31,12 +33,43 @@ from mentorloom.sources.tables import Tables
 # Kinds that only read: they are answered by lookups and change nothing.
 READ_ONLY_KINDS = ("login", "view_mentorship")
 
+#: How requests name rows: table, its columns, and the request columns they equal.
+NAMED_BY = (
+    ("users", ["id"], ["actor_id"]), ("users", ["id"], ["user_id"]), ("users", ["id"], ["mentor_id"]),
+    ("users", ["id"], ["recipient_id"]), ("users", ["email"], ["email"]),
+    ("skillshowcase", ["id"], ["skill_id"]), ("skill_endorsements", ["skill_id"], ["skill_id"]),
+    ("courses", ["id"], ["course_id"]), ("enrollments", ["user_id", "course_id"], ["actor_id", "course_id"]),
+    ("opportunities", ["id"], ["opportunity_id"]), ("applications", ["id"], ["application_id"]),
+    ("applications", ["opportunity_id", "applicant_id"], ["opportunity_id", "actor_id"]),
+    ("mentorships", ["id"], ["mentorship_id"]), ("mentorships", ["mentor_id", "mentee_id"], ["mentor_id", "actor_id"]),
+    ("messages", ["sender_id", "recipient_id"], ["other_user_id", "actor_id"]),
+    ("notifications", ["id"], ["notification_id"]),
+)
+
 
 @dataclass
 class LogResult:
-    outcomes: DataFrame            # seq, kind, outcome, reason
-    tables: dict[str, DataFrame]   # the ten tables after the log
-    notices: DataFrame             # notice rows emitted, one per request at most
+    outcomes: DataFrame              # seq, kind, outcome, reason
+    tables: dict[str, DataFrame]     # the ten tables after the log
+    notices: DataFrame               # notice rows emitted, one per request at most
+    changed: dict[str, DataFrame]    # rows read or changed, with _since and _until
+
+
+def _named_rows(t: Tables, log: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each table that requests in ``log`` name."""
+    found: dict[str, DataFrame] = {}
+
+    def add(name: str, columns: list[str], keys: DataFrame) -> None:
+        rows = ch._lifetimes(t[name]).join(keys.toDF(*columns).dropna().distinct(), columns, "left_semi").select(
+            *COLUMNS[name], "_since", "_until")
+        found[name] = found[name].union(rows) if name in found else rows
+
+    for name, columns, named in NAMED_BY:
+        add(name, columns, log.select(*named))
+    # An application is decided by the employer of its opening.
+    found["applications"] = cut_lineage(found["applications"].dropDuplicates(["id"]))
+    add("opportunities", ["id"], found["applications"].select("opportunity_id"))
+    return {name: rows.dropDuplicates(["id"]) for name, rows in found.items()}
 
 
 def _kind(log: DataFrame, kind: str) -> DataFrame:
@@ -52,7 +85,8 @@ def _tag(res_outcomes: DataFrame, kind: str) -> DataFrame:
 
 
 def _remove_skills_together(cur: Tables, log: DataFrame):
-    """Deletes and moderation on skills: the first removing request per skill wins."""
+    """Deletes and moderation on skills: the first removing request per skill wins.
+    Also returns the moderation requests that removed a skill."""
     dels = ch._skill_target(cur, _kind(log, "delete_skill"))
     mods = ch._skill_target(cur, ch.with_actor(cur, _kind(log, "moderate_skill")))
     del_ok = F.col("skill_present") & is_true(F.col("actor_id") == F.col("sk_owner"))
@@ -60,20 +94,19 @@ def _remove_skills_together(cur: Tables, log: DataFrame):
               & F.col("skill_present"))
     cands = dels.filter(del_ok).select("seq", "skill_id").unionByName(
         mods.filter(mod_ok).select("seq", "skill_id"))
-    firsts = ch._firsts(cands, ["skill_id"])
-    dels = dels.join(firsts, "seq", "left").withColumn("_why", ch.first_failure(
+    firsts = cut_lineage(ch._firsts(cands, ["skill_id"]))
+    dels = cut_lineage(dels.join(firsts, "seq", "left").withColumn("_why", ch.first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("not_found", F.col("_first").isNull()),
-    ))
-    mods = mods.join(firsts, "seq", "left").withColumn("_why", ch.first_failure(
+    )))
+    mods = cut_lineage(mods.join(firsts, "seq", "left").withColumn("_why", ch.first_failure(
         ("missing_field", F.col("skill_id").isNull()),
         ("forbidden", ~is_true(F.col("actor_role") == "admin")),
-    ))
+    )))
     removed = dels.filter(F.col("_first")).select("skill_id", "seq").unionByName(
         mods.filter(F.col("_first")).select("skill_id", "seq"))
     tables = ch._remove_skills(cur, removed)
-    n = ch.notify_moderation(mods.filter(F.col("_first")))
-    return ch.outcomes_of(dels), ch.outcomes_of(mods), tables, n
+    return ch.outcomes_of(dels), ch.outcomes_of(mods), tables, mods.filter(F.col("_first"))
 
 
 def _close_orphan_endorsements(cur: Tables) -> DataFrame:
@@ -86,80 +119,91 @@ def _close_orphan_endorsements(cur: Tables) -> DataFrame:
     return j.withColumn("_until", until).drop("_sid", "_s_until")
 
 
-def _with_lifetimes(df: DataFrame) -> DataFrame:
-    return ch._lifetimes(df)
-
-
 def _stage(cur: Tables, updates: dict[str, DataFrame]) -> Tables:
     frames = {n: cur[n] for n in PLATFORM_TABLES}
     frames.update({n: cut_lineage(df) for n, df in updates.items()})
     out = Tables.of(cur.spark, frames)
-    out._frames["change_requests"] = cur.change_requests
+    out.highest_ids = cur.highest_ids
     return out
 
 
-def apply_change_requests(t: Tables, log: DataFrame | None = None,
-                          keep_lifetimes: bool = False) -> LogResult:
+def highest_ids(t: Tables) -> dict[str, int]:
+    """The highest id of each table's stored rows."""
+    tops = reduce(DataFrame.union, [
+        ch._lifetimes(t.delivered(n)).where("_since = 0").agg(F.lit(n).alias("name"), F.max("id").alias("top")) for n in PLATFORM_TABLES])
+    return {r["name"]: r["top"] or 0 for r in tops.collect()}
+
+
+def apply_change_requests(t: Tables, log: DataFrame | None = None) -> LogResult:
     """Apply the whole log (default: ``t.change_requests``) in seq order.
 
-    With ``keep_lifetimes`` the returned tables keep removed rows and the
-    ``_since``/``_until`` columns, so a later batch of requests can continue
-    from them with the same checks and ids."""
+    Inserted rows take the table's highest id plus the request's seq; ``t.highest_ids``
+    may set higher ones. Notices to users who don't exist are not stored. If ``t``
+    already carries ``_since`` and ``_until`` from earlier requests, the log
+    continues from there with the same checks and ids as in one run."""
     log = cut_lineage(log if log is not None else t.change_requests)
-    cur = Tables.of(t.spark, {n: _with_lifetimes(t[n]) for n in PLATFORM_TABLES})
-    cur._frames["change_requests"] = log
+    cur = _stage(t, _named_rows(t, log))
+    cur.highest_ids = {n: max(top, t.highest_ids.get(n, 0)) for n, top in highest_ids(t).items()}
     outs, notes = [], []
 
-    def run(kind, fn):
+    def run(kind, fn, **options):
         nonlocal cur
-        res = fn(cur, _kind(log, kind))
+        res = fn(cur, _kind(log, kind), **options)
         outs.append(_tag(res.outcomes, kind))
         if res.notices is not None:
             notes.append(res.notices)
-        upd = {k: v for k, v in res.tables.items() if k != "notifications"}
+        upd = {k: v for k, v in res.tables.items() if k != "notifications" or res.notices is None}
         cur = _stage(cur, upd)
+        return res
 
     run("register_user", ch.register_users)
-    run("update_profile", ch.update_profiles)
+    edited = run("update_profile", ch.update_profiles).applied
     run("set_profile_image", ch.set_profile_images)
-    run("set_verification", ch.set_verification)
+    verified = run("set_verification", ch.set_verification).applied
+    touched = ch._latest(edited.select("user_id", "seq", "ts").union(verified.select("user_id", "seq", "ts")), "user_id", ["ts"])
+    cur = _stage(cur, {"users": ch._overwrite(cur.users, touched, "user_id", ["ts"], ["updated_at"])})
+
     run("add_skill", ch.add_skills)
-    d_out, m_out, removed_tables, mod_notes = _remove_skills_together(cur, log)
+    d_out, m_out, removed_tables, moderated = _remove_skills_together(cur, log)
     outs += [_tag(d_out, "delete_skill"), _tag(m_out, "moderate_skill")]
-    notes.append(mod_notes)
     cur = _stage(cur, removed_tables)
     run("update_skill", ch.update_skills)
+    # A removed skill was edited only before its removal, so it kept its title of that time.
+    titles = cur.skillshowcase.select(F.col("id").alias("skill_id"), F.col("title").alias("sk_title"))
+    notes.append(ch.notify_moderation(moderated.drop("sk_title").join(titles, "skill_id")))
     run("add_endorsement", ch.add_endorsements)
     cur = _stage(cur, {"skill_endorsements": _close_orphan_endorsements(cur)})
     run("add_course", ch.add_courses)
     run("enroll", ch.add_enrollments)
     run("update_progress", ch.update_progress)
     run("add_opportunity", ch.add_opportunities)
-    run("update_opportunity", ch.update_opportunities)
     run("apply", ch.add_applications)
-    run("update_application_status", ch.update_application_status)
+    edits = ch.update_opportunities(cur, _kind(log, "update_opportunity"))
+    outs.append(_tag(edits.outcomes, "update_opportunity"))
+    run("update_application_status", ch.update_application_status, edits=edits.applied)
+    cur = _stage(cur, edits.tables)
     run("request_mentorship", ch.request_mentorships)
     run("update_mentorship_status", ch.update_mentorship_status)
     run("send_message", ch.send_messages)
     run("mark_conversation_read", ch.mark_conversations_read)
+    run("mark_notification_read", ch.mark_notifications_read)
 
     all_notes = cut_lineage(reduce(lambda a, b: a.unionByName(b), notes))
-    cur = _stage(cur, {"notifications": ch.append_notices(cur.notifications, all_notes)})
-    run("mark_notification_read", ch.mark_notifications_read)
+    present = t.delivered("users").select(F.col("id").alias("user_id")).distinct()
+    stored = all_notes.join(present, "user_id", "left_semi").unionByName(all_notes.where("user_id is null"))
+    cur = _stage(cur, {"notifications": ch.append_notices(cur, stored)})
     for kind in READ_ONLY_KINDS:
         outs.append(_tag(_kind(log, kind).select("seq"), kind))
 
-    final = {}
-    for name in PLATFORM_TABLES:
-        df = cur[name]
-        if keep_lifetimes:
-            final[name] = _with_lifetimes(df).select(*COLUMNS[name], "_since", "_until")
-            continue
-        if "_until" in df.columns:
-            df = df.filter(F.col("_until").isNull())
-        final[name] = df.select(*COLUMNS[name])
-    outcomes = reduce(lambda a, b: a.unionByName(b), outs)
-    return LogResult(outcomes, final, all_notes)
+    changed = {n: ch._lifetimes(cur[n]).select(*COLUMNS[n], "_since", "_until") for n in PLATFORM_TABLES}
+    tables = {n: merge_changes(ch._lifetimes(t[n]), changed[n]).where("_until is null").select(*COLUMNS[n])
+              for n in PLATFORM_TABLES}
+    return LogResult(cut_lineage(reduce(lambda a, b: a.unionByName(b), outs)), tables, all_notes, changed)
+
+
+def merge_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """``stored`` with the rows of ``changed`` in place of those with the same id."""
+    return stored.join(changed.select("id"), "id", "left_anti").unionByName(changed)
 
 
 def write_log_result(res: LogResult, out: str, mode: str = "overwrite") -> None:

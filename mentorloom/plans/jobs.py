@@ -19,6 +19,7 @@ from mentorloom.operators import (
     integrity,
     messaging,
     recommend,
+    refresh,
     related,
     reports,
     reputation,
@@ -413,6 +414,13 @@ def notify_moderation(spark: SparkSession, base: str) -> DataFrame:
 
 
 # Whole log, batch and streaming
+def nightly_refresh(spark: SparkSession, base: str, out: str | None = None,
+                    lowest_id: int | dict[str, int] = 1) -> DataFrame:
+    """Writes the next clean tables and their reports under ``out``; returns what the
+    log added to and removed from each table."""
+    return refresh.nightly_refresh(_t(spark, base), out or job_folder(spark, "nightly_refresh"), lowest_id)
+
+
 def apply_change_requests(spark: SparkSession, base: str) -> DataFrame:
     """Applies the whole request log; writes the new tables, outcomes and
     notices; returns (seq, kind, outcome, reason) for every request."""

@@ -70,6 +70,8 @@ class Tables:
         self.copies_removed = copies_removed
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._given = set(self._frames)
+        #: Highest id used per table, where the rows at hand do not tell it.
+        self.highest_ids: dict[str, int] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, base: str, validate: bool = True,

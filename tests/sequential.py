@@ -9,6 +9,18 @@ import os
 
 import pyarrow.parquet as pq
 
+from mentorloom.schema import COLUMNS
+
+#: Type and title of the notice that each kind of request emits.
+NOTICES = {
+    "set_verification": ("verification", "Verification Update"),
+    "moderate_skill": ("moderation", "Content Moderated"),
+    "update_progress": ("completion", "Course Completed!"),
+    "update_application_status": ("application", "Application Update"),
+    "update_mentorship_status": ("mentorship", "Mentorship Update"),
+    "send_message": ("message", "New Message"),
+}
+
 
 def load(base, name, key="id"):
     rows = pq.read_table(os.path.join(base, f"{name}.parquet")).to_pylist()
@@ -28,7 +40,7 @@ def longer(v, n):
 
 
 class World:
-    def __init__(self, base):
+    def __init__(self, base, log_base=None):
         self.users = load(base, "users")
         self.skills = load(base, "skillshowcase")
         self.ends = load(base, "skill_endorsements")
@@ -39,12 +51,18 @@ class World:
         self.links = load(base, "mentorships")
         self.msgs = load(base, "messages")
         self.notes = load(base, "notifications")
-        self.log = sorted(load(base, "change_requests", "seq").values(), key=lambda r: r["seq"])
+        self.log = sorted(load(log_base or base, "change_requests", "seq").values(), key=lambda r: r["seq"])
 
         self.base = {"users": _base(self.users), "skills": _base(self.skills),
                      "ends": _base(self.ends), "courses": _base(self.courses),
                      "enr": _base(self.enr), "opps": _base(self.opps), "apps": _base(self.apps),
-                     "links": _base(self.links), "msgs": _base(self.msgs)}
+                     "links": _base(self.links), "msgs": _base(self.msgs), "notes": _base(self.notes)}
+
+    def tables(self):
+        return {"users": self.users, "skillshowcase": self.skills, "skill_endorsements": self.ends,
+                "courses": self.courses, "enrollments": self.enr, "opportunities": self.opps,
+                "applications": self.apps, "mentorships": self.links, "messages": self.msgs,
+                "notifications": self.notes}
 
     def drop_skill(self, sid):
         del self.skills[sid]
@@ -68,21 +86,43 @@ def run(world, kind):
 
 
 def run_all(world):
-    """Apply the whole log in seq order; notices also become notifications."""
+    """Apply the whole log in seq order; notices to present users also become notifications."""
     out, notes = {}, {}
-    base_n = max(world.notes) if world.notes else 0
     for r in world.log:
         step(world, r, out, notes)
         if r["seq"] in notes:
-            uid, _ = notes[r["seq"]]
-            world.notes[base_n + r["seq"]] = {"user_id": uid, "is_read": False}
+            store_notice(world, r, *notes[r["seq"]])
     return out, notes
 
 
+def store_notice(world, r, user, message):
+    if user is None or user in world.users:
+        row = note_row(r, r["kind"], user, message, world.base["notes"])
+        world.notes[row["id"]] = row
+
+
 def _base(table):
     return max(table) if table else 0
 
 
+def insert(table, base, r, name, **values):
+    """A new row: columns of the table that the request has too, and ``values``."""
+    table[base + r["seq"]] = {c: r.get(c) for c in COLUMNS[name]} | values | {"id": base + r["seq"]}
+
+
+def put(table, key, r, *columns, **values):
+    """Set columns of a stored row, if there is one, from the request and ``values``."""
+    if key in table:
+        table[key].update({c: r[c] for c in columns} | values)
+
+
+def note_row(r, seq_kind, user, message, base):
+    """The notification that a notice becomes."""
+    type_, title = NOTICES[seq_kind]
+    return {"id": base + r["seq"], "user_id": user, "title": title, "message": message, "type": type_,
+            "is_read": False, "created_at": r["ts"]}
+
+
 def step(w, r, out, notes):
     kind = r["kind"]
 
@@ -105,8 +145,9 @@ def step(w, r, out, notes):
                 rej(r, "duplicate")
             else:
                 ok(r)
-                w.users[w.base["users"] + r["seq"]] = {"email": r["email"],
-                                                       "role": r["role"] or "student"}
+                insert(w.users, w.base["users"], r, "users", role="student" if r["role"] is None else r["role"],
+                       is_verified=False, created_at=r["ts"], updated_at=r["ts"],
+                       bio=None, education=None, experience=None, phone=None, location=None)
         elif kind == "update_profile":
             if r["user_id"] is None:
                 rej(r, "missing_field")
@@ -116,6 +157,7 @@ def step(w, r, out, notes):
                 rej(r, "too_long")
             else:
                 ok(r)
+                put(w.users, r["user_id"], r, "bio", "education", "experience", "phone", "location", updated_at=r["ts"])
         elif kind == "set_profile_image":
             if r["user_id"] is None:
                 rej(r, "missing_field")
@@ -127,6 +169,7 @@ def step(w, r, out, notes):
                 rej(r, "too_long")
             else:
                 ok(r)
+                put(w.users, r["user_id"], r, profile_image=r["path"])
         elif kind == "set_verification":
             if r["user_id"] is None:
                 rej(r, "missing_field")
@@ -136,6 +179,7 @@ def step(w, r, out, notes):
                 rej(r, "foreign_key")
             else:
                 ok(r)
+                put(w.users, r["user_id"], r, "is_verified", updated_at=r["ts"])
                 notes[r["seq"]] = (r["user_id"], "Your account has been verified!"
                                    if r["is_verified"] is True
                                    else "Your account verification has been revoked.")
@@ -161,9 +205,9 @@ def step(w, r, out, notes):
             else:
                 ok(r)
                 if kind == "add_skill":
-                    w.skills[w.base["skills"] + r["seq"]] = {"user_id": a, "title": r["title"]}
+                    insert(w.skills, w.base["skills"], r, "skillshowcase", user_id=a, created_at=r["ts"])
                 else:
-                    sk["title"] = r["title"]
+                    put(w.skills, r["skill_id"], r, "title", "description", "category", "skill_level", "portfolio_url")
         elif kind == "delete_skill":
             sk = w.skills.get(r["skill_id"])
             if r["skill_id"] is None:
@@ -198,7 +242,7 @@ def step(w, r, out, notes):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.ends[w.base["ends"] + r["seq"]] = {"skill_id": r["skill_id"], "endorser_id": a}
+                insert(w.ends, w.base["ends"], r, "skill_endorsements", endorser_id=a, created_at=r["ts"])
         elif kind == "add_course":
             if role not in ("instructor", "admin"):
                 rej(r, "forbidden")
@@ -209,7 +253,8 @@ def step(w, r, out, notes):
                 rej(r, "too_long")
             else:
                 ok(r)
-                w.courses[w.base["courses"] + r["seq"]] = {"title": r["title"]}
+                insert(w.courses, w.base["courses"], r, "courses", instructor_id=a, is_active=True, created_at=r["ts"],
+                       price=0 if r["price"] is None else r["price"])
         elif kind == "enroll":
             if r["course_id"] is None:
                 rej(r, "missing_field")
@@ -220,7 +265,8 @@ def step(w, r, out, notes):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.enr[w.base["enr"] + r["seq"]] = {"user_id": a, "course_id": r["course_id"]}
+                insert(w.enr, w.base["enr"], r, "enrollments", user_id=a, progress_percentage=0, completed=False,
+                       enrolled_at=r["ts"])
         elif kind == "update_progress":
             p = r["progress_percentage"]
             if r["course_id"] is None:
@@ -232,6 +278,10 @@ def step(w, r, out, notes):
                 rej(r, "not_found")
             else:
                 ok(r)
+                for i, e in w.enr.items():
+                    if e["user_id"] == a and e["course_id"] == r["course_id"]:
+                        put(w.enr, i, r, "progress_percentage", completed=p == 100,
+                            completed_at=r["ts"] if p == 100 else None)
                 if p == 100:
                     c = w.courses.get(r["course_id"])
                     title = c["title"] if c and c["title"] is not None else "null"
@@ -262,9 +312,10 @@ def step(w, r, out, notes):
             else:
                 ok(r)
                 if kind == "add_opportunity":
-                    w.opps[w.base["opps"] + r["seq"]] = {"employer_id": a, "title": r["title"]}
+                    insert(w.opps, w.base["opps"], r, "opportunities", employer_id=a, is_active=True, created_at=r["ts"])
                 else:
-                    o["title"] = r["title"]
+                    put(w.opps, r["opportunity_id"], r, "title", "description", "location", "salary_min", "salary_max",
+                        "required_skills", "experience_level", "is_remote", "application_deadline", "is_active")
         elif kind == "apply":
             if r["opportunity_id"] is None:
                 rej(r, "missing_field")
@@ -277,8 +328,7 @@ def step(w, r, out, notes):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.apps[w.base["apps"] + r["seq"]] = {"opportunity_id": r["opportunity_id"],
-                                                     "applicant_id": a}
+                insert(w.apps, w.base["apps"], r, "applications", applicant_id=a, status="pending", applied_at=r["ts"])
         elif kind == "update_application_status":
             ap = w.apps.get(r["application_id"])
             o = w.opps.get(ap["opportunity_id"]) if ap else None
@@ -292,6 +342,7 @@ def step(w, r, out, notes):
                 rej(r, "too_long")
             else:
                 ok(r)
+                put(w.apps, r["application_id"], r, "status")
                 t = o["title"] if o["title"] is not None else "null"
                 s = r["status"] if r["status"] is not None else "null"
                 notes[r["seq"]] = (ap["applicant_id"], f'Your application for "{t}" has been {s}')
@@ -306,7 +357,7 @@ def step(w, r, out, notes):
                 rej(r, "foreign_key")
             else:
                 ok(r)
-                w.links[w.base["links"] + r["seq"]] = {"mentor_id": m, "mentee_id": a}
+                insert(w.links, w.base["links"], r, "mentorships", mentee_id=a, status="pending", created_at=r["ts"])
         elif kind == "update_mentorship_status":
             ln = w.links.get(r["mentorship_id"])
             if r["mentorship_id"] is None:
@@ -319,6 +370,9 @@ def step(w, r, out, notes):
                 rej(r, "too_long")
             else:
                 ok(r)
+                put(w.links, r["mentorship_id"], r, "status",
+                    ended_at=r["ts"] if r["status"] in ("completed", "cancelled") else None,
+                    **({"started_at": r["ts"]} if r["status"] == "active" else {}))
                 s = r["status"] if r["status"] is not None else "null"
                 notes[r["seq"]] = (ln["mentee_id"],
                                    f"Your mentorship status has been updated to: {s}")
@@ -332,9 +386,7 @@ def step(w, r, out, notes):
             else:
                 ok(r)
                 email = w.users[a]["email"]
-                w.msgs[w.base["msgs"] + r["seq"]] = {"sender_id": a,
-                                                     "recipient_id": r["recipient_id"],
-                                                     "is_read": False}
+                insert(w.msgs, w.base["msgs"], r, "messages", sender_id=a, is_read=False, created_at=r["ts"])
                 notes[r["seq"]] = (r["recipient_id"],
                                    f"You have a new message from {email if email else 'null'}")
         elif kind == "mark_conversation_read":

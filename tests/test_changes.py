@@ -3,6 +3,7 @@ import os
 import pytest
 
 from mentorloom.operators import changes as ch
+from mentorloom.schema import COLUMNS
 from mentorloom.sources.tables import Tables
 
 import sequential
@@ -29,10 +30,22 @@ def world(request, spark):
     return base, Tables.load(spark, base)
 
 
+def assert_tables(got, world):
+    """Every column of every row equals the replay's."""
+    for name, df in got.items():
+        columns = COLUMNS[name]
+        want = {i: tuple(row[c] for c in columns) for i, row in world.tables()[name].items()}
+        rows = df.select(*columns).collect()
+        assert len(rows) == len(want), name
+        wrong = [(tuple(r), want.get(r.id)) for r in rows if tuple(r) != want.get(r.id)]
+        assert not wrong, (name, len(wrong), wrong[:2])
+
+
 @pytest.mark.parametrize("kind,fn", KINDS, ids=[k for k, _ in KINDS])
 def test_batch_equals_one_at_a_time(world, kind, fn):
     base, t = world
-    want, want_notes = sequential.run(sequential.World(base), kind)
+    w = sequential.World(base)
+    want, want_notes = sequential.run(w, kind)
     res = fn(t)
     rows = res.outcomes.collect()
     if kind.startswith("mark_"):
@@ -44,6 +57,11 @@ def test_batch_equals_one_at_a_time(world, kind, fn):
     if res.notices is not None:
         notes = {r.seq: (r.user_id, r.message) for r in res.notices.collect()}
         assert notes == want_notes
+        for r in w.requests(kind):
+            if r["seq"] in want_notes:
+                row = sequential.note_row(r, kind, *want_notes[r["seq"]], w.base["notes"])
+                w.notes[row["id"]] = row
+    assert_tables(res.tables, w)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -62,12 +80,4 @@ def test_whole_log_equals_one_at_a_time(spark, sf):
     assert diff == {}
     notes = {r.seq: (r.user_id, r.message) for r in res.notices.collect()}
     assert notes == want_notes
-    ids = {
-        "users": w.users, "skillshowcase": w.skills, "skill_endorsements": w.ends,
-        "courses": w.courses, "enrollments": w.enr, "opportunities": w.opps,
-        "applications": w.apps, "mentorships": w.links, "messages": w.msgs,
-    }
-    for name, rows in ids.items():
-        assert {r.id for r in res.tables[name].select("id").collect()} == set(rows), name
-    unread = {r.id for r in res.tables["messages"].filter("is_read = true").select("id").collect()}
-    assert unread == {k for k, m in w.msgs.items() if m["is_read"] is True}
+    assert_tables(res.tables, w)
