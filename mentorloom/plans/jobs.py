@@ -435,6 +435,7 @@ def change_requests_stream(spark: SparkSession, base: str) -> DataFrame:
         spark, base, _tables.table_path(base, "change_requests"), f"{out}/result",
         f"{out}/checkpoint")
     q.awaitTermination()
+    log_stream.apply_arrived(spark, base, f"{out}/result", complete=True)
     return log_stream.read_outcomes(spark, f"{out}/result")
 
 

@@ -1,13 +1,12 @@
 """The request log applied as a stream, in micro-batches.
 
-Each micro-batch is applied by the whole-log job to the snapshot left by the
-previous batch and written as a new snapshot version ``v=<batch_id>``
-(overwritten when a batch is replayed after a restart, so the sink is
-idempotent). Snapshots keep every row's lifetime (``_since``, ``_until``) and
-ids are max(stored id) + seq, so checks and new ids come out as in one batch
-run over the whole log, provided requests arrive in seq order across
-batches. Re-delivered requests are dropped against the outcomes already
-written.
+Requests may arrive in any order and more than once. Each micro-batch is stored
+first; then the requests whose predecessors have all arrived are applied by the
+whole-log job, in seq order, and the others wait. The tables in the source folder
+are never rewritten: each step writes only the rows that its requests name, under
+the last seq it applied, and the current tables are the source with the newest
+version of those rows in place. A step that a stop interrupted is written again
+under the same name, so a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -15,82 +14,90 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mentorloom.operators.request_log import apply_change_requests
-from mentorloom.schema import COLUMNS, PLATFORM_TABLES
+from mentorloom.operators.changes import _lifetimes
+from mentorloom.operators.request_log import apply_change_requests, merge_changes
+from mentorloom.plans.lineage import cut_lineage
+from mentorloom.schema import COLUMNS, PLATFORM_TABLES, SCHEMAS
 from mentorloom.sources.tables import Tables
 from mentorloom.streaming.sources import table_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def _version_path(out: str, v: int) -> str:
-    return f"{out}/snapshots/v={v}"
+def _applied_to(spark: SparkSession, out: str) -> int:
+    """The last seq up to which everything is applied; 0 at the start."""
+    steps = _stored(spark, f"{out}/steps", "upto long, requests long")
+    return 0 if steps is None else steps.agg(F.max("upto")).first()[0] or 0
 
 
-def _previous(spark: SparkSession, out: str, batch_id: int) -> str | None:
-    for v in range(batch_id - 1, -1, -1):
-        if _exists(spark, _version_path(out, v) + "/_COMPLETE"):
-            return _version_path(out, v)
-    return None
+def _tables(spark: SparkSession, base: str, out: str, done: int) -> Tables:
+    """The tables after all steps to ``done``, with removed rows and lifetimes."""
+    source = Tables.load(spark, base)
+    frames = {}
+    for name in PLATFORM_TABLES:
+        frames[name] = _lifetimes(source[name])
+        changes = _stored(spark, f"{out}/changes/{name}")
+        if changes is not None:
+            row = F.struct(*COLUMNS[name], "_since", "_until")
+            newest = changes.where(F.col("upto") <= done).groupBy("id").agg(F.max_by(row, "upto").alias("row"))
+            frames[name] = merge_changes(frames[name], newest.select("row.*"))
+    return Tables.of(spark, frames)
 
 
-def _snapshot_tables(spark: SparkSession, base: str, prev: str | None) -> Tables:
-    if prev is None:
-        return Tables.load(spark, base)
-    frames = {n: spark.read.parquet(f"{prev}/{n}.parquet") for n in PLATFORM_TABLES}
-    return Tables.of(spark, frames)
+def _unbroken_to(waiting: DataFrame, done: int) -> int:
+    """The last seq before the first that is missing after ``done``."""
+    seqs = waiting.select("seq").union(waiting.sparkSession.range(1).select(F.lit(done).cast("long")))
+    return seqs.join(waiting.select((F.col("seq") - 1).alias("seq")), "seq", "left_anti").agg(F.min("seq")).first()[0]
 
 
-def _applier(spark: SparkSession, base: str, out: str):
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous(spark, out, batch_id)
-        t = _snapshot_tables(spark, base, prev)
-        log = batch.dropDuplicates(["seq"])
-        done = f"{out}/outcomes"
-        if _exists(spark, done):
-            seen = spark.read.parquet(done).filter(F.col("batch_id") != batch_id).select("seq")
-            log = log.join(seen, "seq", "left_anti")
-        res = apply_change_requests(t, log, keep_lifetimes=True)
-        target = _version_path(out, batch_id)
-        for name, df in res.tables.items():
-            df.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
-        res.outcomes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(f"{done}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "v long").write.mode("overwrite").parquet(
-            f"{target}/_COMPLETE")
-    return apply_batch
+def apply_arrived(spark: SparkSession, base: str, out: str, complete: bool = False) -> None:
+    """Apply the stored requests that are next in turn; with ``complete``, when no more
+    will come, all of them, missing numbers or not."""
+    done = _applied_to(spark, out)
+    arrived = _stored(spark, f"{out}/arrived")
+    if arrived is None:
+        return
+    waiting = arrived.select(*SCHEMAS["change_requests"].names).where(F.col("seq") > done).dropDuplicates(["seq"])
+    upto = waiting.agg(F.max("seq")).first()[0] if complete else _unbroken_to(waiting, done)
+    if upto is None or upto <= done:
+        return
+    log = cut_lineage(waiting.where(F.col("seq") <= upto))
+    result = apply_change_requests(_tables(spark, base, out, done), log)
+    for name, df in result.changed.items():
+        df.write.mode("overwrite").parquet(f"{out}/changes/{name}/upto={upto}")
+    result.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes/upto={upto}")
+    log.agg(F.count("*").alias("requests")).write.mode("overwrite").parquet(f"{out}/steps/upto={upto}")
 
 
 def run_request_log_stream(spark: SparkSession, base: str, source: str, out: str,
                            checkpoint: str, files_per_batch: int | None = None):
     """Apply the request-log files under ``source`` to the tables in ``base``."""
+    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/arrived/batch={batch_id}")
+        apply_arrived(spark, base, out)
+
     return (
         table_stream(spark, "change_requests", source, files_per_batch).writeStream
-        .foreachBatch(_applier(spark, base, out))
+        .foreachBatch(store_and_apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def current_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
-    """The latest complete snapshot, without removed rows and lifetimes."""
-    marks = spark.read.parquet(f"{out}/snapshots/*/_COMPLETE")
-    v = marks.agg(F.max("v")).first()[0]
-    path = _version_path(out, v)
-    tables = {}
-    for name in PLATFORM_TABLES:
-        df = spark.read.parquet(f"{path}/{name}.parquet")
-        if "_until" in df.columns:
-            df = df.filter(F.col("_until").isNull())
-        tables[name] = df.select(*COLUMNS[name])
-    return tables
+def current_tables(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    """The tables as of the last step, without removed rows."""
+    t = _tables(spark, base, out, _applied_to(spark, out))
+    return {n: t[n].where("_until is null").select(*COLUMNS[n]) for n in PLATFORM_TABLES}
 
 
 def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/outcomes").select("seq", "kind", "outcome", "reason")
+    """Outcomes of all applied requests."""
+    return spark.read.schema("seq long, kind string, outcome string, reason string, upto long").parquet(f"{out}/outcomes").where(
+        F.col("upto") <= _applied_to(spark, out)).drop("upto")

@@ -51,16 +51,30 @@ def test_conversation_stream_matches_batch(spark, sf0001, scratch):
     assert got == want
 
 
-def test_request_log_stream_matches_batch(spark, sf001, scratch):
+def test_request_log_stream_matches_batch_in_any_order(spark, sf0001, scratch):
     from mentorloom.operators.request_log import apply_change_requests
 
-    src = split_by_key(sf001, "change_requests", "seq", 3, f"{scratch}/src", copies=True)
+    # The last part of the log arrives first, so its requests must wait.
+    src = split_by_key(sf0001, "change_requests", "seq", 3, f"{scratch}/src", copies=True)
+    for i, part in enumerate(("part-002", "part-000", "part-001")):
+        os.utime(f"{src}/{part}.parquet", (i + 1, i + 1))
     out, ck = f"{scratch}/log", f"{scratch}/ck"
-    q = rls.run_request_log_stream(spark, sf001, src, out, ck, files_per_batch=1)
+    q = rls.run_request_log_stream(spark, sf0001, src, out, ck, files_per_batch=1)
     q.awaitTermination()
-    batch = apply_change_requests(Tables.load(spark, sf001))
-    streamed = rls.current_tables(spark, out)
+    steps = spark.read.parquet(f"{out}/steps").count()
+    assert steps == 3  # the first file also re-delivers the start of the log
+    batch = apply_change_requests(Tables.load(spark, sf0001))
+    streamed = rls.current_tables(spark, sf0001, out)
     for name, df in batch.tables.items():
-        assert sorted(rows_of_spark(streamed[name])) == sorted(rows_of_spark(df)), name
-    got = sorted(rows_of_spark(rls.read_outcomes(spark, out)))
-    assert got == sorted(rows_of_spark(batch.outcomes))
+        assert sorted(rows_of_spark(streamed[name]), key=str) == sorted(rows_of_spark(df), key=str), name
+    got = sorted(rows_of_spark(rls.read_outcomes(spark, out)), key=str)
+    assert got == sorted(rows_of_spark(batch.outcomes), key=str)
+
+
+def test_requests_behind_a_missing_one_wait_for_the_end(spark, sf0001, scratch):
+    log = spark.read.parquet(f"{sf0001}/change_requests.parquet").where("seq != 5")
+    log.write.parquet(f"{scratch}/out/arrived/batch=0")
+    rls.apply_arrived(spark, sf0001, f"{scratch}/out")
+    assert {r.seq for r in rls.read_outcomes(spark, f"{scratch}/out").collect()} == {1, 2, 3, 4}
+    rls.apply_arrived(spark, sf0001, f"{scratch}/out", complete=True)
+    assert rls.read_outcomes(spark, f"{scratch}/out").count() == log.select("seq").distinct().count()
