@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from mentorloom.llm import (
     packing,
     resampling,
     secrets,
+    source_audit,
     token_files,
     toxic_spans,
     url_rules,
+    vector_codes,
 )
 from mentorloom.plans.scratch import job_folder
 
@@ -124,3 +127,17 @@ def quality_sample(spark: SparkSession, base: str) -> DataFrame:
     """Every document's importance weight and whether it is sampled."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
     return resampling.sampled(docs.select("doc_id", "text"), labels)
+
+
+def source_distances(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark each."""
+    return source_audit.audit_sources(read_table(spark, base, "documents"))
+
+
+def vector_compression(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding as one byte per part, with its error and that of its label."""
+    codes, books = vector_codes.compress(read_table(spark, base, "embeddings").select("vec_id", "embedding", "label"))
+    labels = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(hashlib.sha256(books.components().encode()).hexdigest()).alias("codebooks_sha256"))
