@@ -12,6 +12,7 @@ from mentorloom.llm import (
     contamination,
     jaccard_join,
     lm_scoring,
+    minhash_dedup,
     packing,
     resampling,
     secrets,
@@ -141,3 +142,8 @@ def vector_compression(spark: SparkSession, base: str) -> DataFrame:
     return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
         "error", "label_error", F.lit(hashlib.sha256(books.components().encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs, and which to keep."""
+    return minhash_dedup.near_duplicates(read_table(spark, base, "documents"), width=2, percent=80)
