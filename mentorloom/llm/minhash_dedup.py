@@ -13,8 +13,9 @@ full sets, so every link is exact.
 
 Equal sets are one node throughout. In each band group all nodes are first compared
 with one hub, the node with the most company over all bands, so that a large group of
-copies costs one comparison each; only nodes that are still in different components
-then meet one another.
+copies costs one comparison each. While that joins components, groups that still hold
+several take another hub. Only nodes that are then in different components meet one
+another, and a sketch of each set tells most of those apart before a pair is made.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ MISS = 1e-7
 
 #: Odd factors; multiplying by each puts the hashed shingles in another order.
 _FACTORS = mix(np.arange(5001, 5001 + HASHES, dtype=np.uint64)) | np.uint64(1)
-_SIGNED = "doc_id long, n long, one long, two long, signature binary, low long, high long"
+#: Bits of a set's parity sketch: each tells whether an odd number of shingles fall on it.
+PARITY_BITS = 1024
+_SIGNED = "doc_id long, n long, one long, two long, signature binary, parity array<long>"
 
 
 def least_matches(compared: int, similarity: float, miss: float = MISS) -> int:
@@ -81,12 +84,15 @@ def _signed(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Record
         for first, texts in text_slices(batch.column(1)):
             sets, size = distinct_shingles(texts, width)
             marks = np.stack([_per_row(np.minimum, sets * f >> np.uint64(32), size) for f in _FACTORS], 1).astype(np.uint32)
-            bits = np.packbits((marks & 1).astype(np.uint8), axis=1).view(np.int64)
+            slots = np.repeat(np.arange(len(size)), size) * PARITY_BITS + (sets % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = (np.bincount(slots, minlength=len(size) * PARITY_BITS) & 1).astype(np.uint8)
+            parity = np.packbits(odd).view(np.int64)
             yield pa.record_batch([
                 batch.column(0).slice(first, len(texts)), pa.array(size, pa.int64()),
                 pa.array(_per_row(np.add, mix(sets), size).view(np.int64)), pa.array(_per_row(np.add, mix(~sets), size).view(np.int64)),
-                pa.array([m.tobytes() for m in marks], pa.binary()), pa.array(bits[:, 0]), pa.array(bits[:, 1]),
-            ], ["doc_id", "n", "one", "two", "signature", "low", "high"])
+                pa.array([m.tobytes() for m in marks], pa.binary()),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * (PARITY_BITS // 64), pa.int32()), pa.array(parity)),
+            ], ["doc_id", "n", "one", "two", "signature", "parity"])
 
 
 def _likely(batches: Iterable[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -129,12 +135,20 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
 
 
 def _may_be_alike(a: str, b: str, percent: int) -> Column:
-    """Sizes must be near, and one bit of each hash must agree often enough: a bit agrees
-    always where the hash does and half the time elsewhere."""
+    """Sizes must be near, and every parity bit that differs stands for a shingle or more
+    that only one of the sets has."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    apart = sum(F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("low", "high"))
+    apart = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (
-        apart <= HASHES - least_matches(HASHES, (1 + percent / 100) / 2))
+        apart <= n + m - 2 * F.ceil(percent * (n + m) / (100 + percent)))
+
+
+def _to_hubs(rows: DataFrame, rank: Column) -> DataFrame:
+    """Pairs (a, b) of each node and the node of the highest ``rank`` in its bands, if they
+    are in different components."""
+    hubs = rows.groupBy("band").agg(F.max_by(F.struct(F.col("node").alias("hub"), F.col("component").alias("joined")), F.struct(rank, "node")).alias("h"))
+    return rows.join(hubs.select("band", "h.*"), "band").where("component != joined").select(
+        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -149,27 +163,33 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = cut_lineage(texts.mapInArrow(lambda b: _signed(b, width), _SIGNED))
     nodes = cut_lineage(signed.where("n > 0 and doc_id is not null").groupBy("one", "two", "n").agg(
-        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("signature", "low", "high")]))
+        F.min("doc_id").alias("node"), *[F.first(c).alias(c) for c in ("signature", "parity")]))
 
     size = 4 * ROWS  # bytes of a band
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", i * size + 1, size)) for i in range(HASHES // ROWS)])
     rows = nodes.select("node", F.explode(bands).alias("band"))
     company = rows.groupBy("band").agg(F.count("*").alias("m")).where("m > 1")
     shared = cut_lineage(rows.join(company, "band"))
+    mark = nodes.select("node", F.struct("n", "parity").alias("mark"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(mark.select(F.col("node").alias(side), F.col("mark").alias(f"{side}_mark")), side)
+        return _verified(pairs.where(_may_be_alike("a_mark", "b_mark", percent)).select("a", "b"), nodes, texts, width, percent)
+
     weight = shared.groupBy("node").agg(F.sum("m").alias("weight"))
-    mark = F.struct("n", "low", "high")
-    hubs = shared.join(weight, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    to_hub = shared.join(hubs.select("band", F.col("hub.node").alias("hub")), "band").where("node != hub").select(
-        F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-    for side in ("a", "b"):
-        to_hub = to_hub.join(nodes.select(F.col("node").alias(side), mark.alias(f"{side}_mark")), side)
-    links = _verified(to_hub.where(_may_be_alike("a_mark", "b_mark", percent)), nodes, texts, width, percent)
-
-    # Nodes that share a band but not yet a component; a band of two leaves none.
-    placed = shared.where("m > 2").join(components(links), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").join(nodes.select("node", mark.alias("mark")), "node"))
+    links = new = verified(_to_hubs(shared.join(weight, "node").withColumn("component", F.col("node")), F.col("weight")))
+    while True:
+        # Nodes that share a band but not yet a component; a band of two leaves none.
+        placed = shared.where("m > 2").join(components(links), "node", "left").select(
+            "band", "node", F.coalesce("component", "node").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        left = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi"))
+        if new.isEmpty():
+            break
+        new = verified(_to_hubs(left, F.xxhash64("node", "band")))
+        links = links.union(new)
+    left = left.join(mark, "node")
     a, b = (left.select("band", F.struct("node", "component").alias(s), F.col("mark").alias(f"{s}_mark")) for s in ("a", "b"))
     across = a.join(b, "band").where((F.col("a.component") < F.col("b.component")) & _may_be_alike("a_mark", "b_mark", percent))
     more = _verified(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), nodes, texts, width, percent)
