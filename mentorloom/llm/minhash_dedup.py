@@ -13,14 +13,16 @@ full sets, so every link is exact.
 
 Equal sets are one node throughout. In each band group all nodes are first compared
 with one hub, the node with the most company over all bands, so that a large group of
-copies costs one comparison each. While that joins components, groups that still hold
-several take another hub. Only nodes that are then in different components meet one
-another, and a sketch of each set tells most of those apart before a pair is made.
+copies costs one comparison each. Only nodes that are then in different components meet
+one another, and a sketch of each set tells most of those apart before a pair is made.
+Should many be left, as in a group of copies that are mostly too far from its hub, the
+groups take other hubs first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 from math import comb
 
 import numpy as np
@@ -40,6 +42,11 @@ BATCH = 16
 #: A pair is dropped when it is similar enough with less than this probability.
 MISS = 1e-7
 
+#: More pairs than this for each node call for another round of hubs.
+PAIRS_PER_NODE = 8
+#: Up to this many ids are sent to the tasks (16 bytes each); more are joined by shuffling.
+SENT_IDS = 500_000
+
 #: Odd factors; multiplying by each puts the hashed shingles in another order.
 _FACTORS = mix(np.arange(5001, 5001 + HASHES, dtype=np.uint64)) | np.uint64(1)
 #: Bits of a set's parity sketch: each tells whether an odd number of shingles fall on it.
@@ -125,7 +132,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("signature").alias(f"{side}_signature")), side)
     likely = cut_lineage(pairs.select("a", "b", "a_signature", "b_signature").mapInArrow(
         lambda b: _likely(b, percent / 100), "a long, b long"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "one"), "node")
+    wanted = cut_lineage(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "one"), "node"))
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)  # the texts stay where they are
     sets = cut_lineage(texts.join(wanted, F.col("doc_id") == F.col("node")).select("node", "text", "one").mapInArrow(
         lambda b: _full_sets(b, width), "node long, grams array<long>").dropDuplicates(["node"]))
     for side in ("a", "b"):
@@ -178,20 +187,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         return _verified(pairs.where(_may_be_alike("a_mark", "b_mark", percent)).select("a", "b"), nodes, texts, width, percent)
 
     weight = shared.groupBy("node").agg(F.sum("m").alias("weight"))
-    links = new = verified(_to_hubs(shared.join(weight, "node").withColumn("component", F.col("node")), F.col("weight")))
-    while True:
+    links = verified(_to_hubs(shared.join(weight, "node").withColumn("component", F.col("node")), F.col("weight")))
+    many = PAIRS_PER_NODE * nodes.count()
+    for turn in count():
         # Nodes that share a band but not yet a component; a band of two leaves none.
         placed = shared.where("m > 2").join(components(links), "node", "left").select(
             "band", "node", F.coalesce("component", "node").alias("component"))
         mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        left = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi"))
-        if new.isEmpty():
+        left = cut_lineage(placed.join(mixed.select("band"), "band", "left_semi").join(mark, "node"))
+        a, b = (left.select("band", F.struct("node", "component").alias(s), F.col("mark").alias(f"{s}_mark")) for s in ("a", "b"))
+        across = a.join(b, "band").where((F.col("a.component") < F.col("b.component")) & _may_be_alike("a_mark", "b_mark", percent))
+        new = verified(_to_hubs(left, F.xxhash64("node", "band", F.lit(turn)))) if across.count() > many else None
+        if new is None or new.isEmpty():
             break
-        new = verified(_to_hubs(left, F.xxhash64("node", "band")))
         links = links.union(new)
-    left = left.join(mark, "node")
-    a, b = (left.select("band", F.struct("node", "component").alias(s), F.col("mark").alias(f"{s}_mark")) for s in ("a", "b"))
-    across = a.join(b, "band").where((F.col("a.component") < F.col("b.component")) & _may_be_alike("a_mark", "b_mark", percent))
     more = _verified(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), nodes, texts, width, percent)
 
     found = nodes.join(components(links.union(more)), "node", "left").select(

@@ -42,9 +42,12 @@ def test_equals_all_pairs(spark, sample):
     assert got == plain_groups([tuple(r) for r in docs.select("doc_id", "text").collect()], 2, 80)
 
 
-def test_groups_of_edited_copies_and_odd_rows(spark):
+@pytest.mark.parametrize("pairs", [8, 0], ids=["one hub", "more hubs"])
+def test_groups_of_edited_copies_and_odd_rows(spark, monkeypatch, pairs):
     """Made-up texts: edits of three originals that are mostly too far from one another to be
     linked directly, repeated rows, empty and short texts, columns with names used inside."""
+    monkeypatch.setattr(minhash_dedup, "PAIRS_PER_NODE", pairs)
+    monkeypatch.setattr(minhash_dedup, "SENT_IDS", pairs)
     rng = random.Random(3)
     rows = []
     for base in range(3):
