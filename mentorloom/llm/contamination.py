@@ -186,7 +186,8 @@ def _overlap_udf(automaton: Broadcast):
             out.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None})})
         return pa.array(out, kind)
 
-    return overlaps
+    # Else a filter on the result would search every text once more, in workers of its own.
+    return overlaps.asNondeterministic()
 
 
 def overlap_column(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",

@@ -109,7 +109,7 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words)
     runs = np.zeros(max(n - width + 1, 0), np.uint64)
     for j in range(width):
-        runs += words[j:n - width + 1 + j] * _PLACE[j]
+        runs += words[j:j + len(runs)] * _PLACE[j]
     row = np.repeat(np.arange(len(count)), count)
     whole = np.arange(len(runs)) + width <= start[1:][row[:len(runs)]]
     out, rows = [runs[whole]], [row[:len(runs)][whole]]
