@@ -8,6 +8,8 @@ documents reach the last stage as they came.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ from mentorloom.plans.lineage import cut_lineage
 from mentorloom.plans.scratch import job_folder
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    return [next(n for n in (name + "_" * i for i in count()) if n not in taken) for name in names]
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents sampled by their likeness to ones labelled good."""
     return resampling.keep_sampled(docs, read_table(spark, sf_dir, "labels"))
@@ -27,15 +35,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     percent of its five-word shingles. Of rows that share both id and text, as when
     one was delivered twice, one is kept. Rows without an id or text are all kept."""
     groups = jaccard_join.similar_components(docs.select("doc_id", "text"))
+    copy, times, again = free_names(docs, "copy", "times", "again")
     # Only ids of copies and repeated ids, so that other documents are not compared again.
     marked = cut_lineage(groups.where("doc_id is not null").groupBy("doc_id").agg(
-        F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("times"),
-    ).where("copy or times > 1"))
-    again = docs.where("text is not null").join(marked.where("not copy"), "doc_id", "left_semi")
-    once = docs.join(marked.where("copy"), "doc_id", "left_anti").join(
-        marked.where("not copy").select("doc_id", F.lit(True).alias("again")), "doc_id", "left").where(
-        "again is null or text is null")
-    return once.select(docs.columns).union(again.dropDuplicates(["doc_id", "text"]).select(docs.columns))
+        F.max(F.col("doc_id") != F.col("component_id")).alias(copy), F.count("*").alias(times),
+    ).where(F.col(copy) | (F.col(times) > 1)))
+    repeated = marked.where(~F.col(copy)).select("doc_id", F.lit(True).alias(again))
+    twice = docs.where("text is not null").join(repeated, "doc_id", "left_semi")
+    once = docs.join(marked.where(F.col(copy)), "doc_id", "left_anti").join(repeated, "doc_id", "left").where(
+        F.col(again).isNull() | F.col("text").isNull())
+    return once.select(docs.columns).union(twice.dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
