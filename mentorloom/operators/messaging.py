@@ -171,3 +171,37 @@ WITH n AS (SELECT DISTINCT * FROM notifications WHERE user_id IS NOT NULL)
 SELECT id, user_id, title, message, type, is_read, created_at FROM n
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) <= 50
 """
+
+
+def reply_times(t: Tables) -> DataFrame:
+    """How quickly every user answers: ``user_id``, ``turns_received``, ``turns_answered``,
+    ``median_reply_seconds``.
+
+    A conversation is what two users sent each other, by time and id; a turn is a run of
+    messages from one of them. A reply takes from the first message of a turn to the first
+    of the next. Messages to oneself, to nobody or without a time don't count."""
+    pair = [F.least("sender_id", "recipient_id"), F.greatest("sender_id", "recipient_id")]
+    order = Window.partitionBy(*pair).orderBy("created_at", "id")
+    sent = t.where("messages", (F.col("sender_id") != F.col("recipient_id")) & F.col("created_at").isNotNull()).select(
+        "id", "sender_id", "recipient_id", "created_at")
+    turns = sent.withColumn("before", F.lag("sender_id").over(order)).where("before is null or before != sender_id")
+    replied = turns.withColumn("reply_at", F.lead("created_at").over(order)).select(
+        F.col("recipient_id").alias("user_id"),
+        F.expr("cast(cast(reply_at - created_at as interval second) as decimal(18,6))").cast("double").alias("seconds"))
+    users = t.delivered("users").select(F.col("id").alias("user_id")).distinct()
+    return replied.groupBy("user_id").agg(
+        F.count("*").alias("turns_received"), F.count("seconds").alias("turns_answered"),
+        F.median("seconds").alias("median_reply_seconds")).join(users, "user_id", "left_semi")
+
+
+REPLY_TIMES_SQL = """
+WITH m AS (SELECT DISTINCT *, [least(sender_id, recipient_id), greatest(sender_id, recipient_id)] AS pair FROM messages
+           WHERE sender_id != recipient_id AND created_at IS NOT NULL),
+     n AS (SELECT *, row_number() OVER (PARTITION BY pair ORDER BY created_at, id) AS place FROM m),
+     s AS (SELECT a.* FROM n a LEFT JOIN n b ON b.pair = a.pair AND b.place = a.place - 1
+           WHERE b.sender_id IS DISTINCT FROM a.sender_id),
+     r AS (SELECT s.recipient_id AS user_id, s.id,
+                  (SELECT min(x.created_at) FROM s x WHERE x.pair = s.pair AND x.place > s.place) - s.created_at AS took FROM s)
+SELECT user_id, count(*) AS turns_received, count(took) AS turns_answered, median(epoch(took)) AS median_reply_seconds
+FROM r WHERE user_id IN (SELECT id FROM users) GROUP BY user_id
+"""

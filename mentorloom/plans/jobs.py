@@ -250,6 +250,10 @@ def notification_feed(spark: SparkSession, base: str) -> DataFrame:
     return messaging.notification_feed(_t(spark, base))
 
 
+def reply_times(spark: SparkSession, base: str) -> DataFrame:
+    return messaging.reply_times(_t(spark, base))
+
+
 # Loading
 def load_tables(spark: SparkSession, base: str) -> DataFrame:
     """Validates and counts the raw tables and writes the deduplicated ones."""

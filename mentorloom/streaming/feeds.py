@@ -1,80 +1,60 @@
 """Streaming notification feed: each user's 50 newest notifications, kept
 current while notifications arrive (late, or more than once).
 
-State is per user and bounded: the current top-k rows, kept by
-``applyInPandasWithState``. A late row enters wherever its created_at ranks;
-a repeated row is recognised by id. A row that once fell out of the top k
-can never re-enter (only newer rows arrive to displace it), so no unbounded
-"seen ids" state is needed.
-
-Each micro-batch emits the changed users' complete feeds; the sink writes
-them under ``batch_id=N`` (overwritten on replay, so a restarted query is
-idempotent) and the current feed is, per user, the rows of the latest batch
-that touched that user.
+Each micro-batch is first cut to the newest rows of every user, before any
+shuffle, so a user who gets a third of all notices costs no more than others.
+Those rows then compete with the users' current feeds. A late row enters
+wherever its created_at ranks, and a repeated row is recognised by id: a row
+that once fell out of the feed can never re-enter, as only newer rows displace it.
+
+The feeds of the users that a batch touched are written under ``batch_id=N``
+(overwritten on replay, so a restarted query is idempotent) and the current feed
+is, per user, the rows of the latest batch that touched that user.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from mentorloom.schema import COLUMNS, SCHEMAS
+from mentorloom.schema import COLUMNS
 from mentorloom.streaming.sources import table_stream
 
 FEED_SIZE = 50
 _COLS = COLUMNS["notifications"]
-_STATE_SCHEMA = "feed string"
-
-
-def _top_rows(frames: list[pd.DataFrame], k: int) -> pd.DataFrame:
-    df = pd.concat(frames, ignore_index=True)
-    df = df.drop_duplicates(subset=["id"])
-    df = df.sort_values(["created_at", "id"], ascending=[False, False], na_position="last")
-    return df.head(k)
-
-
-def _feed_updater(k: int):
-    def update(key, batches, state):
-        frames = [b[_COLS] for b in batches]
-        if state.exists:
-            prev = pd.DataFrame(json.loads(state.get[0]), columns=_COLS)
-            prev["created_at"] = pd.to_datetime(prev["created_at"])
-            frames.insert(0, prev)
-        top = _top_rows(frames, k)
-        keep = top.copy()
-        keep["created_at"] = keep["created_at"].astype("datetime64[us]").astype(str)
-        state.update((json.dumps(keep.astype(object).where(keep.notna(), None)
-                                 .to_dict("records")),))
-        yield top
-    return update
-
-
-def feed_stream(stream: DataFrame, k: int = FEED_SIZE) -> DataFrame:
-    """The per-user top-k as a streaming frame in update mode."""
-    out_schema = SCHEMAS["notifications"]
-    return stream.filter(F.col("user_id").isNotNull()).groupBy("user_id").applyInPandasWithState(
-        _feed_updater(k), out_schema, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
 
-def _batch_writer(path: str):
+def newest(rows: DataFrame, k: int = FEED_SIZE) -> DataFrame:
+    """The ``k`` newest rows of every user; later ids first among equal times."""
+    order = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("created_at"), F.desc("id"))
+    return rows.where("user_id is not null").dropDuplicates(["id"]).withColumn("_rank", F.row_number().over(order)).where(
+        F.col("_rank") <= k).drop("_rank")
+
+
+def _latest(written: DataFrame) -> DataFrame:
+    last = written.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["user_id", "batch_id"], "left_semi").select(*_COLS)
+
+
+def _batch_writer(out: str, k: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{path}/batch_id={batch_id}")
+        spark = batch.sparkSession
+        fresh = newest(batch.select(*_COLS), k)
+        if batch_id:
+            # A batch may have been empty, so the folder's schema is given.
+            written = spark.read.schema(batch.select(*_COLS).schema.add("batch_id", "long")).parquet(out).where(F.col("batch_id") < batch_id)
+            touched = written.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+            fresh = newest(fresh.unionByName(_latest(touched)), k)
+        fresh.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     return write
 
 
 def run_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                     k: int = FEED_SIZE, files_per_batch: int | None = None):
     """Start the feed over the Parquet files under ``source``; returns the query."""
-    stream = table_stream(spark, "notifications", source, files_per_batch)
     return (
-        feed_stream(stream, k).writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out))
+        table_stream(spark, "notifications", source, files_per_batch).writeStream
+        .foreachBatch(_batch_writer(out, k))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -83,8 +63,4 @@ def run_feed_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def read_feed(spark: SparkSession, out: str) -> DataFrame:
     """The current feed: per user, the rows of the latest batch that touched it."""
-    df = spark.read.parquet(out)
-    w = Window.partitionBy("user_id")
-    latest = df.withColumn("_last", F.max("batch_id").over(w)).filter(
-        F.col("batch_id") == F.col("_last"))
-    return latest.select(*_COLS)
+    return _latest(spark.read.parquet(out))

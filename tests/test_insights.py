@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from oracle import assert_same_rows, duck
 
-from mentorloom.operators import accounts, insights, related, reputation, word_index
+from mentorloom.operators import accounts, insights, messaging, related, reputation, word_index
 from mentorloom.schema import UNIQUE
 from mentorloom.sources.tables import Tables
 from sequential import load
@@ -23,7 +23,8 @@ def base(request):
 
 @pytest.mark.parametrize("job,sql", [
     (related.related_courses, related.RELATED_COURSES_SQL), (insights.user_retention, insights.USER_RETENTION_SQL),
-    (insights.skill_gap, insights.SKILL_GAP_SQL)], ids=["related", "retention", "gap"])
+    (insights.skill_gap, insights.SKILL_GAP_SQL), (messaging.reply_times, messaging.REPLY_TIMES_SQL)],
+    ids=["related", "retention", "gap", "replies"])
 def test_equals_plain_sql(spark, base, job, sql):
     assert_same_rows(job(Tables.load(spark, base)), duck(base), sql)
 
