@@ -163,13 +163,14 @@ def numeric_or_none(value) -> float | None:
 
 def _browse_frame(t: Tables, category=None, skill_level=None, search=None,
                   min_rating=None) -> DataFrame:
-    s = t.skillshowcase
+    wanted = F.lit(True)
     if category not in (None, ""):
-        s = s.filter(F.col("category") == category)
+        wanted &= F.col("category") == category
     if skill_level not in (None, ""):
-        s = s.filter(F.col("skill_level") == skill_level)
+        wanted &= F.col("skill_level") == skill_level
     if search not in (None, ""):
-        s = s.filter(contains_ci("title", search) | contains_ci("description", search))
+        wanted &= contains_ci("title", search) | contains_ci("description", search)
+    s = t.where("skillshowcase", wanted)
     u = t.users.select(
         F.col("id").alias("owner_id"),
         full_name("first_name", "last_name").alias("user_name"),

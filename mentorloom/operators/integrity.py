@@ -190,10 +190,6 @@ def write_clean_snapshot(t: Tables, out: str, mode: str = "overwrite") -> DataFr
     return counts
 
 
-# Tables a cascading delete of users removes rows from.
-CASCADE_TABLES = ("users", "skillshowcase", "skill_endorsements", "enrollments", "applications",
-                  "notifications")
-
 # Plain (non-cascading) references that make a user undeletable.
 _PLAIN_USER_REFS = [(c, col) for c, col, p, cascade in FOREIGN_KEYS
                     if p == "users" and not cascade]
@@ -225,27 +221,22 @@ def _cascade_plan(t: Tables, keys: DataFrame) -> tuple[DataFrame, DataFrame, dic
     return keys, refused, removed
 
 
-def cascade_delete(t: Tables, keys: DataFrame) -> DataFrame:
-    """Outcome of deleting the users in ``keys`` (a frame with ``id``) and
-    everything cascading from them: one row per affected row,
-    (table_name, id, outcome) with outcome 'deleted' or, for a user still
-    referenced by a plain link, 'refused' (nothing is removed for it)."""
+def cascade_delete(t: Tables, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete the users in ``keys`` (a frame with ``id``) and everything cascading from
+    them. Returns one row per affected row, (table_name, id, outcome) with outcome
+    'deleted' or, for a user still referenced by a plain link, 'refused' (nothing is
+    removed for it), and the tables that lose rows as they are afterwards."""
     _, refused, removed = _cascade_plan(t, keys)
     parts = [refused.select(F.lit("users").alias("table_name"), "id",
                             F.lit("refused").alias("outcome"))]
     for name, ids in removed.items():
         parts.append(ids.select(F.lit(name).alias("table_name"), "id",
                                 F.lit("deleted").alias("outcome")))
-    return _union_all(parts).distinct()
-
-
-def cascade_delete_tables(t: Tables, keys: DataFrame) -> dict[str, DataFrame]:
-    """The tables after the cascading delete of ``keys``."""
-    _, _, removed = _cascade_plan(t, keys)
-    out = {}
-    for name in PLATFORM_TABLES:
-        out[name] = t[name].join(removed[name], "id", "left_anti") if name in removed else t[name]
-    return out
+    # Worked out once, for the answer and for every table.
+    affected = cut_lineage(_union_all(parts).distinct())
+    gone = affected.where("outcome = 'deleted'")
+    return affected, {name: t[name].join(gone.where(F.col("table_name") == name).select("id"), "id", "left_anti")
+                      for name in removed}
 
 
 def recruiter_keys(t: Tables) -> DataFrame:

@@ -60,11 +60,8 @@ def search_skills(t: Tables, term: str, limit: int = 20) -> DataFrame:
 
 def search_courses(t: Tables, term: str, limit: int = 20) -> DataFrame:
     """Active courses whose title, description or category contains the term."""
-    c = t.where("courses", F.col("is_active"))
-    if term:
-        c = c.filter(any_contains_ci(["title", "description", "category"], term))
-    else:
-        c = c.limit(0)
+    named = any_contains_ci(["title", "description", "category"], term) if term else F.lit(False)
+    c = t.where("courses", F.col("is_active") & named)
     top = c.orderBy("id").limit(limit)
     i = _names(t, "instr_id", "instructor_name")
     return top.join(i, top["instructor_id"] == i["instr_id"], "left").select(
@@ -75,15 +72,12 @@ def search_courses(t: Tables, term: str, limit: int = 20) -> DataFrame:
 def search_opportunities(t: Tables, term: str, limit: int = 20) -> DataFrame:
     """Active openings whose title or description contains the term, or whose
     required skills hold an element equal to it exactly."""
-    o = t.where("opportunities", F.col("is_active"))
-    if term:
-        o = o.filter(
-            contains_ci("title", term)
-            | contains_ci("description", term)
-            | F.coalesce(F.array_contains("required_skills", F.lit(term)), F.lit(False))
-        )
-    else:
-        o = o.limit(0)
+    named = (
+        contains_ci("title", term)
+        | contains_ci("description", term)
+        | F.coalesce(F.array_contains("required_skills", F.lit(term)), F.lit(False))
+    ) if term else F.lit(False)
+    o = t.where("opportunities", F.col("is_active") & named)
     top = o.orderBy("id").limit(limit)
     e = _names(t, "emp_id", "employer_name")
     return top.join(e, top["employer_id"] == e["emp_id"], "left").select(

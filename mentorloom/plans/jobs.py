@@ -276,14 +276,11 @@ def clean_snapshot(spark: SparkSession, base: str) -> DataFrame:
 def cascade_delete(spark: SparkSession, base: str) -> DataFrame:
     """Deletes the 'recruiter' accounts and what cascades from them; writes the
     remaining tables and returns one row per affected row."""
-    t = _t(spark, base)
-    keys = integrity.recruiter_keys(t)
-    out = job_folder(spark, "cascade_delete")
-    changed = integrity.CASCADE_TABLES
-    for name, df in integrity.cascade_delete_tables(t, keys).items():
-        if name in changed:
-            df.write.parquet(f"{out}/{name}.parquet")
-    return integrity.cascade_delete(t, keys)
+    t, out = _t(spark, base), job_folder(spark, "cascade_delete")
+    affected, tables = integrity.cascade_delete(t, integrity.recruiter_keys(t))
+    for name, df in tables.items():
+        df.write.parquet(f"{out}/{name}.parquet")
+    return affected
 
 
 def authorize_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mentorloom.operators import integrity as ig
+from mentorloom.schema import COLUMNS
 from mentorloom.sources.tables import Tables
 
+from sequential import load
 from oracle import assert_same_rows, duck
 
 
@@ -20,8 +22,12 @@ def test_constraint_violations_match_sql(spark, sf):
 def test_cascade_delete_matches_sql(spark, sf):
     base = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     t = Tables.load(spark, base)
-    got = ig.cascade_delete(t, ig.recruiter_keys(t))
+    got, tables = ig.cascade_delete(t, ig.recruiter_keys(t))
     assert_same_rows(got, duck(base), ig.CASCADE_DELETE_SQL)
+    gone = {(r.table_name, r.id) for r in got.collect() if r.outcome == "deleted"}
+    for name, df in tables.items():
+        left = {i: tuple(row[c] for c in COLUMNS[name]) for i, row in load(base, name).items() if (name, i) not in gone}
+        assert {r.id: tuple(r) for r in df.select(*COLUMNS[name]).collect()} == left, name
 
 
 def test_screen_attachments_matches_sql(spark, sf001):
