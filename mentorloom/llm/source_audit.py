@@ -33,7 +33,7 @@ TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Documents of the language that a term must occur in.
 LEAST_DOCUMENTS = 10
 SHARE = 10**9
-CELLS = 1 << 20
+CELLS = 1 << 17
 #: Node pairs that are walked at once.
 FRONT = 1 << 21
 
