@@ -10,6 +10,7 @@ one that enters. Known harmless strings are let through.
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,31 +59,41 @@ def _found(text: Column, kind: str, rank: int, pattern: str, group: int, keep) -
 
 def _most_entropy(string: Column, window: int) -> Column:
     """The greatest Shannon entropy, in bits a character, of any ``window``
-    characters in a row. With c the count of a character in the window, it is
-    log2(window) - sum(c * log2(c)) / window; a step changes two counts."""
-
-    def count(w: Column, char: Column) -> Column:
-        return F.lit(window) - F.char_length(F.replace(w, char, F.lit("")))
-
-    def weight(c: Column) -> Column:
-        return F.when(c > 1, c * F.log2(c)).otherwise(0.0)
-
-    first = F.substring(string, 1, window)
-    start = F.aggregate(F.split(first, ""), F.lit(0.0), lambda total, c: total + F.when(
-        c != "", F.log2(count(first, c))).otherwise(0.0))
-
-    def step(state: Column, i: Column) -> Column:
-        w = F.substring(string, i, F.lit(window))
-        out, new = F.substring(string, i, F.lit(1)), F.substring(string, i + window, F.lit(1))
-        c_out, c_new = count(w, out), count(w, new)
-        now = state["now"] + F.when(out == new, 0.0).otherwise(
-            weight(c_out - 1) - weight(c_out) + weight(c_new + 1) - weight(c_new))
-        return F.struct(now.alias("now"), F.least(state["least"], now).alias("least"))
-
-    steps = F.char_length(string) - window
-    slid = F.aggregate(F.when(steps > 0, F.sequence(F.lit(1), steps)).otherwise(F.array().cast("array<int>")),
-                       F.struct(start.alias("now"), start.alias("least")), step, lambda s: s["least"])
-    return F.lit(math.log2(window)) - slid / window
+    characters in a row of an ASCII string. With c the count of a character in the
+    window, it is log2(window) - sum(c * log2(c)) / window.
+
+    The counts are kept as text, one character at the place of each character's code,
+    so that each step of the window costs the same in a string of any length."""
+    # What the sum gains when a count rises from c to c + 1.
+    weights = [c * math.log2(c) if c else 0.0 for c in range(window + 2)]
+    gains = F.array(*[F.lit(b - a) for a, b in pairwise(weights)])
+    zero = ord("A")
+
+    def step(state: Column, event: Column) -> Column:
+        code, change = F.ascii(event["char"]), event["change"]
+        count = F.ascii(F.substring(state["counts"], code, F.lit(1))) - zero
+        now = state["now"] + change * F.get(gains, count + F.least(change, F.lit(0)))
+        return F.struct(F.overlay(state["counts"], F.char(count + change + zero), code, F.lit(1)).alias("counts"), now.alias("now"))
+
+    def enters(char: Column) -> Column:
+        return F.struct(char.alias("char"), F.lit(1).alias("change"))
+
+    def leaves(char: Column) -> Column:
+        return F.struct(char.alias("char"), F.lit(-1).alias("change"))
+
+    def slide(state: Column, event: Column) -> Column:
+        new = step(state["window"], event)
+        return F.struct(new.alias("window"), F.least(state["least"], state["window"]["now"]).alias("least"))
+
+    chars, steps = F.split(string, ""), F.char_length(string) - window
+    start = F.aggregate(F.transform(F.slice(chars, 1, window), enters), F.struct(
+        F.lit(chr(zero) * 127).alias("counts"), F.lit(0.0).alias("now")), step)
+    # A character enters before another leaves: the sum is never too small in between.
+    events = F.flatten(F.zip_with(F.slice(chars, window + 1, steps), F.slice(chars, F.lit(1), steps),
+                                  lambda new, old: F.array(enters(new), leaves(old))))
+    least = F.aggregate(events, F.struct(start.alias("window"), F.lit(math.inf).alias("least")), slide,
+                        lambda s: F.least(s["least"], s["window"]["now"]))
+    return F.lit(math.log2(window)) - least / window
 
 
 def secret_spans(text: Column) -> Column:
