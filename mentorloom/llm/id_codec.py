@@ -4,8 +4,9 @@ Ids are cut into blocks that are coded on their own: each starts from the
 same state, so a damaged block spoils no other. For every id, the two ids
 before it (order 2) and the one before it (order 1) each predict the id that
 followed them last; adaptive hit rates, by how reliable both predictions have
-been, share out the coding interval between them and the id frequencies
-(order 0). The blocks of a segment are coded side by side as numpy rows, one
+been, share out the coding interval between them and order 0: how often ids of
+each size class came up in this block. Which id of its class it is takes plain bits,
+kept apart. The blocks of a segment are coded side by side as numpy rows, one
 id of every block at a time.
 """
 
@@ -16,43 +17,58 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 512
 
 _U = np.uint64
 _TOTAL = 28          # bits of the coding interval that an id's share is cut from
-_COUNTS = 20         # bits of the order-0 frequencies
-_SLOTS = 12          # bits of the order-1 and order-2 tables of a block
+_COUNTS = 15         # bits of the order-0 shares
+_FLOOR = 8           # of 2**_COUNTS: the least share of a class
+_SLOTS = 9           # bits of the order-1 and order-2 tables of a block
 _LEAST, _MOST = 64, 61440  # of 65536: what a prediction may take of the interval
 _ID = np.uint32(0xFFFFFF)
 _WORD = _U(0xFFFFFFFF)
-_MAGIC = b"IDS1"
+_MAGIC = b"IDS2"
 
 
 class Damaged(ValueError):
-    """A block whose ids do not match its checksum."""
+    """Some ``blocks`` do not match their checksums; ``ids`` holds all ids as read,
+    which are right in every other block of ``BLOCK_IDS``."""
 
+    def __init__(self, message: str, blocks: list[int] = (), ids: np.ndarray | None = None):
+        super().__init__(message)
+        self.blocks, self.ids = blocks, ids
 
-class _Frequencies:
-    """Order-0 shares of a segment's ids, as whole parts of 2**_COUNTS."""
 
-    def __init__(self, ids: np.ndarray, share: np.ndarray):
-        self.ids, self.share = ids, share
-        self.upto = np.concatenate([[0], share.cumsum()]).astype(_U)
+def _classes(ids: np.ndarray) -> np.ndarray:
+    """Size class of each id: four for every doubling. Class c has 2**(c // 4) ids."""
+    return (((ids + 4.0).view(np.int64) >> 50) - (np.array([4.0]).view(np.int64)[0] >> 50)).astype(np.int64)
 
-    @classmethod
-    def count(cls, ids: np.ndarray) -> _Frequencies:
-        found, n = np.unique(ids, return_counts=True)
-        share = 1 + n * ((1 << _COUNTS) - len(found)) // len(ids)
-        share[share.argmax()] += (1 << _COUNTS) - share.sum()
-        return cls(found.astype(np.uint32), share.astype(np.uint32))
 
-    def bytes(self) -> bytes:
-        return zlib.compress(np.diff(self.ids, prepend=0).astype("<u4").tobytes() + self.share.astype("<u4").tobytes())
+class _ClassShares:
+    """Order 0: each block's shares of the classes, as they add up, which every id shifts."""
 
-    @classmethod
-    def read(cls, data: bytes) -> _Frequencies:
-        gaps, share = np.frombuffer(zlib.decompress(data), "<u4").reshape(2, -1)
-        return cls(gaps.cumsum(dtype=np.uint32), share)
+    def __init__(self, blocks: int, classes: int):
+        total = (1 << _COUNTS) - _FLOOR * classes
+        c = np.arange(classes + 1)
+        first = ((4 + c % 4) << (c // 4)) - 4  # the least id of each class
+        start = np.log(first + 64.0) - np.log(64.0)  # frequent ids tend to be low ones
+        self.upto = np.tile((total * start / start[-1]).astype(np.int16), (blocks, 1))
+        self.target = np.where(c[None] > c[:-1, None], total, 0).astype(np.int16)
+        self.floor = (_FLOOR * c[1:-1]).astype(np.int16)
+        self.row = np.arange(blocks) * (classes + 1)
+
+    def bounds(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, flat, least = self.row + classes, self.upto.ravel(), _FLOOR * classes
+        return (flat[at] + least).astype(_U), (flat[at + 1] + least + _FLOOR).astype(_U)
+
+    def find(self, share: np.ndarray) -> np.ndarray:
+        return np.count_nonzero(self.upto[:, 1:-1] + self.floor <= share.astype(np.int16)[:, None], axis=1)
+
+    def learn(self, classes: np.ndarray) -> None:
+        change = self.target[classes]
+        change -= self.upto
+        change >>= 5
+        self.upto += change
 
 
 class _Predictions:
@@ -100,7 +116,7 @@ def _narrowed(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
-    """One segment: frequencies, then a checksummed block for every BLOCK_IDS ids."""
+    """One segment: a checksummed block for every BLOCK_IDS ids."""
     ids = np.asarray(ids, np.uint32)
     if not len(ids):
         return _MAGIC + struct.pack("<IIII", 0, 0, 0, 0)
@@ -109,20 +125,23 @@ def encode_ids(ids: np.ndarray) -> bytes:
     rows = np.full(blocks * steps, ids[-1], np.uint32)
     rows[:len(ids)] = ids
     rows = rows.reshape(blocks, steps)
-    zero = _Frequencies.count(ids)
-    place = np.searchsorted(zero.ids, rows).T.copy()
+    steps_of = rows.T.copy()
+    classes = _classes(steps_of)
+    kinds = int(classes.max()) + 1
+    zero, plain = _ClassShares(blocks, kinds), np.zeros((steps, blocks), bool)
     out, size_out = np.zeros((blocks, steps + 2), np.uint32), np.zeros(blocks, np.int64)
     low, size = np.zeros(blocks, _U), np.full(blocks, _U(2**64 - 1))
     contexts = _Predictions(blocks)
-    for now, at in zip(rows.T.copy(), place, strict=True):
+    for t, (now, at) in enumerate(zip(steps_of, classes, strict=True)):
         first, second = contexts.intervals()
         rest = _U(1 << _TOTAL) - first - second
-        begin = first + second + (rest * zero.upto[at] >> _U(_COUNTS))
-        end = first + second + (rest * zero.upto[at + 1] >> _U(_COUNTS))
+        begin, end = (first + second + (rest * b >> _U(_COUNTS)) for b in zero.bounds(at))
         hit = now == contexts.ids[1]
         hit &= second > 0
+        plain[t] = ~hit
         begin, end = np.where(hit, first, begin), np.where(hit, first + second, end)
         hit = now == contexts.ids[0]
+        plain[t] &= ~hit
         begin, end = np.where(hit, _U(0), begin), np.where(hit, first, end)
         part = size >> _U(_TOTAL)
         low = low + part * begin
@@ -133,31 +152,45 @@ def encode_ids(ids: np.ndarray) -> bytes:
         low[done] <<= _U(32)
         size[done] = left
         contexts.learn(now)
+        zero.learn(at)
     block = np.arange(blocks)
     out[block, size_out], out[block, size_out + 1] = low >> _U(32), low & _WORD
     size_out += 2
     checks = np.array([zlib.crc32(r.tobytes()) for r in rows.astype("<u4")], "<u4")
-    head = zero.bytes()
-    return b"".join([_MAGIC, struct.pack("<IIII", len(ids), steps, blocks, len(head)), head,
-                     size_out.astype("<u4").tobytes(), checks.tobytes(),
-                     *(r[:n].astype("<u4").tobytes() for r, n in zip(out, size_out, strict=True))])
+    rest, rest_out = _plain_bits(rows, np.where(plain, classes // 4, 0).T)
+    return b"".join([_MAGIC, struct.pack("<IIII", len(ids), steps, blocks, kinds),
+                     size_out.astype("<u4").tobytes(), rest_out.astype("<u4").tobytes(), checks.tobytes(),
+                     *(r[:n].astype("<u4").tobytes() for r, n in zip(out, size_out, strict=True)), rest.tobytes()])
+
+
+def _plain_bits(rows: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest ``bits`` of each id's place in its class, block after block, in whole
+    words for each; and the number of words of each block."""
+    ends = bits.cumsum(1)
+    words = -(-ends[:, -1] // 32)
+    at = (ends - bits + 32 * (words.cumsum() - words)[:, None]).ravel()
+    value = ((rows.astype(np.int64) + 4) & ((1 << bits) - 1)).ravel() << (at & 31)
+    size = int(words.sum()) + 2
+    # No two values share a bit, so sums stay below 2**32 and are exact.
+    low = np.bincount(at >> 5, value & 0xFFFFFFFF, size) + np.bincount((at >> 5) + 1, value >> 32, size)
+    return low[:size - 2].astype("<u4"), words
 
 
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids of a segment. Raises ``Damaged`` if a block fails its checksum."""
     if data[:4] != _MAGIC:
         raise Damaged("not a segment of token ids")
-    n, steps, blocks, head = struct.unpack_from("<IIII", data, 4)
+    n, steps, blocks, kinds = struct.unpack_from("<IIII", data, 4)
     if not n:
         return np.zeros(0, np.uint32)
-    zero = _Frequencies.read(data[20:20 + head])
-    sizes, checks = np.frombuffer(data, "<u4", 2 * blocks, 20 + head).reshape(2, -1)
+    zero = _ClassShares(blocks, kinds)
+    sizes, rest_sizes, checks = np.frombuffer(data, "<u4", 3 * blocks, 20).reshape(3, -1)
     # A damaged block may ask for more words than there are; its checksum tells.
-    words = np.concatenate([np.frombuffer(data, "<u4", offset=20 + head + 8 * blocks), np.zeros(steps + 2, "<u4")]).astype(_U)
+    words = np.concatenate([np.frombuffer(data, "<u4", offset=20 + 12 * blocks), np.zeros(steps + 2, "<u4")]).astype(_U)
     at = np.concatenate([[0], sizes[:-1].astype(np.int64).cumsum()])
     code = (words[at] << _U(32)) | words[at + 1]
     at += 2
-    slot = np.repeat(np.arange(len(zero.ids)), zero.share)
+    bit = 32 * (int(sizes.sum()) + rest_sizes.astype(np.int64).cumsum() - rest_sizes)
     low, size = np.zeros(blocks, _U), np.full(blocks, _U(2**64 - 1))
     contexts = _Predictions(blocks)
     rows = np.zeros((steps, blocks), np.uint32)
@@ -168,11 +201,14 @@ def decode_ids(data: bytes) -> np.ndarray:
         value = np.minimum((code - low) // part, _U((1 << _TOTAL) - 1))
         rest = _U(1 << _TOTAL) - both
         share = (((np.maximum(value, both) - both + _U(1)) << _U(_COUNTS)) - _U(1)) // rest
-        found = slot[share.astype(np.int64)]
-        begin = both + (rest * zero.upto[found] >> _U(_COUNTS))
-        end = both + (rest * zero.upto[found + 1] >> _U(_COUNTS))
-        now = zero.ids[found]
+        found = zero.find(share)
+        begin, end = (both + (rest * b >> _U(_COUNTS)) for b in zero.bounds(found))
         hit = value < both
+        width = found >> 2
+        word = bit >> 5
+        place = ((words[word] | words[word + 1] << _U(32)) >> (bit & 31).astype(_U)).astype(np.int64) & ((1 << width) - 1)
+        now = (((4 + (found & 3)) << width) + place - 4).astype(np.uint32)
+        bit += np.where(hit, 0, width)
         now = np.where(hit, contexts.ids[1], now)
         begin, end = np.where(hit, first, begin), np.where(hit, both, end)
         hit = value < first
@@ -186,9 +222,11 @@ def decode_ids(data: bytes) -> np.ndarray:
         at[done] += 1
         size[done] = left
         contexts.learn(now)
+        zero.learn(_classes(now))
         rows[t] = now
     rows = np.ascontiguousarray(rows.T)
-    for k, row in enumerate(rows.astype("<u4")):
-        if zlib.crc32(row.tobytes()) != checks[k]:
-            raise Damaged(f"block {k} of {blocks} fails its checksum")
-    return rows.reshape(-1)[:n]
+    bad = [k for k, row in enumerate(rows.astype("<u4")) if zlib.crc32(row.tobytes()) != checks[k]]
+    ids = rows.reshape(-1)[:n]
+    if bad:
+        raise Damaged(f"blocks {bad} of {blocks} fail their checksums", bad, ids)
+    return ids
