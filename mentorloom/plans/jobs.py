@@ -469,9 +469,10 @@ def export_results(spark: SparkSession, base: str) -> DataFrame:
     parts = []
     for name in RAW_TABLES:
         path = f"{out}/{name}.json"
-        export.export_results(t[name], path, "json")
+        rows = t.whole(name)
+        export.export_results(rows, path, "json")
         back = export.read_back(spark, path, "json", SCHEMAS[name])
-        parts.append(t[name].agg(F.count(F.lit(1)).alias("rows_written")).crossJoin(
+        parts.append(rows.agg(F.count(F.lit(1)).alias("rows_written")).crossJoin(
             back.agg(F.count(F.lit(1)).alias("rows_read_back"))).select(
             F.lit(name).alias("table_name"), F.lit("json").alias("format"),
             "rows_written", "rows_read_back"))

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mentorloom.plans.lineage import store_step
 from mentorloom.schema import RAW_TABLES, ROW_KEY, SCHEMAS
 
 
@@ -110,6 +111,16 @@ class Tables:
         that copies cannot change, such as taking distinct values."""
         return self[name] if name in self._given or self.copies_removed else self.raw(name)
 
+    def whole(self, name: str) -> DataFrame:
+        """One copy of every row, for jobs that write whole tables: the keys delivered
+        more than once are found first, and only their rows are shuffled."""
+        if name in self._given or self.copies_removed:
+            return self[name]
+        raw, key = self.raw(name), F.col(ROW_KEY[name])
+        again = store_step(raw.groupBy(key.alias("_again")).count().where("count > 1").select("_again"))
+        same = key.eqNullSafe(F.col("_again"))
+        return raw.join(again, same, "left_anti").unionByName(keep_one_copy(raw.join(again, same, "left_semi"), name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RAW_TABLES:
             raise AttributeError(name)
@@ -153,7 +164,7 @@ def write_tables(tables: Tables, out: str, names: Iterable[str] = RAW_TABLES,
                  mode: str = "overwrite") -> None:
     """Write the deduplicated tables, one Parquet dataset each, for later jobs."""
     for name in names:
-        tables[name].write.mode(mode).parquet(table_path(out, name))
+        tables.whole(name).write.mode(mode).parquet(table_path(out, name))
 
 
 # Plain SQL for the load counts: rows as delivered and distinct delivery keys.

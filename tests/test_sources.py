@@ -62,3 +62,18 @@ def test_export_round_trip_keeps_types_and_nulls(spark, sf0001, scratch, fmt):
         line = open([os.path.join(path, f) for f in sorted(os.listdir(path))
                      if f.endswith(".json")][0]).readline()
         assert "completed_at" in line  # NULL fields are written, not dropped
+
+
+def test_whole_tables_shuffle_only_repeated_rows(spark, scratch):
+    schema = SCHEMAS["messages"]
+    rows = spark.range(300).select(*[
+        F.col("id").cast(f.dataType).alias(f.name) if f.name in ("id", "message") else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in schema])
+    # Made-up messages; those with the ids 0 to 9 came three times.
+    few = rows.where("id < 10")
+    rows.union(few).union(few).write.parquet(os.path.join(scratch, "messages.parquet"))
+    whole = Tables.load(spark, scratch).whole("messages")
+    assert sorted(r.id for r in whole.collect()) == list(range(300))
+    assert whole.columns == schema.names
+    plan = whole._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
