@@ -81,3 +81,14 @@ def test_whole_log_equals_one_at_a_time(spark, sf):
     notes = {r.seq: (r.user_id, r.message) for r in res.notices.collect()}
     assert notes == want_notes
     assert_tables(res.tables, w)
+
+
+def test_stored_steps_are_read_in_tasks_by_size(spark):
+    from functools import reduce
+
+    from mentorloom.plans.lineage import store_step
+
+    parts = reduce(lambda a, b: a.union(b), [spark.range(i, i + 1, numPartitions=1) for i in range(200)])
+    stored = store_step(parts)
+    assert sorted(r.id for r in stored.collect()) == list(range(200))
+    assert stored.rdd.getNumPartitions() < 100
