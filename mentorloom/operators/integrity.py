@@ -83,15 +83,18 @@ def dangling(t: Tables, child: str, column: str, parent: str) -> DataFrame:
 
 
 def constraint_violations(t: Tables) -> DataFrame:
-    """One row per (table_name, id, rule, column_name) broken in the store's tables."""
+    """One row per (table_name, id, rule, column_name) broken in the store's tables.
+
+    Re-delivered copies break the same rules, so they are dropped from the few rows
+    found instead of from every table."""
     parts = []
     for name in PLATFORM_TABLES:
-        df = t[name]
+        df = t.delivered(name)
         for p in (_row_rules(name, df), _unique_rule(name, df)):
             if p is not None:
                 parts.append(p)
     parts.extend(_foreign_key_rule(t))
-    return _union_all(parts).select(*VIOLATION_COLUMNS)
+    return _union_all(parts).select(*VIOLATION_COLUMNS).distinct()
 
 
 def _foreign_key_rule(t: Tables) -> list[DataFrame]:
@@ -104,12 +107,12 @@ def _foreign_key_rule(t: Tables) -> list[DataFrame]:
     parts = []
     for parent, refs in by_parent.items():
         named = _union_all([
-            t[child].select(F.lit(child).alias("table_name"), "id",
-                            F.lit(column).alias("column_name"), F.col(column).alias("ref"))
+            t.delivered(child).select(F.lit(child).alias("table_name"), "id",
+                                      F.lit(column).alias("column_name"), F.col(column).alias("ref"))
             .filter(F.col("ref").isNotNull())
             for child, column in refs
         ])
-        ids = t[parent].select(F.col("id").alias("ref"))
+        ids = t.delivered(parent).select(F.col("id").alias("ref"))
         parts.append(named.join(ids, "ref", "left_anti").select(
             "table_name", "id", F.lit("foreign_key").alias("rule"), "column_name"))
     return parts
@@ -133,8 +136,7 @@ def _quarantine_reasons(t: Tables) -> DataFrame:
             if c != child or not cascade:
                 continue
             bad_parents = reasons[parent].select(F.col("id").alias("ref")).distinct()
-            rows = t[child].select("id", F.col(col).alias("ref")).join(bad_parents, "ref",
-                                                                        "left_semi")
+            rows = t.delivered(child).select("id", F.col(col).alias("ref")).join(bad_parents, "ref", "left_semi")
             extra.append(rows.select(F.lit(child).alias("table_name"), "id",
                                      F.lit("parent_quarantined").alias("rule"),
                                      F.lit(col).alias("column_name")))
@@ -162,7 +164,7 @@ def clean_snapshot(t: Tables) -> tuple[dict[str, DataFrame], DataFrame, DataFram
     clean = {}
     for name in PLATFORM_TABLES:
         bad = quarantine.filter(F.col("table_name") == name).select("id")
-        clean[name] = t[name].join(bad, "id", "left_anti")
+        clean[name] = t.whole(name).join(bad, "id", "left_anti")
     rows_in = _union_all([
         t[name].agg(F.count(F.lit(1)).alias("rows_in")).select(
             F.lit(name).alias("table_name"), "rows_in")

@@ -150,3 +150,10 @@ def test_authorize_rows_targets(spark, sf0001):
          for seq, kind, more in rows], schema)
     got = {r.seq: r.allowed for r in ig.authorize_rows(t, log).collect()}
     assert got == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False, 7: False}
+
+
+def test_audit_reads_tables_without_dropping_copies_first(spark, sf0001):
+    found = ig.constraint_violations(Tables.load(spark, sf0001))
+    # Taking the first of several copies would show as this aggregate.
+    assert "first(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == found.distinct().count() > 0
