@@ -114,6 +114,7 @@ def _packed(batches: Iterable[pa.RecordBatch], spec: str, end_id: int, window: i
                 yield batch(rows)
             if waiting >= pool_ids:
                 yield batch(packed_rests())
+    model.clear()
     if rests:
         yield batch(packed_rests())
 

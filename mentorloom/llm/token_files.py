@@ -53,6 +53,7 @@ def _segments(batches: Iterable[pa.RecordBatch], spec: str, end_id: int) -> Iter
             if size >= SEGMENT_IDS:
                 yield row()
                 docs, ids, size, segment = [], [], 0, segment + 1
+    model.clear()
     if docs:
         yield row()
 
