@@ -126,8 +126,8 @@ class TokenIds(dict):
 
     Where the vocabulary lower-cases text, drops white space and encodes each match
     of a split pattern on its own, ids of matches are kept here, as little-endian
-    32-bit integers, for the texts that follow. Texts of other vocabularies are
-    encoded whole."""
+    32-bit integers, for the texts that follow; ``clear`` them after a task's last
+    text, as Python workers live on. Texts of other vocabularies are encoded whole."""
 
     #: Matches that are kept, and the longest of them in bytes.
     KEEP, LONGEST = 400_000, 64
@@ -151,6 +151,9 @@ class TokenIds(dict):
             pattern = split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode()
             self.parts = re.compile(pattern).findall
             self.mixed_parts = re.compile(rb"(?<!\S)[^\s\x80-\xff]*+[\x80-\xff]\S*|" + pattern).findall
+            self.written = self._written_letters()
+            # Signs that follow a word are a match of their own, but for an apostrophe.
+            self.word_and_signs = re.compile(r"([a-z%s]+)([!-&(-/:-@\[-`{-~]*)" % "".join(map(chr, self.written))).fullmatch
         self.marks = [t["content"].lower().encode() for t in rules["added_tokens"]]
 
     @classmethod
@@ -161,14 +164,34 @@ class TokenIds(dict):
             cls._shared[key] = cls(spec)
         return cls._shared[key]
 
+    def _written_letters(self) -> dict[int, str]:
+        """How the vocabulary writes Latin, Greek and Cyrillic letters beyond ASCII: those
+        that are one letter before and after they are normalised, whatever stands around."""
+        found = {}
+        for code in range(0xC0, 0x530):
+            letter = self.model.normalizer.normalize_str(chr(code))
+            pieces = self.model.pre_tokenizer.pre_tokenize_str("a" + letter)
+            if chr(code).isalpha() and len(letter) == 1 and letter.isalpha() and len(pieces) == 1:
+                found[code] = pieces[0][0][1:]
+        return found
+
+    def _word(self, word: str) -> bytes:
+        return array("I", [t.id for t in self.merges.tokenize(word)]).tobytes()
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.model.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, part: bytes) -> bytes:
         if part.isalpha():  # lower-case ASCII letters: nothing to normalise or split
-            ids = array("I", [t.id for t in self.merges.tokenize(part.decode())]).tobytes()
+            ids = self._word(part.decode())
         else:
-            ids = self._whole(part.decode())
+            text = part.decode()
+            found = None if part.isascii() or self.parts is None else self.word_and_signs(text)
+            if found:
+                word, signs = found.groups()
+                ids = self._word(word.translate(self.written)) + (self[signs.encode()] if signs else b"")
+            else:
+                ids = self._whole(text)
         if len(part) <= self.LONGEST:
             self[part] = ids
         return ids
