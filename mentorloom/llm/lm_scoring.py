@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mentorloom.llm.texts import text_slices, words_of
@@ -127,18 +127,23 @@ class ByteModel:
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, texts in text_slices(batch.column(0)):
-            gram, n = np.unique(_grams([words_of(t) for t in texts.to_pylist()])[0], return_counts=True)
-            yield pa.record_batch([pa.array(gram.astype(np.int64)), pa.array(n)], ["gram", "n"])
+        for first, texts in text_slices(batch.column(0)):
+            grams, row = _grams([words_of(t) for t in texts.to_pylist()])
+            learnt = batch.column(1).slice(first, len(texts)).to_numpy(zero_copy_only=False)[row]
+            for part, times in ((grams[learnt], 1), (grams[~learnt], 0)):
+                gram, n = np.unique(part, return_counts=True)
+                yield pa.record_batch([pa.array(gram.astype(np.int64)), pa.array(n * times)], ["gram", "n"])
 
 
 def count_bytes(texts: DataFrame) -> DataFrame:
-    """Every entry of the trie of a one-column frame of texts, null ones counting as
-    empty: ``order``, ``gram``, its count ``n`` and the ``total`` of its context."""
+    """Every entry of the trie of the texts that are ``learnt`` (columns ``text``, null
+    ones counting as empty, and ``learnt``): ``order``, ``gram``, its count ``n`` and the
+    ``total`` of its context. Longest runs that only other texts have are of order -1."""
     longest = texts.mapInArrow(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     cuts = F.array(*[F.struct(F.lit(k).alias("order"), F.col("gram").bitwiseAND(2**(8 * k + 8) - 1).alias("gram"))
                      for k in range(ORDER + 1)])
-    entries = longest.select("n", F.explode(cuts).alias("e")).groupBy("e").agg(F.sum("n").alias("n"))
+    new = F.array(F.struct(F.lit(-1).alias("order"), F.col("gram")))
+    entries = longest.select("n", F.explode(F.when(F.col("n") > 0, cuts).otherwise(new)).alias("e")).groupBy("e").agg(F.sum("n").alias("n"))
     context = Window.partitionBy("order", F.shiftright("gram", 8))  # at most 256 entries
     return cut_lineage(entries.select("e.order", "e.gram", "n").withColumn("total", F.sum("n").over(context)))
 
@@ -147,6 +152,7 @@ def frequent_contexts(entries: DataFrame, most: int = HELD_ENTRIES) -> ByteModel
     """The model of all short contexts and of the most frequent longer ones, which
     have up to ``most`` entries. A context is at least as frequent as any longer one
     that ends in it, so none is taken without its shorter ones."""
+    entries = entries.where("order >= 0")
     level = F.floor(8 * F.log2("total"))
     held, least, whole = 0, 2**31, True
     for at, times in sorted(entries.where(F.col("order") > SHORT).groupBy(level).count().collect(), reverse=True):
@@ -164,23 +170,18 @@ def frequent_contexts(entries: DataFrame, most: int = HELD_ENTRIES) -> ByteModel
 
 def train_bytes(texts: DataFrame) -> ByteModel:
     """The whole byte model of a one-column frame of texts, for as many as fit in memory."""
-    return frequent_contexts(count_bytes(texts), 2**62)
-
-
-def _unsettled(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, texts in text_slices(batch.column(0)):
-            grams = np.unique(_grams([words_of(t) for t in texts.to_pylist()])[0])
-            yield pa.record_batch([pa.array(grams[~model.settles(grams)].astype(np.int64))], ["gram"])
+    return frequent_contexts(count_bytes(texts.toDF("text").withColumn("learnt", F.lit(True))), 2**62)
 
 
 def _look_up(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa.RecordBatch]:
-    """Scores of the rows without an order, by the other rows and the short contexts."""
+    """Scores of the longest runs that ``model`` does not settle, by all rows and the
+    short contexts."""
     short = [np.stack([np.full(len(g), k), g.astype(np.int64), n.astype(np.int64)])
              for k, (g, n) in enumerate(zip(model.grams[:SHORT + 1], model.known, strict=False))]
     rows = [np.stack([c.to_numpy().astype(np.int64) for c in b.columns]) for b in batches]
     table = np.concatenate(short + rows, axis=1)
-    asked = table[1, table[0] < 0]
+    asked = np.unique(table[1, (table[0] == ORDER) | (table[0] < 0)])
+    asked = asked[~model.settles(asked.astype(np.uint64))]
     if len(asked):
         logs = ByteModel(*table[:, table[0] >= 0]).score_grams(asked.astype(np.uint64))
         yield pa.record_batch([pa.array([_key(g) for g in asked.tolist()], pa.binary()), pa.array(logs)], ["word", "log"])
@@ -191,11 +192,9 @@ def _key(gram: int) -> bytes:
     return b"\n%d" % gram
 
 
-def unsettled_scores(texts: DataFrame, entries: DataFrame, model: Broadcast[ByteModel]) -> DataFrame:
-    """``log``, the score of each run of bytes in ``texts`` that ``model`` does not settle."""
-    asked = texts.mapInArrow(lambda b: _unsettled(b, model.value), "gram long").distinct()
-    rows = entries.where(F.col("order") > SHORT).select("order", "gram", "n").union(
-        asked.select(F.lit(-1), "gram", F.lit(0).cast("long")))
+def unsettled_scores(entries: DataFrame, model: Broadcast[ByteModel]) -> DataFrame:
+    """``log``, the score of each longest run in ``entries`` that ``model`` does not settle."""
+    rows = entries.where((F.col("order") > SHORT) | (F.col("order") < 0)).select("order", "gram", "n")
     # All longer contexts of a byte end in the same SHORT + 1 bytes.
     ending = F.col("gram").bitwiseAND(2**(8 * SHORT + 16) - 256)
     return rows.repartition(ending).mapInArrow(lambda b: _look_up(b, model.value), "word binary, log double")
@@ -257,9 +256,10 @@ def _score(batches: Iterable[pa.RecordBatch], model: ByteModel, frequent: dict[b
             ], ["row", "word", "times", "tokens", "known", "base", "score"])
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def score_texts(docs: DataFrame, training: DataFrame | Column, id_col: str = "doc_id", text_col: str = "text",
                 held: int = HELD_ENTRIES) -> DataFrame:
-    """Every document's log10 probability under models of the ``training`` texts.
+    """Every document's log10 probability under models of the ``training`` texts: a
+    frame, or a condition for rows of ``docs``, which saves reading those twice.
 
     Returns ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those that
     training texts have; ``train_tokens``, all of those texts; ``base_score`` under
@@ -269,7 +269,13 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     the byte model in each task's memory, changes the speed and no score.
     """
     sc = docs.sparkSession.sparkContext
-    training = training.select(F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string").alias("text")
+    if isinstance(training, Column):
+        marked = docs.select(text, F.coalesce(training, F.lit(False)).alias("learnt"))
+        training = docs.where(training)
+    else:
+        marked = docs.select(text, F.lit(False).alias("learnt")).union(training.select(text, F.lit(True)))
+    training = training.select(text)
     counts = cut_lineage(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     ends = training.count()
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -277,7 +283,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     share = total + 0.5 * (kinds + 1)
     end = math.log10((ends + 0.5) / share)
     often = {bytes(w): n for w, n in counts.where(F.col("n") >= max(2.0, total * FREQUENT)).collect()}
-    entries = count_bytes(training)
+    entries = count_bytes(marked)
     frequent, model = sc.broadcast(often), sc.broadcast(frequent_contexts(entries, held))
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
@@ -287,7 +293,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         "row long, word binary, times long, tokens long, known long, base double, score double")
     known = counts.withColumn("log", F.lit(None).cast("double"))
     if not model.value.whole:
-        known = known.unionByName(unsettled_scores(rows.select("text"), entries, model), allowMissingColumns=True)
+        known = known.unionByName(unsettled_scores(entries, model), allowMissingColumns=True)
     more = F.when(F.col("log").isNull(), F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 0.5) / share))
     sums = scored.join(known, "word", "left").groupBy("row").agg(
         (F.sum("tokens") + 1).alias("n_tokens"),

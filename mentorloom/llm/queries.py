@@ -51,7 +51,7 @@ def fold(doc_id: str = "doc_id") -> Column:
 def text_scores(spark: SparkSession, base: str) -> DataFrame:
     """Probability of every document, learnt from four fifths of them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    scored = lm_scoring.score_texts(docs, docs.where(F.coalesce(fold() != 1, F.lit(True))))
+    scored = lm_scoring.score_texts(docs, F.coalesce(fold() != 1, F.lit(True)))
     return scored.select("doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
 
