@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mentorloom.llm import contamination, jaccard_join, packing, resampling, secrets
 from mentorloom.llm.queries import read_table, vocabulary
-from mentorloom.plans.lineage import cut_lineage
 from mentorloom.plans.scratch import job_folder
 
 
@@ -35,16 +34,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     percent of its five-word shingles. Of rows that share both id and text, as when
     one was delivered twice, one is kept. Rows without an id or text are all kept."""
     groups = jaccard_join.similar_components(docs.select("doc_id", "text"))
-    copy, times, again = free_names(docs, "copy", "times", "again")
-    # Only ids of copies and repeated ids, so that other documents are not compared again.
-    marked = cut_lineage(groups.where("doc_id is not null").groupBy("doc_id").agg(
-        F.max(F.col("doc_id") != F.col("component_id")).alias(copy), F.count("*").alias(times),
-    ).where(F.col(copy) | (F.col(times) > 1)))
-    repeated = marked.where(~F.col(copy)).select("doc_id", F.lit(True).alias(again))
-    twice = docs.where("text is not null").join(repeated, "doc_id", "left_semi")
-    once = docs.join(marked.where(F.col(copy)), "doc_id", "left_anti").join(repeated, "doc_id", "left").where(
-        F.col(again).isNull() | F.col("text").isNull())
-    return once.select(docs.columns).union(twice.dropDuplicates(["doc_id", "text"]).select(docs.columns))
+    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
+    (number,) = free_names(docs, "number")
+    # Both steps need the rows of an id together, so that texts are moved only once.
+    unique = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").withColumn(
+        number, F.row_number().over(Window.partitionBy("doc_id", "text").orderBy("text"))).where(
+        (F.col(number) == 1) | F.col("text").isNull())
+    return unique.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ OVERLAPS = T.StructType([
     T.StructField("n_words", T.LongType()),
     T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))),
     T.StructField("items", T.ArrayType(T.StringType())),
+    T.StructField("rest", T.StringType()),
 ])
 
 
@@ -173,7 +174,7 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
 def _overlap_udf(automaton: Broadcast):
     """Adds one automaton's overlaps to those that others have found before."""
     kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))),
-                      ("items", pa.list_(pa.string()))])
+                      ("items", pa.list_(pa.string())), ("rest", pa.string())])
 
     @F.arrow_udf(OVERLAPS)
     def overlaps(texts: pa.Array, before: pa.Array) -> pa.Array:
@@ -183,7 +184,8 @@ def _overlap_udf(automaton: Broadcast):
             spans, items = automaton.value.overlaps(words)
             if earlier:
                 spans, items = _merged(spans + earlier["spans"]), items.union(earlier["items"])
-            out.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None})})
+            out.append({"n_words": len(words), "spans": spans, "items": sorted(items - {None}),
+                        "rest": without_spans(text, spans) if spans else None})
         return pa.array(out, kind)
 
     # Else a filter on the result would search every text once more, in workers of its own.
@@ -193,7 +195,8 @@ def _overlap_udf(automaton: Broadcast):
 def overlap_column(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text",
                    window: int = WINDOW, block_words: int = BLOCK_WORDS) -> Column:
     """What a text shares with the items: its number of words, the [first, end)
-    runs of words that occur in items, and the ids of those items.
+    runs of words that occur in items, the ids of those items, and the rest of the
+    text without these runs (null if there are none).
 
     A null text has no words. Items without text never match; an item without
     an id matches but is not listed. Items are read in blocks of at most about
@@ -215,12 +218,6 @@ def without_spans(text: str, spans: list[list[int]]) -> str:
     return "".join(keep) + text[at:]
 
 
-@F.arrow_udf(T.StringType())
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.array([without_spans(t, s) if s else t for t, s in
-                     zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
-
-
 def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text",
                   most_covered: float = MOST_COVERED, window: int = WINDOW) -> DataFrame:
     """``docs`` without benchmark passages, with the same columns.
@@ -236,5 +233,5 @@ def decontaminate(docs: DataFrame, items: DataFrame, text_col: str = "text",
     spans = F.col(f"{found}.spans")
     covered = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     return (seen.where(covered <= F.col(f"{found}.n_words") * F.lit(most_covered))
-            .withColumn(text_col, F.when(F.size(spans) > 0, _cut(F.col(text_col), spans)).otherwise(F.col(text_col)))
+            .withColumn(text_col, F.when(F.size(spans) > 0, F.col(f"{found}.rest")).otherwise(F.col(text_col)))
             .drop(found))
