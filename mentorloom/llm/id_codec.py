@@ -28,6 +28,8 @@ _LEAST, _MOST = 64, 61440  # of 65536: what a prediction may take of the interva
 _ID = np.uint32(0xFFFFFF)
 _WORD = _U(0xFFFFFFFF)
 _MAGIC = b"IDS2"
+_GROUP = 64          # blocks whose plain bits are put together at a time, which the processor's cache holds
+_FOUR = int(np.array([4.0]).view(np.int64)[0] >> 50)
 
 
 class Damaged(ValueError):
@@ -41,7 +43,7 @@ class Damaged(ValueError):
 
 def _classes(ids: np.ndarray) -> np.ndarray:
     """Size class of each id: four for every doubling. Class c has 2**(c // 4) ids."""
-    return (((ids + 4.0).view(np.int64) >> 50) - (np.array([4.0]).view(np.int64)[0] >> 50)).astype(np.int64)
+    return ((ids + 4.0).view(np.int64) >> 50) - _FOUR
 
 
 class _ClassShares:
@@ -56,16 +58,19 @@ class _ClassShares:
         self.target = np.where(c[None] > c[:-1, None], total, 0).astype(np.int16)
         self.floor = (_FLOOR * c[1:-1]).astype(np.int16)
         self.row = np.arange(blocks) * (classes + 1)
+        self.change = np.empty_like(self.upto)
+        self.below = np.zeros((blocks, classes), bool)  # the last column stays false
 
     def bounds(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at, flat, least = self.row + classes, self.upto.ravel(), _FLOOR * classes
-        return (flat[at] + least).astype(_U), (flat[at + 1] + least + _FLOOR).astype(_U)
+        return (flat.take(at) + least).astype(_U), (flat.take(at + 1) + least + _FLOOR).astype(_U)
 
     def find(self, share: np.ndarray) -> np.ndarray:
-        return np.count_nonzero(self.upto[:, 1:-1] + self.floor <= share.astype(np.int16)[:, None], axis=1)
+        np.less_equal(self.upto[:, 1:-1] + self.floor, share.astype(np.int16)[:, None], out=self.below[:, :-1])
+        return self.below.argmin(axis=1)  # shares add up, so the first that is not below ends them
 
     def learn(self, classes: np.ndarray) -> None:
-        change = self.target[classes]
+        change = self.target.take(classes, axis=0, out=self.change, mode="clip")
         change -= self.upto
         change >>= 5
         self.upto += change
@@ -75,7 +80,8 @@ class _Predictions:
     """What the contexts of each block predict, and how far to trust them."""
 
     def __init__(self, blocks: int):
-        self.block = np.arange(blocks, dtype=np.int64)
+        block = np.arange(blocks, dtype=np.int64)
+        self.first_slot, self.first_state = block << _SLOTS, block * 16
         self.tables = [np.zeros(blocks << _SLOTS, np.uint32) for _ in range(2)]
         self.rates = [np.full(blocks * 16, 16384, np.int32) for _ in range(2)]
         self.last = self.before = np.zeros(blocks, np.uint32)
@@ -84,12 +90,12 @@ class _Predictions:
         """Widths of the order-2 and order-1 predictions' parts of the interval."""
         one = self.last * np.uint32(0x9E3779B1)
         two = (one ^ self.before) * np.uint32(0x85EBCA6B)
-        self.slots = [(self.block << _SLOTS) + (h >> np.uint32(32 - _SLOTS)) for h in (two, one)]
-        self.found = [t[s] for t, s in zip(self.tables, self.slots, strict=True)]
+        self.slots = [self.first_slot + (h >> np.uint32(32 - _SLOTS)).astype(np.int64) for h in (two, one)]
+        self.found = [t.take(s) for t, s in zip(self.tables, self.slots, strict=True)]
         self.ids = [f & _ID for f in self.found]
         trust = [f >> np.uint32(24) for f in self.found]
-        self.state = self.block * 16 + trust[0] * 4 + trust[1]
-        self.rate = [r[self.state] for r in self.rates]
+        self.state = self.first_state + (trust[0] * np.uint32(4) + trust[1]).astype(np.int64)
+        self.rate = [r.take(self.state) for r in self.rates]
         first = self.rate[0].clip(_LEAST, _MOST).astype(_U) << _U(_TOTAL - 16)
         second = self.rate[1].clip(_LEAST, _MOST).astype(_U)
         second *= self.ids[0] != self.ids[1]
@@ -126,22 +132,23 @@ def encode_ids(ids: np.ndarray) -> bytes:
     rows[:len(ids)] = ids
     rows = rows.reshape(blocks, steps)
     steps_of = rows.T.copy()
-    classes = _classes(steps_of)
-    kinds = int(classes.max()) + 1
-    zero, plain = _ClassShares(blocks, kinds), np.zeros((steps, blocks), bool)
+    kinds = int(_classes(ids.max(keepdims=True))[0]) + 1
+    zero, bits = _ClassShares(blocks, kinds), np.zeros((steps, blocks), np.int8)
     out, size_out = np.zeros((blocks, steps + 2), np.uint32), np.zeros(blocks, np.int64)
     low, size = np.zeros(blocks, _U), np.full(blocks, _U(2**64 - 1))
     contexts = _Predictions(blocks)
-    for t, (now, at) in enumerate(zip(steps_of, classes, strict=True)):
+    for t, now in enumerate(steps_of):
+        at = _classes(now)
         first, second = contexts.intervals()
         rest = _U(1 << _TOTAL) - first - second
         begin, end = (first + second + (rest * b >> _U(_COUNTS)) for b in zero.bounds(at))
         hit = now == contexts.ids[1]
         hit &= second > 0
-        plain[t] = ~hit
+        plain = ~hit
         begin, end = np.where(hit, first, begin), np.where(hit, first + second, end)
         hit = now == contexts.ids[0]
-        plain[t] &= ~hit
+        plain &= ~hit
+        bits[t] = (at >> 2) * plain
         begin, end = np.where(hit, _U(0), begin), np.where(hit, first, end)
         part = size >> _U(_TOTAL)
         low = low + part * begin
@@ -157,7 +164,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     out[block, size_out], out[block, size_out + 1] = low >> _U(32), low & _WORD
     size_out += 2
     checks = np.array([zlib.crc32(r.tobytes()) for r in rows.astype("<u4")], "<u4")
-    rest, rest_out = _plain_bits(rows, np.where(plain, classes // 4, 0).T)
+    rest, rest_out = map(np.concatenate, zip(*(
+        _plain_bits(rows[k:k + _GROUP], bits[:, k:k + _GROUP].T.astype(np.int64)) for k in range(0, blocks, _GROUP)), strict=True))
     return b"".join([_MAGIC, struct.pack("<IIII", len(ids), steps, blocks, kinds),
                      size_out.astype("<u4").tobytes(), rest_out.astype("<u4").tobytes(), checks.tobytes(),
                      *(r[:n].astype("<u4").tobytes() for r, n in zip(out, size_out, strict=True)), rest.tobytes()])

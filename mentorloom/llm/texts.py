@@ -21,6 +21,9 @@ LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+#: ASCII signs that, after a word, are never part of a contraction.
+SIGNS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 #: Text is handled in slices of about this many bytes, which bounds memory.
 SLICE_BYTES = 1_000_000
 
@@ -125,11 +128,11 @@ class TokenIds(dict):
     """Token ids of whole texts by a ``tokenizers`` vocabulary.
 
     Where the vocabulary lower-cases text, drops white space and encodes each match
-    of a split pattern on its own, ids of matches are kept here, as little-endian
-    32-bit integers, for the texts that follow; ``clear`` them after a task's last
+    of a split pattern on its own, ids of what stands between spaces are kept here, as
+    little-endian 32-bit integers, for the texts that follow; ``clear`` them after a task's last
     text, as Python workers live on. Texts of other vocabularies are encoded whole."""
 
-    #: Matches that are kept, and the longest of them in bytes.
+    #: Strings that are kept, and the longest of them in bytes.
     KEEP, LONGEST = 400_000, 64
     #: What a vocabulary must do to a text before it is split.
     NORMAL = ["NFC", "Replace", "Lowercase"]
@@ -146,11 +149,10 @@ class TokenIds(dict):
         split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [{}])[0]
         self.parts = None
         if normal == self.NORMAL and split.get("behavior") == "Removed" and split["invert"]:
-            # In ASCII text the classes of letters and digits are these. Other text is
-            # cut at spaces only, and the tokenizer does the rest.
+            # No match holds a space, so texts are cut at spaces first. In ASCII text the
+            # classes of letters and digits are these; the tokenizer splits all other.
             pattern = split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode()
             self.parts = re.compile(pattern).findall
-            self.mixed_parts = re.compile(rb"(?<!\S)[^\s\x80-\xff]*+[\x80-\xff]\S*|" + pattern).findall
             self.written = self._written_letters()
             # Signs that follow a word are a match of their own, but for an apostrophe.
             self.word_and_signs = re.compile(r"([a-z%s]+)([!-&(-/:-@\[-`{-~]*)" % "".join(map(chr, self.written))).fullmatch
@@ -184,14 +186,18 @@ class TokenIds(dict):
     def __missing__(self, part: bytes) -> bytes:
         if part.isalpha():  # lower-case ASCII letters: nothing to normalise or split
             ids = self._word(part.decode())
+        elif (word := part.rstrip(SIGNS)).isalpha():
+            ids = self[word] + self[part[len(word):]]
+        elif part.isascii():
+            matches = self.parts(part)
+            ids = b"".join(map(self.__getitem__, matches)) if len(matches) > 1 else self._whole(part.decode())
         else:
             text = part.decode()
-            found = None if part.isascii() or self.parts is None else self.word_and_signs(text)
-            if found:
-                word, signs = found.groups()
-                ids = self._word(word.translate(self.written)) + (self[signs.encode()] if signs else b"")
+            found = self.word_and_signs(text)
+            if found and found[2]:
+                ids = self[found[1].encode()] + self[found[2].encode()]
             else:
-                ids = self._whole(text)
+                ids = self._word(text.translate(self.written)) if found else self._whole(text)
         if len(part) <= self.LONGEST:
             self[part] = ids
         return ids
@@ -206,8 +212,7 @@ class TokenIds(dict):
             if self.parts is None or any(m in data for m in self.marks):
                 out.append(self._whole(text or ""))
             else:
-                parts = self.parts if data.isascii() else self.mixed_parts
-                out.append(b"".join(map(self.__getitem__, parts(data))))
+                out.append(b"".join(map(self.__getitem__, data.split())))
         return out
 
 
