@@ -5,9 +5,9 @@ same state, so a damaged block spoils no other. For every id, the two ids
 before it (order 2) and the one before it (order 1) each predict the id that
 followed them last; adaptive hit rates, by how reliable both predictions have
 been, share out the coding interval between them and order 0: how often ids of
-each size class came up in this block. Which id of its class it is takes plain bits,
-kept apart. The blocks of a segment are coded side by side as numpy rows, one
-id of every block at a time.
+each size class came up in this block where both predictions failed. Which id of
+its class it is takes plain bits, kept apart. The blocks of a segment are coded side
+by side as numpy rows, one id of every block at a time.
 """
 
 from __future__ import annotations
@@ -19,17 +19,23 @@ import numpy as np
 
 BLOCK_IDS = 512
 
-_U = np.uint64
-_TOTAL = 28          # bits of the coding interval that an id's share is cut from
-_COUNTS = 15         # bits of the order-0 shares
-_FLOOR = 8           # of 2**_COUNTS: the least share of a class
-_SLOTS = 9           # bits of the order-1 and order-2 tables of a block
-_LEAST, _MOST = 64, 61440  # of 65536: what a prediction may take of the interval
+#: Bits of a written word. The coding interval has up to two words, so that doubles hold
+#: it exactly and can divide it; once it is smaller than one, the upper word is written.
+_WORD = 24
+_MASK = (1 << _WORD) - 1
+_RATE = 16           # bits of the predictions' shares of the interval
+_COUNTS = 14         # bits of the order-0 shares
+_FLOOR = 4           # of 2**_COUNTS: the least share of a class
+_COUNT = 256         # what an id adds to the count of its class
+_PRIOR = 16          # ids that the starting shares of the classes count as
+_PERIOD = 32         # order-0 shares follow the counts after so many ids
+_SLOTS = 7           # bits of the order-1 and order-2 tables of a block
+_LEAST, _MOST = 64, 61440  # of 2**_RATE: what a prediction may take of the interval
 _ID = np.uint32(0xFFFFFF)
-_WORD = _U(0xFFFFFFFF)
-_MAGIC = b"IDS2"
+_STEP, _TRUSTED = np.uint32(1 << 24), np.uint32(3 << 24)
+_MAGIC = b"IDS3"
 _GROUP = 64          # blocks whose plain bits are put together at a time, which the processor's cache holds
-_FOUR = int(np.array([4.0]).view(np.int64)[0] >> 50)
+_TWO = int(np.array([2.0]).view(np.int64)[0] >> 51)
 
 
 class Damaged(ValueError):
@@ -42,85 +48,104 @@ class Damaged(ValueError):
 
 
 def _classes(ids: np.ndarray) -> np.ndarray:
-    """Size class of each id: four for every doubling. Class c has 2**(c // 4) ids."""
-    return ((ids + 4.0).view(np.int64) >> 50) - _FOUR
+    """Size class of each id: two for every doubling. Class c has 2**(c // 2) ids."""
+    return ((ids + 2.0).view(np.int64) >> 51) - _TWO
 
 
 class _ClassShares:
-    """Order 0: each block's shares of the classes, as they add up, which every id shifts."""
+    """Order 0: each block's shares of the classes, as they add up (a row for each class)."""
 
     def __init__(self, blocks: int, classes: int):
-        total = (1 << _COUNTS) - _FLOOR * classes
         c = np.arange(classes + 1)
-        first = ((4 + c % 4) << (c // 4)) - 4  # the least id of each class
+        first = ((2 + c % 2) << (c // 2)) - 2  # the least id of each class
         start = np.log(first + 64.0) - np.log(64.0)  # frequent ids tend to be low ones
-        self.upto = np.tile((total * start / start[-1]).astype(np.int16), (blocks, 1))
-        self.target = np.where(c[None] > c[:-1, None], total, 0).astype(np.int16)
-        self.floor = (_FLOOR * c[1:-1]).astype(np.int16)
-        self.row = np.arange(blocks) * (classes + 1)
-        self.change = np.empty_like(self.upto)
-        self.below = np.zeros((blocks, classes), bool)  # the last column stays false
+        start = np.diff(np.floor(start / start[-1] * _COUNT * _PRIOR))
+        self.blocks, self.classes, self.block, self.ids = blocks, classes, np.arange(blocks), 0
+        self.counts = np.repeat(start.astype(np.float32)[:, None], blocks, axis=1)
+        self.floor = np.float32(_FLOOR) * c[1:, None].astype(np.float32)
+        self.upto = np.zeros((classes + 1, blocks), np.int16)
+        self.below = np.empty((classes - 1, blocks), bool)
+        self.total = np.empty_like(self.counts)
+        self._share()
+
+    def _share(self) -> None:
+        total = self.total
+        total[0] = self.counts[0]
+        for k in range(1, self.classes):
+            np.add(total[k - 1], self.counts[k], out=total[k])
+        total *= np.float32((1 << _COUNTS) - _FLOOR * self.classes) / total[-1]
+        total += self.floor
+        self.upto[1:] = total
+        self.upto[-1] = 1 << _COUNTS
 
     def bounds(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at, flat, least = self.row + classes, self.upto.ravel(), _FLOOR * classes
-        return (flat.take(at) + least).astype(_U), (flat.take(at + 1) + least + _FLOOR).astype(_U)
+        """Where each block's class begins, and its share."""
+        self.at = classes * self.blocks + self.block
+        begin = self.upto.take(self.at)
+        return begin, self.upto.take(self.at + self.blocks) - begin
 
     def find(self, share: np.ndarray) -> np.ndarray:
-        np.less_equal(self.upto[:, 1:-1] + self.floor, share.astype(np.int16)[:, None], out=self.below[:, :-1])
-        return self.below.argmin(axis=1)  # shares add up, so the first that is not below ends them
+        np.less_equal(self.upto[1:-1], share.astype(np.int16), out=self.below)
+        return np.add.reduce(self.below.view(np.uint8), axis=0, dtype=np.uint8).astype(np.int64)
 
-    def learn(self, classes: np.ndarray) -> None:
-        change = self.target.take(classes, axis=0, out=self.change, mode="clip")
-        change -= self.upto
-        change >>= 5
-        self.upto += change
+    def learn(self, failed: np.ndarray) -> None:
+        """Count the classes last asked for in blocks where the predictions ``failed``."""
+        counts = self.counts.reshape(-1)
+        counts[self.at] = counts.take(self.at) + failed * np.float32(_COUNT)
+        self.ids += 1
+        if self.ids % _PERIOD == 0:
+            self._share()
 
 
 class _Predictions:
-    """What the contexts of each block predict, and how far to trust them."""
+    """What the contexts of each block predict, order 2 and order 1, and how far to trust them."""
 
     def __init__(self, blocks: int):
-        block = np.arange(blocks, dtype=np.int64)
-        self.first_slot, self.first_state = block << _SLOTS, block * 16
-        self.tables = [np.zeros(blocks << _SLOTS, np.uint32) for _ in range(2)]
-        self.rates = [np.full(blocks * 16, 16384, np.int32) for _ in range(2)]
+        self.first_slot = np.arange(2 * blocks).reshape(2, -1) << _SLOTS
+        self.first_state = np.arange(blocks) * 16
+        self.table = np.zeros(2 * blocks << _SLOTS, np.uint32)
+        self.rates = np.full(blocks * 16, 16384 << _RATE | 16384, np.uint32)
         self.last = self.before = np.zeros(blocks, np.uint32)
+        self.hash = np.empty((2, blocks), np.uint32)
+        self.rate = np.empty((2, blocks), np.int32)
 
-    def intervals(self) -> tuple[np.ndarray, np.ndarray]:
-        """Widths of the order-2 and order-1 predictions' parts of the interval."""
-        one = self.last * np.uint32(0x9E3779B1)
-        two = (one ^ self.before) * np.uint32(0x85EBCA6B)
-        self.slots = [self.first_slot + (h >> np.uint32(32 - _SLOTS)).astype(np.int64) for h in (two, one)]
-        self.found = [t.take(s) for t, s in zip(self.tables, self.slots, strict=True)]
-        self.ids = [f & _ID for f in self.found]
-        trust = [f >> np.uint32(24) for f in self.found]
-        self.state = self.first_state + (trust[0] * np.uint32(4) + trust[1]).astype(np.int64)
-        self.rate = [r.take(self.state) for r in self.rates]
-        first = self.rate[0].clip(_LEAST, _MOST).astype(_U) << _U(_TOTAL - 16)
-        second = self.rate[1].clip(_LEAST, _MOST).astype(_U)
+    def intervals(self, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the order-2 and the order-1 prediction's parts of the interval end."""
+        two, one = self.hash
+        np.multiply(self.last, np.uint32(0x9E3779B1), out=one)
+        np.bitwise_xor(one, self.before, out=two)
+        two *= np.uint32(0x85EBCA6B)
+        self.slots = self.first_slot + (self.hash >> np.uint32(32 - _SLOTS))
+        self.found = self.table.take(self.slots)
+        self.ids = self.found & _ID
+        trust = self.found >> np.uint32(24)
+        self.state = self.first_state + (trust[0] * np.uint32(4) + trust[1])
+        rates = self.rates.take(self.state)
+        self.rate[0], self.rate[1] = rates & np.uint32(0xFFFF), rates >> np.uint32(_RATE)
+        first, second = self.rate.astype(np.int64)
+        second *= (1 << _RATE) - first
+        second >>= _RATE
         second *= self.ids[0] != self.ids[1]
-        return first, ((_U(1 << _TOTAL) - first) * second) >> _U(16)
+        part = size >> _RATE
+        first *= part
+        second *= part
+        second += first
+        return first, second
 
     def learn(self, ids: np.ndarray) -> None:
-        hits = [ids == p for p in self.ids]
-        for k, counts in ((0, True), (1, ~hits[0])):
-            change = ((hits[k].astype(np.int32) << 16) - self.rate[k]) >> 5
-            self.rates[k][self.state] = self.rate[k] + change * counts
-        step = np.uint32(1 << 24)
-        for table, slot, found, hit in zip(self.tables, self.slots, self.found, hits, strict=True):
-            table[slot] = np.where(hit, np.minimum(found + step, found | np.uint32(3 << 24)),
-                                   np.where(found >= step, found - step, ids))
+        hits = self.ids == ids
+        change = np.where(hits, np.int32(_MOST), np.int32(_LEAST))
+        change -= self.rate
+        change >>= 5
+        change[1] *= ~hits[0]
+        self.rate += change
+        self.rates[self.state] = self.rate[0] | self.rate[1] << _RATE
+        found = self.found
+        self.table[self.slots] = np.where(hits, np.minimum(found + _STEP, self.ids | _TRUSTED),
+                                          np.where(found >= _STEP, found - _STEP, ids))
         self.before, self.last = self.last, ids
 
 
-def _narrowed(low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Blocks whose upper 32 bits are settled (or must be, as their interval has
-    become small), and the interval's size after shifting those bits out."""
-    done = np.flatnonzero((((low ^ (low + size - _U(1))) >> _U(32)) == 0) | (size <= _WORD))
-    left = np.minimum(np.minimum(size[done], _U(1 << 32) - (low[done] & _WORD)), _WORD)
-    return done, left << _U(32)
-
-
 def encode_ids(ids: np.ndarray) -> bytes:
     """One segment: a checksummed block for every BLOCK_IDS ids."""
     ids = np.asarray(ids, np.uint32)
@@ -131,44 +156,42 @@ def encode_ids(ids: np.ndarray) -> bytes:
     rows = np.full(blocks * steps, ids[-1], np.uint32)
     rows[:len(ids)] = ids
     rows = rows.reshape(blocks, steps)
-    steps_of = rows.T.copy()
     kinds = int(_classes(ids.max(keepdims=True))[0]) + 1
     zero, bits = _ClassShares(blocks, kinds), np.zeros((steps, blocks), np.int8)
     out, size_out = np.zeros((blocks, steps + 2), np.uint32), np.zeros(blocks, np.int64)
-    low, size = np.zeros(blocks, _U), np.full(blocks, _U(2**64 - 1))
+    low, size = np.zeros(blocks, np.int64), np.full(blocks, (1 << 2 * _WORD) - 1)
     contexts = _Predictions(blocks)
-    for t, now in enumerate(steps_of):
+    for t, now in enumerate(rows.T.copy()):
         at = _classes(now)
-        first, second = contexts.intervals()
-        rest = _U(1 << _TOTAL) - first - second
-        begin, end = (first + second + (rest * b >> _U(_COUNTS)) for b in zero.bounds(at))
-        hit = now == contexts.ids[1]
-        hit &= second > 0
-        plain = ~hit
-        begin, end = np.where(hit, first, begin), np.where(hit, first + second, end)
-        hit = now == contexts.ids[0]
-        plain &= ~hit
-        bits[t] = (at >> 2) * plain
-        begin, end = np.where(hit, _U(0), begin), np.where(hit, first, end)
-        part = size >> _U(_TOTAL)
-        low = low + part * begin
-        size = part * (end - begin)
-        done, left = _narrowed(low, size)
-        out[done, size_out[done]] = low[done] >> _U(32)
+        first, both = contexts.intervals(size)
+        part = (size - both) >> _COUNTS
+        begin, share = zero.bounds(at)
+        hit = now == contexts.ids
+        failed = ~(hit[0] | hit[1])
+        bits[t] = (at >> 1) * failed
+        low += np.where(failed, both + part * begin, np.where(hit[0], 0, first))
+        size = np.where(failed, part * share, np.where(hit[0], first, both - first))
+        done = np.flatnonzero(size < 1 << _WORD)
+        settled = low[done]
+        out[done, size_out[done]] = settled >> _WORD  # one bit more than a word: what it carries over
         size_out[done] += 1
-        low[done] <<= _U(32)
-        size[done] = left
+        low[done] = (settled & _MASK) << _WORD
+        size[done] <<= _WORD
         contexts.learn(now)
-        zero.learn(at)
+        zero.learn(failed)
     block = np.arange(blocks)
-    out[block, size_out], out[block, size_out + 1] = low >> _U(32), low & _WORD
+    out[block, size_out], out[block, size_out + 1] = low >> _WORD, low & _MASK
     size_out += 2
-    checks = np.array([zlib.crc32(r.tobytes()) for r in rows.astype("<u4")], "<u4")
+    while (over := out >> np.uint32(_WORD)).any():
+        out &= np.uint32(_MASK)
+        out[:, :-1] += over[:, 1:]
+    checks = np.array([zlib.crc32(r) for r in rows.astype("<u4", copy=False)], "<u4")
     rest, rest_out = map(np.concatenate, zip(*(
         _plain_bits(rows[k:k + _GROUP], bits[:, k:k + _GROUP].T.astype(np.int64)) for k in range(0, blocks, _GROUP)), strict=True))
+    words = out[np.arange(steps + 2) < size_out[:, None]].astype("<u4", copy=False)
     return b"".join([_MAGIC, struct.pack("<IIII", len(ids), steps, blocks, kinds),
                      size_out.astype("<u4").tobytes(), rest_out.astype("<u4").tobytes(), checks.tobytes(),
-                     *(r[:n].astype("<u4").tobytes() for r, n in zip(out, size_out, strict=True)), rest.tobytes()])
+                     rest.tobytes(), words.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()])
 
 
 def _plain_bits(rows: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +200,7 @@ def _plain_bits(rows: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndar
     ends = bits.cumsum(1)
     words = -(-ends[:, -1] // 32)
     at = (ends - bits + 32 * (words.cumsum() - words)[:, None]).ravel()
-    value = ((rows.astype(np.int64) + 4) & ((1 << bits) - 1)).ravel() << (at & 31)
+    value = ((rows.astype(np.int64) + 2) & ((1 << bits) - 1)).ravel() << (at & 31)
     size = int(words.sum()) + 2
     # No two values share a bit, so sums stay below 2**32 and are exact.
     low = np.bincount(at >> 5, value & 0xFFFFFFFF, size) + np.bincount((at >> 5) + 1, value >> 32, size)
@@ -194,46 +217,41 @@ def decode_ids(data: bytes) -> np.ndarray:
     zero = _ClassShares(blocks, kinds)
     sizes, rest_sizes, checks = np.frombuffer(data, "<u4", 3 * blocks, 20).reshape(3, -1)
     # A damaged block may ask for more words than there are; its checksum tells.
-    words = np.concatenate([np.frombuffer(data, "<u4", offset=20 + 12 * blocks), np.zeros(steps + 2, "<u4")]).astype(_U)
-    at = np.concatenate([[0], sizes[:-1].astype(np.int64).cumsum()])
-    code = (words[at] << _U(32)) | words[at + 1]
+    spare, n_rest = steps + 2, int(rest_sizes.sum())
+    rest = np.zeros(n_rest + spare, np.int64)
+    rest[:n_rest] = np.frombuffer(data, "<u4", n_rest, 20 + 12 * blocks)
+    rest[:-1] |= rest[1:] << 32  # 64 bits from each word on
+    words = np.zeros((int(sizes.sum()) + spare, 4), np.uint8)
+    words[:-spare, :3] = np.frombuffer(data, np.uint8, offset=20 + 12 * blocks + 4 * n_rest).reshape(-1, 3)
+    words = words.view("<u4").ravel().astype(np.int64)
+    at = sizes.cumsum(dtype=np.int64) - sizes
+    code = words[at] << _WORD | words[at + 1]  # less where the interval begins
     at += 2
-    bit = 32 * (int(sizes.sum()) + rest_sizes.astype(np.int64).cumsum() - rest_sizes)
-    low, size = np.zeros(blocks, _U), np.full(blocks, _U(2**64 - 1))
+    bit = 32 * (rest_sizes.cumsum(dtype=np.int64) - rest_sizes)
+    size = np.full(blocks, (1 << 2 * _WORD) - 1)
     contexts = _Predictions(blocks)
     rows = np.zeros((steps, blocks), np.uint32)
     for t in range(steps):
-        first, second = contexts.intervals()
-        both = first + second
-        part = size >> _U(_TOTAL)
-        value = np.minimum((code - low) // part, _U((1 << _TOTAL) - 1))
-        rest = _U(1 << _TOTAL) - both
-        share = (((np.maximum(value, both) - both + _U(1)) << _U(_COUNTS)) - _U(1)) // rest
-        found = zero.find(share)
-        begin, end = (both + (rest * b >> _U(_COUNTS)) for b in zero.bounds(found))
-        hit = value < both
-        width = found >> 2
-        word = bit >> 5
-        place = ((words[word] | words[word + 1] << _U(32)) >> (bit & 31).astype(_U)).astype(np.int64) & ((1 << width) - 1)
-        now = (((4 + (found & 3)) << width) + place - 4).astype(np.uint32)
-        bit += np.where(hit, 0, width)
-        now = np.where(hit, contexts.ids[1], now)
-        begin, end = np.where(hit, first, begin), np.where(hit, both, end)
-        hit = value < first
-        now = np.where(hit, contexts.ids[0], now)
-        begin, end = np.where(hit, _U(0), begin), np.where(hit, first, end)
-        low = low + part * begin
-        size = part * (end - begin)
-        done, left = _narrowed(low, size)
-        low[done] <<= _U(32)
-        code[done] = (code[done] << _U(32)) | words[at[done]]
+        first, both = contexts.intervals(size)
+        part = (size - both) >> _COUNTS
+        found = zero.find(((code - both) / part).astype(np.int64))
+        begin, share = zero.bounds(found)
+        width = found >> 1
+        place = (rest.take(bit >> 5) >> (bit & 31)) & ((1 << width) - 1)
+        now = (((2 + (found & 1)) << width) + place - 2).astype(np.uint32)
+        failed, hit = code >= both, code < first
+        bit += width * failed
+        now = rows[t] = np.where(failed, now, np.where(hit, contexts.ids[0], contexts.ids[1]))
+        code -= np.where(failed, both + part * begin, np.where(hit, 0, first))
+        size = np.where(failed, part * share, np.where(hit, first, both - first))
+        done = np.flatnonzero(size < 1 << _WORD)
+        code[done] = code[done] << _WORD | words[at[done]]
         at[done] += 1
-        size[done] = left
+        size[done] <<= _WORD
         contexts.learn(now)
-        zero.learn(_classes(now))
-        rows[t] = now
+        zero.learn(failed)
     rows = np.ascontiguousarray(rows.T)
-    bad = [k for k, row in enumerate(rows.astype("<u4")) if zlib.crc32(row.tobytes()) != checks[k]]
+    bad = [k for k, row in enumerate(rows.astype("<u4", copy=False)) if zlib.crc32(row) != checks[k]]
     ids = rows.reshape(-1)[:n]
     if bad:
         raise Damaged(f"blocks {bad} of {blocks} fail their checksums", bad, ids)

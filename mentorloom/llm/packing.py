@@ -97,10 +97,10 @@ def _packed(batches: Iterable[pa.RecordBatch], spec: str, end_id: int, window: i
         return rows
 
     for got in batches:
-        for first, texts in text_slices(got.column(1)):
+        for first, texts in text_slices(got.column(1), model.SLICE_BYTES):
             rows = []
             for doc, ids in zip(got.column(0).slice(first, len(texts)).to_pylist(),
-                                model.encode(texts.to_pylist()), strict=True):
+                                model.encode(texts), strict=True):
                 ids += end
                 n = len(ids) // 4
                 full = n - n % window

@@ -67,13 +67,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, rows) slices of a string array holding about SLICE_BYTES each."""
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """(first row, rows) slices of a string array holding about ``most`` bytes each."""
     size = np.asarray(pc.binary_length(texts).fill_null(0)).cumsum()
     start = 0
     while start < len(texts):
         before = size[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(size, before + SLICE_BYTES, "right")))
+        end = max(start + 1, int(np.searchsorted(size, before + most, "right")))
         yield start, texts.slice(start, end - start)
         start = end
 
@@ -129,11 +129,13 @@ class TokenIds(dict):
 
     Where the vocabulary lower-cases text, drops white space and encodes each match
     of a split pattern on its own, ids of what stands between spaces are kept here, as
-    little-endian 32-bit integers, for the texts that follow; ``clear`` them after a task's last
+    little-endian 32-bit integers, for the texts that follow; ``clear`` them after the last
     text, as Python workers live on. Texts of other vocabularies are encoded whole."""
 
     #: Strings that are kept, and the longest of them in bytes.
-    KEEP, LONGEST = 400_000, 64
+    KEEP, LONGEST = 600_000, 64
+    #: Bytes of text to encode at a time: what stands between spaces is looked up once for all.
+    SLICE_BYTES = 8_000_000
     #: What a vocabulary must do to a text before it is split.
     NORMAL = ["NFC", "Replace", "Lowercase"]
     _shared: dict[int, TokenIds] = {}
@@ -154,9 +156,10 @@ class TokenIds(dict):
             pattern = split["pattern"]["Regex"].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9").encode()
             self.parts = re.compile(pattern).findall
             self.written = self._written_letters()
+            self.letters = self.written | {c: c for c in range(128)}  # a letter that is not listed costs an exception
             # Signs that follow a word are a match of their own, but for an apostrophe.
             self.word_and_signs = re.compile(r"([a-z%s]+)([!-&(-/:-@\[-`{-~]*)" % "".join(map(chr, self.written))).fullmatch
-        self.marks = [t["content"].lower().encode() for t in rules["added_tokens"]]
+        self.marks = [t["content"].lower() for t in rules["added_tokens"]]
 
     @classmethod
     def of(cls, spec: str) -> TokenIds:
@@ -166,6 +169,12 @@ class TokenIds(dict):
             cls._shared[key] = cls(spec)
         return cls._shared[key]
 
+    @classmethod
+    def drop_kept(cls) -> None:
+        """Clear every encoder of this process."""
+        for model in cls._shared.values():
+            model.clear()
+
     def _written_letters(self) -> dict[int, str]:
         """How the vocabulary writes Latin, Greek and Cyrillic letters beyond ASCII: those
         that are one letter before and after they are normalised, whatever stands around."""
@@ -186,6 +195,8 @@ class TokenIds(dict):
     def __missing__(self, part: bytes) -> bytes:
         if part.isalpha():  # lower-case ASCII letters: nothing to normalise or split
             ids = self._word(part.decode())
+        elif not part:
+            return part
         elif (word := part.rstrip(SIGNS)).isalpha():
             ids = self[word] + self[part[len(word):]]
         elif part.isascii():
@@ -197,22 +208,29 @@ class TokenIds(dict):
             if found and found[2]:
                 ids = self[found[1].encode()] + self[found[2].encode()]
             else:
-                ids = self._word(text.translate(self.written)) if found else self._whole(text)
+                ids = self._word(text.translate(self.letters)) if found else self._whole(text)
         if len(part) <= self.LONGEST:
             self[part] = ids
         return ids
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text; none for a null text."""
+        texts = pa.array(texts, pa.string()).fill_null("")
+        if self.parts is None:
+            return [self._whole(t) for t in texts.to_pylist()]
         if len(self) > self.KEEP:
             self.clear()
-        out = []
-        for text in texts:
-            data = (text or "").encode().lower()
-            if self.parts is None or any(m in data for m in self.marks):
-                out.append(self._whole(text or ""))
-            else:
-                out.append(b"".join(map(self.__getitem__, data.split())))
+        lower = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(lower)
+        parts = split.flatten().dictionary_encode()
+        ids = pa.array([self[p] for p in parts.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)], pa.large_binary())
+        ids = ids.take(parts.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[np.asarray(pc.list_value_length(split)).cumsum()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        out = [bytes(data[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
+        for mark in self.marks:
+            for i in np.flatnonzero(pc.match_substring(lower, mark)):
+                out[i] = self._whole(texts[int(i)].as_py())
         return out
 
 

@@ -45,15 +45,14 @@ def _segments(batches: Iterable[pa.RecordBatch], spec: str, end_id: int) -> Iter
             "lengths": [len(i) // 4 for i in ids], "data": encode_ids(stream)}], _SEGMENTS)
 
     for batch in batches:
-        for first, texts in text_slices(batch.column(1)):
+        for first, texts in text_slices(batch.column(1), model.SLICE_BYTES):
             docs += batch.column(0).slice(first, len(texts)).to_pylist()
-            new = [i + end for i in model.encode(texts.to_pylist())]
+            new = [i + end for i in model.encode(texts)]
             ids += new
             size += sum(map(len, new)) // 4
             if size >= SEGMENT_IDS:
                 yield row()
                 docs, ids, size, segment = [], [], 0, segment + 1
-    model.clear()
     if docs:
         yield row()
 
@@ -74,6 +73,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    TokenIds.drop_kept()  # writing tasks leave theirs to each other, in workers that may now read
     for batch in batches:
         for row in batch.to_pylist():
             data, at, rows = decode_ids(row["data"]).astype("<u4").tobytes(), 0, []
