@@ -184,12 +184,15 @@ def _look_up(batches: Iterable[pa.RecordBatch], model: ByteModel) -> Iterator[pa
     asked = asked[~model.settles(asked.astype(np.uint64))]
     if len(asked):
         logs = ByteModel(*table[:, table[0] >= 0]).score_grams(asked.astype(np.uint64))
-        yield pa.record_batch([pa.array([_key(g) for g in asked.tolist()], pa.binary()), pa.array(logs)], ["word", "log"])
+        yield pa.record_batch([_keys(asked), pa.array(logs)], ["word", "log"])
 
 
-def _key(gram: int) -> bytes:
-    """Stands for a number among words, none of which has a line end."""
-    return b"\n%d" % gram
+def _keys(grams: np.ndarray) -> pa.Array:
+    """Stand for runs of bytes among words, none of which has a line end."""
+    data = np.full((len(grams), ORDER + 2), ord("\n"), np.uint8)
+    data[:, 1:] = np.ascontiguousarray(grams, "<u8").view(np.uint8).reshape(-1, 8)[:, :ORDER + 1]
+    ends = np.arange(len(grams) + 1, dtype=np.int32) * np.int32(ORDER + 2)
+    return pa.Array.from_buffers(pa.binary(), len(grams), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
 
 def unsettled_scores(entries: DataFrame, model: Broadcast[ByteModel]) -> DataFrame:
@@ -239,17 +242,14 @@ def _score(batches: Iterable[pa.RecordBatch], model: ByteModel, frequent: dict[b
                 tokens.append(len(words))
                 known.append(found)
                 base.append(total)
-            texts_row = batch.column(0).slice(first, len(texts)).to_pylist()
+            texts_row = batch.column(0).slice(first, len(texts)).to_numpy()
             scores, text, gram, n = model.score_settled(split)
-            row += [texts_row[i] for i in text.tolist()]
-            word += [_key(g) for g in gram.tolist()]
-            times += n.tolist()
-            rest = len(row)
-            word += [b" %d" % i for i in texts_row]
-            pad = np.zeros(rest)
+            pad = np.zeros(len(row) + len(gram))
             yield pa.record_batch([
-                pa.array(row + texts_row, pa.int64()), pa.array(word, pa.binary()),
-                pa.array(times + [0] * len(split), pa.int64()),
+                pa.array(np.concatenate([np.array(row, np.int64), texts_row[text], texts_row])),
+                pa.concat_arrays([pa.array(word, pa.binary()), _keys(gram),
+                                  pa.array([b" %d" % i for i in texts_row.tolist()], pa.binary())]),
+                pa.array(np.concatenate([np.array(times, np.int64), n, np.zeros(len(split), np.int64)])),
                 pa.array(np.concatenate([pad, tokens]).astype(np.int64)),
                 pa.array(np.concatenate([pad, known]).astype(np.int64)),
                 pa.array(np.concatenate([pad, base])), pa.array(np.concatenate([pad, scores])),
